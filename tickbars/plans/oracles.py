@@ -1,0 +1,7 @@
+"""Index of the reference SQL that states what each job returns.
+
+The SQL constants live beside the jobs they describe; this module only
+collects them by job name.
+"""
+
+ORACLE_SQL: dict[str, str] = {}
