@@ -19,9 +19,9 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 # Shapes of a time label: a previous-close date "M/d" (one or two digits
 # each), or a time of day "H:mm" / "H:mm:ss" (hour 0-23, two-digit minute and
-# second).
-DATE_LABEL = r"^([0-9]{1,2})/([0-9]{1,2})$"
-TIME_LABEL = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?$"
+# second).  \z anchors at the very end: $ would also accept a trailing newline.
+DATE_LABEL = r"^([0-9]{1,2})/([0-9]{1,2})\z"
+TIME_LABEL = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 
 
 def floor_time(ts: Column, minutes: int = 5) -> Column:

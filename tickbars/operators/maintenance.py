@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 
 from tickbars.operators.filters import cutoff, expire_before
 from tickbars.operators.ingest import quote_outcomes, split_rejects
-from tickbars.operators.rollups import dedup_keep_latest, five_minute_bars, one_minute_bars
+from tickbars.operators.rollups import (
+    dedup_keep_latest,
+    five_minute_bars,
+    merge_keep_latest,
+    one_minute_bars,
+)
 from tickbars.session import materialize
 from tickbars.sources.store import TIERS, TierStore
 
@@ -40,7 +45,7 @@ def upsert_minute_tier(store: TierStore, ticks: DataFrame, dates: Sequence) -> D
     """
     fresh = with_date(one_minute_bars(ticks))
     stored = store.read_dates("minute_bars", dates)
-    merged = materialize(dedup_keep_latest(stored.unionByName(fresh)))
+    merged = materialize(merge_keep_latest(stored, fresh))
     store.replace_dates("minute_bars", merged)
     return merged
 
@@ -49,7 +54,7 @@ def upsert_five_minute_tier(store: TierStore, minute_rows: DataFrame, dates: Seq
     """Merge the five-minute rollup of refreshed minute rows into the stored rows of ``dates``."""
     fresh = with_date(five_minute_bars(minute_rows))
     stored = store.read_dates("five_minute_bars", dates)
-    merged = materialize(dedup_keep_latest(stored.unionByName(fresh)))
+    merged = materialize(merge_keep_latest(stored, fresh))
     store.replace_dates("five_minute_bars", merged)
 
 
@@ -60,7 +65,7 @@ def refresh_bars(store: TierStore, ticks: DataFrame) -> list:
     highest-id row per ``(code, datetime)`` of its stored rows plus the new
     bars; then the five-minute tier on ``D`` becomes the highest-id row per
     ``(code, bucket)`` of its stored rows plus the rollup of the refreshed
-    one-minute rows.  Only partitions in ``D`` are rewritten, bars whose
+    one-minute rows.  On an id tie the freshly computed bar wins.  Only partitions in ``D`` are rewritten, bars whose
     ticks are gone remain, and repeating a refresh changes nothing.  Cost
     grows with the touched dates, not with history.
     """

@@ -106,3 +106,20 @@ def dedup_keep_latest(df: DataFrame, keys: Sequence[str] = ("code", "datetime"),
         F.max(id_col).alias(id_col), *[F.max_by(c, id_col).alias(c) for c in others]
     )
     return agg.select(*df.columns)
+
+
+def merge_keep_latest(
+    stored: DataFrame, fresh: DataFrame, keys: Sequence[str] = ("code", "datetime"), id_col: str = "id"
+) -> DataFrame:
+    """Upsert ``fresh`` rows into ``stored`` rows: the highest id per key wins.
+
+    When a stored row and a fresh row carry the same id but differ (a tick
+    corrected after its bar was stored), the fresh row wins, as in a MERGE
+    that updates on match.  The preference is folded into one decimal rank,
+    ``2 * id + fresh``, so the merge stays a single hash aggregate.
+    """
+    flagged = stored.withColumn("_fresh", F.lit(0)).unionByName(fresh.withColumn("_fresh", F.lit(1)))
+    rank = F.col(id_col).cast("decimal(20,0)") * F.lit(2) + F.col("_fresh")
+    others = [c for c in stored.columns if c not in keys]
+    merged = flagged.groupBy(*keys).agg(*[F.max_by(c, rank).alias(c) for c in others])
+    return merged.select(*stored.columns)

@@ -209,3 +209,105 @@ __all__ = [
     "symbol_five_minute_series",
     "symbol_minute_coverage",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names),
+# written with date_trunc and QUALIFY rather than the Spark aggregates.
+
+def _bucket(width: int) -> str:
+    return f"date_trunc('hour', datetime) + to_minutes(CAST(minute(datetime) // {width} * {width} AS BIGINT))"
+
+
+_LAST_ARRIVED = "QUALIFY row_number() OVER (PARTITION BY code, bucket ORDER BY id DESC) = 1"
+
+MINUTE_BARS_SQL = """
+SELECT code, datetime, id, value FROM ticks
+QUALIFY row_number() OVER (PARTITION BY code, datetime ORDER BY id DESC) = 1
+"""
+
+FIVE_MINUTE_BARS_SQL = f"""
+SELECT code, bucket AS datetime, id, value
+FROM (SELECT code, {_bucket(5)} AS bucket, id, value FROM ticks) {_LAST_ARRIVED}
+"""
+
+FIVE_MINUTE_BARS_EVENT_ORDER_SQL = f"""
+SELECT code, bucket AS datetime, id, value
+FROM (SELECT code, {_bucket(5)} AS bucket, datetime AS t, id, value FROM ticks)
+QUALIFY row_number() OVER (PARTITION BY code, bucket ORDER BY t DESC NULLS LAST, id DESC) = 1
+"""
+
+FIVE_MINUTE_BARS_FROM_MINUTE_TIER_SQL = f"""
+SELECT code, bucket AS datetime, id, value
+FROM (SELECT code, {_bucket(5)} AS bucket, id, value FROM minute_bars) {_LAST_ARRIVED}
+"""
+
+FIFTEEN_MINUTE_BARS_SQL = f"""
+SELECT code, bucket AS datetime, id, value
+FROM (SELECT code, {_bucket(15)} AS bucket, id, value FROM ticks) {_LAST_ARRIVED}
+"""
+
+FLOORED_MINUTE_BARS_SQL = f"""
+SELECT code, bucket AS datetime, id, value
+FROM (SELECT code, date_trunc('minute', datetime) AS bucket, id, value FROM ticks) {_LAST_ARRIVED}
+"""
+
+BUCKET_STARTS_SQL = f"SELECT id, datetime, {_bucket(5)} AS bucket FROM ticks"
+
+LATEST_TICK_IDS_SQL = "SELECT code, datetime, max(id) AS latest_id FROM ticks GROUP BY code, datetime"
+
+LATEST_TICK_ROWS_SQL = """
+SELECT id, code, value, datetime, date FROM ticks
+QUALIFY row_number() OVER (PARTITION BY code, datetime ORDER BY id DESC) = 1
+"""
+
+SUPERSEDED_TICKS_SQL = """
+SELECT id, code, value, datetime, date FROM ticks t
+WHERE id < (SELECT max(id) FROM ticks u WHERE u.code = t.code AND u.datetime IS NOT DISTINCT FROM t.datetime)
+"""
+
+ORDERED_FIVE_MINUTE_BARS_SQL = f"""
+SELECT row_number() OVER (ORDER BY datetime ASC NULLS LAST, code ASC) AS position, code, datetime, id, value
+FROM ({FIVE_MINUTE_BARS_SQL}) ORDER BY position
+"""
+
+ARRIVAL_EVENT_DISAGREEMENTS_SQL = f"""
+WITH b AS (SELECT code, {_bucket(5)} AS bucket, datetime AS t, id, value FROM ticks WHERE datetime IS NOT NULL),
+a AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY code, bucket ORDER BY id DESC) = 1),
+e AS (SELECT * FROM b QUALIFY row_number() OVER (PARTITION BY code, bucket ORDER BY t DESC, id DESC) = 1)
+SELECT a.code, a.bucket AS datetime, a.id AS arrival_id, a.value AS arrival_value,
+       e.id AS event_id, e.value AS event_value
+FROM a JOIN e ON a.code = e.code AND a.bucket = e.bucket WHERE a.id <> e.id
+"""
+
+LATEST_PRICE_SQL = """
+SELECT code, datetime, id, value FROM minute_bars WHERE datetime <= TIMESTAMP '2027-01-06 12:00:00'
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY datetime DESC, id DESC) = 1
+"""
+
+DAILY_LAST_PRICE_SQL = """
+SELECT code, CAST(datetime AS DATE) AS date, datetime, id, value FROM ticks WHERE datetime IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY code, CAST(datetime AS DATE) ORDER BY datetime DESC, id DESC) = 1
+"""
+
+SYMBOL_MINUTE_COVERAGE_SQL = """
+WITH days AS (SELECT DISTINCT CAST(datetime AS DATE) AS date FROM ticks WHERE datetime IS NOT NULL),
+act AS (SELECT code FROM symbols WHERE active),
+m AS (SELECT code, CAST(datetime AS DATE) AS date, count(DISTINCT datetime) AS minutes
+      FROM ticks WHERE datetime IS NOT NULL GROUP BY 1, 2)
+SELECT a.code, d.date, coalesce(m.minutes, 0) AS minutes
+FROM act a CROSS JOIN days d LEFT JOIN m ON m.code = a.code AND m.date = d.date
+"""
+
+SYMBOL_FIVE_MINUTE_SERIES_SQL = f"""
+WITH c AS (SELECT code FROM ticks GROUP BY code ORDER BY count(*) DESC, code ASC LIMIT 1)
+SELECT datetime, id, value FROM ({FIVE_MINUTE_BARS_SQL}) b
+WHERE b.code = (SELECT code FROM c)
+  AND datetime BETWEEN TIMESTAMP '2027-01-04 09:00:00' AND TIMESTAMP '2027-01-05 15:30:00'
+ORDER BY datetime
+"""
+
+EXPIRE_TICKS_SQL = """
+SELECT id, code, value, datetime, date FROM ticks
+WHERE datetime >= TIMESTAMP '2027-01-04 00:00:00' OR datetime IS NULL
+"""

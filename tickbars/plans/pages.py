@@ -6,6 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars import operators as ops
+from tickbars.functions.markers import (
+    BOARD_END,
+    BOARD_START,
+    FIELD_END,
+    PRICE_START,
+    TIME_START,
+    TOKEN_END,
+    TOKEN_START,
+)
 from tickbars.functions.times import epoch_micros
 from tickbars.operators.filters import EDGE_SECONDS, SESSION_END, SESSION_START
 from tickbars.operators.ingest import OUTCOME_COLUMNS, quote_outcomes, reject_rows
@@ -204,3 +213,169 @@ __all__ = [
     "unknown_symbol_pages",
     "unpolled_symbols",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, tables registered as views under their names).  Each
+# constant states what the job of the same name returns, written with
+# position arithmetic and QUALIFY rather than the Spark formulation.
+
+_SESSION_EDGE_WHERE = (
+    "WHERE hour(polled_at) * 60 + minute(polled_at) BETWEEN 540 AND 1020 "
+    "AND second(polled_at) IN (59, 0, 1, 2)"
+)
+
+_QUOTE_CUT_TEMPLATE = """
+WITH p AS (SELECT DISTINCT id, code, polled_at, body FROM quote_pages {where}),
+b AS (SELECT *, instr(body, '{board_start}') AS bs FROM p),
+b2 AS (SELECT *, CASE WHEN bs > 0 THEN instr(substring(body, bs + {board_len}), '{board_end}') END AS be FROM b),
+b3 AS (SELECT *, CASE WHEN be > 0 THEN substring(body, bs + {board_len}, be - 1) END AS board FROM b2),
+f AS (SELECT *, instr(board, '{price_start}') AS ps, instr(board, '{time_start}') AS ts FROM b3),
+f2 AS (
+  SELECT *,
+    CASE WHEN ps > 0 THEN instr(substring(board, ps + {price_len}), '{field_end}') END AS pe,
+    CASE WHEN ts > 0 THEN instr(substring(board, ts + {time_len}), '{field_end}') END AS te
+  FROM f)
+SELECT id, code, polled_at,
+  CASE WHEN pe > 0 THEN substring(board, ps + {price_len}, pe - 1) END AS raw_price,
+  CASE WHEN te > 0 THEN substring(board, ts + {time_len}, te - 1) END AS raw_label,
+  CASE WHEN body IS NULL THEN 'no_body' WHEN bs = 0 THEN 'board_start' WHEN be = 0 THEN 'board_end'
+       WHEN ps = 0 THEN 'price_start' WHEN pe = 0 THEN 'price_end'
+       WHEN ts = 0 THEN 'time_start' WHEN te = 0 THEN 'time_end' END AS cut_reason
+FROM f2
+"""
+
+_MARKERS = dict(
+    board_start=BOARD_START,
+    board_end=BOARD_END,
+    board_len=len(BOARD_START),
+    price_start=PRICE_START,
+    price_len=len(PRICE_START),
+    time_start=TIME_START,
+    time_len=len(TIME_START),
+    field_end=FIELD_END,
+)
+
+# Raw price text, time label and cut failure of every distinct quote page.
+QUOTE_CUT_SQL = _QUOTE_CUT_TEMPLATE.format(where="", **_MARKERS)
+# The same, for polls inside the session and at the minute edge only.
+SESSION_QUOTE_CUT_SQL = _QUOTE_CUT_TEMPLATE.format(where=_SESSION_EDGE_WHERE, **_MARKERS)
+
+_PRICE_VALUE = (
+    "CASE WHEN regexp_full_match(trim(replace(raw_price, ',', '')), '[+-]?[0-9]+([.][0-9]+)?') "
+    "THEN CAST(trim(replace(raw_price, ',', '')) AS DOUBLE) END"
+)
+_QUOTE_TIME = """CASE
+  WHEN regexp_full_match(raw_label, '[0-9]{1,2}/[0-9]{1,2}') THEN
+    try_cast(printf('%04d-%02d-%02d 15:30:00', year(polled_at),
+                    CAST(split_part(raw_label, '/', 1) AS INTEGER),
+                    CAST(split_part(raw_label, '/', 2) AS INTEGER)) AS TIMESTAMP)
+  WHEN regexp_full_match(raw_label, '([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?') THEN
+    CAST(polled_at AS DATE) + make_time(CAST(split_part(raw_label, ':', 1) AS BIGINT),
+                                        CAST(split_part(raw_label, ':', 2) AS BIGINT),
+                                        CAST(coalesce(nullif(split_part(raw_label, ':', 3), ''), '0') AS DOUBLE))
+END"""
+
+# One outcome per distinct in-session, minute-edge page: tick or reject.
+QUOTE_OUTCOMES_SQL = f"""
+WITH q AS ({SESSION_QUOTE_CUT_SQL}),
+v AS (SELECT *, {_PRICE_VALUE} AS v_value, {_QUOTE_TIME} AS v_time FROM q),
+r AS (SELECT *, coalesce(cut_reason, CASE WHEN v_value IS NULL THEN 'bad_price' END,
+                         CASE WHEN v_time IS NULL THEN 'bad_time' END) AS reason FROM v)
+SELECT id, code, polled_at,
+  CASE WHEN reason IS NULL THEN v_value END AS value,
+  CASE WHEN reason IS NULL THEN v_time END AS datetime,
+  reason
+FROM r
+"""
+
+EXTRACT_BETWEEN_SQL = """
+WITH t AS (SELECT page_id, html, instr(html, '<title>') AS s FROM pages),
+t2 AS (SELECT *, CASE WHEN s > 0 THEN instr(substring(html, s + 7), '</title>') END AS e FROM t)
+SELECT page_id,
+  CASE WHEN e > 0 THEN substring(html, s + 7, e - 1) END AS content,
+  CASE WHEN html IS NULL THEN 'no_text' WHEN s = 0 THEN 'start_missing' WHEN e = 0 THEN 'end_missing' END AS reason
+FROM t2
+"""
+
+EXTRACT_QUOTE_FIELDS_SQL = f"""
+SELECT id, code,
+  CASE WHEN cut_reason IS NULL THEN raw_price END AS price_text,
+  CASE WHEN cut_reason IS NULL THEN raw_label END AS time_label,
+  cut_reason AS reason
+FROM ({QUOTE_CUT_SQL})
+"""
+
+PARSE_PRICES_SQL = f"""
+SELECT id, raw_price AS price_text, {_PRICE_VALUE} AS value
+FROM ({QUOTE_CUT_SQL}) WHERE raw_price IS NOT NULL
+"""
+
+RESOLVE_QUOTE_TIMES_SQL = f"""
+SELECT id, polled_at, raw_label AS time_label, {_QUOTE_TIME} AS datetime
+FROM ({QUOTE_CUT_SQL}) WHERE raw_label IS NOT NULL
+"""
+
+SESSION_POLLS_SQL = """
+SELECT DISTINCT id, code, polled_at FROM quote_pages
+WHERE hour(polled_at) * 60 + minute(polled_at) BETWEEN 540 AND 1020
+"""
+
+MINUTE_EDGE_POLLS_SQL = """
+SELECT DISTINCT id, code, polled_at FROM quote_pages WHERE second(polled_at) IN (59, 0, 1, 2)
+"""
+
+_TOKEN_LEN = len(TOKEN_START)
+PAGE_TOKENS_SQL = f"""
+WITH p AS (SELECT DISTINCT id, code, polled_at, body FROM quote_pages),
+t AS (SELECT *, instr(body, '{TOKEN_START}') AS s FROM p),
+t2 AS (SELECT *, CASE WHEN s > 0 THEN instr(substring(body, s + {_TOKEN_LEN}), '{TOKEN_END}') END AS e FROM t)
+SELECT id, code, polled_at,
+  CASE WHEN e > 0 THEN substring(body, s + {_TOKEN_LEN}, e - 1) END AS token,
+  CASE WHEN body IS NULL THEN 'no_body' WHEN s = 0 THEN 'token_start' WHEN e = 0 THEN 'token_end' END AS reason
+FROM t2
+"""
+
+LATEST_TOKEN_SQL = f"""
+SELECT code, token, id, polled_at FROM ({PAGE_TOKENS_SQL}) WHERE token IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY polled_at DESC, id DESC) = 1
+"""
+
+SCAN_PAGES_SQL = """
+SELECT id, code, polled_at,
+  make_timestamp(epoch_us(captured_at) + 32400000000) AS captured_local,
+  status, CAST(length(body) AS INTEGER) AS body_chars
+FROM quote_pages
+"""
+
+CAPTURE_LAG_SQL = """
+WITH p AS (SELECT DISTINCT id, code, polled_at, captured_at FROM quote_pages),
+l AS (SELECT *, CAST(epoch_us(captured_at) - epoch_us(polled_at) + 32400000000 AS DOUBLE) / 1000000 AS lag FROM p)
+SELECT code, CAST(polled_at AS DATE) AS poll_date, count(*) AS pages,
+  max(lag) AS max_lag_seconds, count(*) FILTER (WHERE lag > 60) AS late_pages
+FROM l GROUP BY 1, 2
+"""
+
+UNKNOWN_SYMBOL_PAGES_SQL = """
+SELECT DISTINCT id, code, polled_at FROM quote_pages q
+WHERE NOT EXISTS (SELECT 1 FROM symbols s WHERE s.code = q.code)
+"""
+
+UNPOLLED_SYMBOLS_SQL = r"""
+SELECT code, regexp_replace(name, '^\s+|\s+$', '', 'g') AS name FROM symbols s
+WHERE active AND NOT EXISTS (SELECT 1 FROM quote_pages q WHERE q.code = s.code)
+"""
+
+INGEST_PAGES_SQL = QUOTE_OUTCOMES_SQL
+
+REJECT_SUMMARY_SQL = f"""
+SELECT CAST(polled_at AS DATE) AS poll_date, code, reason, count(*) AS pages
+FROM ({QUOTE_OUTCOMES_SQL}) WHERE reason IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+MISDATED_QUOTES_SQL = f"""
+SELECT id, code, polled_at, datetime,
+  CASE WHEN datetime > polled_at THEN 'future' ELSE 'previous_close' END AS kind
+FROM ({QUOTE_OUTCOMES_SQL})
+WHERE reason IS NULL AND (datetime > polled_at OR CAST(datetime AS DATE) < CAST(polled_at AS DATE))
+"""

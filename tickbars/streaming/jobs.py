@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.operators.ingest import OUTCOME_COLUMNS
+from tickbars.plans.bars import MINUTE_BARS_SQL
+from tickbars.plans.pages import INGEST_PAGES_SQL, LATEST_TOKEN_SQL, QUOTE_OUTCOMES_SQL
+from tickbars.plans.tiers import REFRESH_BARS_SQL, REFRESH_FROM_PAGES_SQL
 from tickbars.plans.common import distinct_pages, fresh_store, tier_rows
 from tickbars.session import new_folder
 from tickbars.sources.files import read_table
@@ -109,3 +112,24 @@ __all__ = [
     "stream_pages_to_bars",
     "stream_reject_counts",
 ]
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB): a stream over a whole table must end where the batch
+# job over that table ends.
+
+STREAM_INGEST_SQL = INGEST_PAGES_SQL
+STREAM_BARS_SQL = REFRESH_BARS_SQL
+STREAM_PAGES_TO_BARS_SQL = REFRESH_FROM_PAGES_SQL
+STREAM_MINUTE_BARS_SQL = MINUTE_BARS_SQL
+STREAM_LATEST_TOKEN_SQL = LATEST_TOKEN_SQL
+
+LAST_RECEIVED_PRICE_SQL = """
+SELECT code, id, value, datetime FROM ticks
+QUALIFY row_number() OVER (PARTITION BY code ORDER BY id DESC) = 1
+"""
+
+REJECT_COUNTS_SQL = f"""
+SELECT code, reason, count(*) AS pages FROM ({QUOTE_OUTCOMES_SQL})
+WHERE reason IS NOT NULL GROUP BY code, reason
+"""
