@@ -38,7 +38,11 @@ def tier_rows(store: TierStore, names: Iterable[str]) -> DataFrame:
 def distinct_pages(pages: DataFrame, *columns: str) -> DataFrame:
     """One row per page id with only ``columns``; replayed captures collapse.
 
-    Copies of a capture are identical, so any copy may stand for the page.
-    The body is dropped first unless asked for, keeping the shuffle narrow.
+    Copies of a capture are identical and ``columns`` are computed from the
+    row alone, so the rows of one id are equal and ``distinct`` keeps one.
+    Unlike ``dropDuplicates(["id"])`` - whose ``first()`` of string columns
+    forces a sort-based aggregate - ``distinct`` is a hash aggregate with
+    map-side combine.  The body is dropped first unless asked for, keeping
+    the shuffle narrow.
     """
-    return pages.select(*columns).dropDuplicates(["id"])
+    return pages.select(*columns).distinct()
