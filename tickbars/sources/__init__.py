@@ -9,6 +9,7 @@ from tickbars.sources.schemas import (
     TEXT_PAGE_SCHEMA,
 )
 from tickbars.sources.files import append_series, read_table, scan_pages, scan_tier
+from tickbars.sources.jdbc import read_tier_jdbc, write_tier_jdbc
 from tickbars.sources.store import TierStore
 
 __all__ = [
@@ -21,6 +22,8 @@ __all__ = [
     "TierStore",
     "append_series",
     "read_table",
+    "read_tier_jdbc",
     "scan_pages",
     "scan_tier",
+    "write_tier_jdbc",
 ]
