@@ -89,6 +89,16 @@ def test_outcomes(pages):
         assert (rows[pid]["value"], rows[pid]["datetime"], rows[pid]["reason"]) == (None, None, reason)
 
 
+def test_every_reason_survives_the_collapse(spark):
+    from tickbars.operators.ingest import REASONS, one_per_page
+
+    rows = [(i, "AAA", at("09:00"), None, None, r) for i, r in enumerate(REASONS)]
+    rows.append((99, "AAA", at("09:00"), 1.0, at("09:00"), None))
+    df = spark.createDataFrame(rows, "id long, code string, polled_at timestamp_ntz, value double, datetime timestamp_ntz, reason string")
+    got = {r["id"]: r["reason"] for r in one_per_page(df.unionByName(df)).collect()}
+    assert got == {i: r for i, r in enumerate(REASONS)} | {99: None}
+
+
 def test_replayed_capture_counts_once(pages):
     replayed = pages.unionByName(pages.where(F.col("id").isin(4, 10)))
     assert quote_outcomes(replayed).count() == len(EXPECTED_TICKS) + len(EXPECTED_REJECTS)

@@ -38,27 +38,21 @@ def tick_dates(ticks: DataFrame) -> list:
     return [r[0] for r in ticks.select(F.to_date("datetime")).distinct().collect()]
 
 
-def upsert_minute_tier(store: TierStore, ticks: DataFrame, dates: Sequence) -> DataFrame:
-    """Merge the one-minute bars of ``ticks`` into the stored rows of ``dates``.
-
-    Returns the refreshed minute rows of those dates (checkpointed).
-    """
+def upsert_minute_tier(store: TierStore, ticks: DataFrame, dates: Sequence) -> None:
+    """Merge the one-minute bars of ``ticks`` into the stored rows of ``dates``."""
     fresh = with_date(one_minute_bars(ticks))
     stored = store.read_dates("minute_bars", dates)
-    merged = materialize(merge_keep_latest(stored, fresh))
-    store.replace_dates("minute_bars", merged)
-    return merged
+    store.replace_dates("minute_bars", merge_keep_latest(stored, fresh))
 
 
-def upsert_five_minute_tier(store: TierStore, minute_rows: DataFrame, dates: Sequence) -> None:
-    """Merge the five-minute rollup of refreshed minute rows into the stored rows of ``dates``."""
-    fresh = with_date(five_minute_bars(minute_rows))
+def upsert_five_minute_tier(store: TierStore, dates: Sequence) -> None:
+    """Merge the five-minute rollup of the refreshed minute rows of ``dates`` into the stored rows."""
+    fresh = with_date(five_minute_bars(store.read_dates("minute_bars", dates)))
     stored = store.read_dates("five_minute_bars", dates)
-    merged = materialize(merge_keep_latest(stored, fresh))
-    store.replace_dates("five_minute_bars", merged)
+    store.replace_dates("five_minute_bars", merge_keep_latest(stored, fresh))
 
 
-def refresh_bars(store: TierStore, ticks: DataFrame) -> list:
+def refresh_bars(store: TierStore, ticks: DataFrame, dates: Sequence | None = None) -> list:
     """Upsert a batch of ticks into both bar tiers; returns the touched dates.
 
     For the dates ``D`` of the ticks: the one-minute tier on ``D`` becomes the
@@ -67,14 +61,16 @@ def refresh_bars(store: TierStore, ticks: DataFrame) -> list:
     ``(code, bucket)`` of its stored rows plus the rollup of the refreshed
     one-minute rows.  On an id tie the freshly computed bar wins.  Only partitions in ``D`` are rewritten, bars whose
     ticks are gone remain, and repeating a refresh changes nothing.  Cost
-    grows with the touched dates, not with history.
+    grows with the touched dates, not with history.  ``ticks`` is read twice
+    (its dates, then its bars); persist or checkpoint an expensive input.
+    Callers that already know the quote dates of ``ticks`` pass ``dates``.
     """
     ticks = ticks.select("id", "code", "value", "datetime")
-    dates = tick_dates(ticks)
+    dates = tick_dates(ticks) if dates is None else list(dates)
     if not dates:
         return dates
-    minute = upsert_minute_tier(store, ticks, dates)
-    upsert_five_minute_tier(store, minute, dates)
+    upsert_minute_tier(store, ticks, dates)
+    upsert_five_minute_tier(store, dates)
     return dates
 
 
@@ -87,9 +83,9 @@ def refresh_minute_bars(store: TierStore, ticks: DataFrame) -> list:
     return dates
 
 
-def append_ticks(store: TierStore, ticks: DataFrame) -> DataFrame:
+def append_ticks(store: TierStore, ticks: DataFrame) -> None:
     """Append ticks not stored yet (by id); nothing stored is removed or merged."""
-    return store.append_new("ticks", with_date(ticks.select("id", "code", "value", "datetime")))
+    store.append_new("ticks", with_date(ticks.select("id", "code", "value", "datetime")))
 
 
 def ingest(store: TierStore, pages: DataFrame, **rules) -> DataFrame:
@@ -145,9 +141,9 @@ def replay_by_date(store: TierStore, ticks: DataFrame) -> list:
     for day in rounds:
         start = cutoff(day)
         end = cutoff(day + dt.timedelta(days=1))
-        refresh_bars(store, ticks.where((F.col("datetime") >= start) & (F.col("datetime") < end)))
+        refresh_bars(store, ticks.where((F.col("datetime") >= start) & (F.col("datetime") < end)), [day])
     if None in dates:
-        refresh_bars(store, ticks.where(F.col("datetime").isNull()))
+        refresh_bars(store, ticks.where(F.col("datetime").isNull()), [None])
         rounds.append(None)
     return rounds
 

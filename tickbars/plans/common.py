@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.session import new_folder
@@ -35,14 +35,19 @@ def tier_rows(store: TierStore, names: Iterable[str]) -> DataFrame:
     return out
 
 
-def distinct_pages(pages: DataFrame, *columns: str) -> DataFrame:
+def distinct_pages(pages: DataFrame, *columns: str, keep: Column | None = None) -> DataFrame:
     """One row per page id with only ``columns``; replayed captures collapse.
 
     Copies of a capture are identical and ``columns`` are computed from the
-    row alone, so the rows of one id are equal and ``distinct`` keeps one.
-    Unlike ``dropDuplicates(["id"])`` - whose ``first()`` of string columns
-    forces a sort-based aggregate - ``distinct`` is a hash aggregate with
-    map-side combine.  The body is dropped first unless asked for, keeping
-    the shuffle narrow.
+    row alone, so the rows of one id are equal and grouping on ``columns``
+    keeps one.  Unlike ``dropDuplicates(["id"])`` - whose ``first()`` of
+    string columns forces a sort-based aggregate - this is a hash aggregate
+    with map-side combine.  ``keep`` selects rows by a condition evaluated
+    inside the aggregate: a filter on an extracted column placed in front of
+    it would be pushed into the extraction and cut every page twice.
     """
-    return pages.select(*columns).distinct()
+    if keep is None:
+        return pages.select(*columns).distinct()
+    flagged = pages.select(*columns, keep.cast("int").alias("_keep"))
+    kept = flagged.groupBy(*columns).agg(F.max("_keep").alias("_keep"))
+    return kept.where(F.col("_keep") == 1).select(*columns)

@@ -49,19 +49,18 @@ def extract_quote_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric value of each page's price text (NULL when not a plain number).
 
-    Pages are deduplicated before the ``price_text`` filter: a filter on an
-    extracted column would otherwise be pushed below the extraction and cut
-    every page twice.
+    Pages without a price text are dropped inside the deduplication, never
+    by a filter that the optimizer could push into the extraction.
     """
     cut = ops.extract_quote(pages_of(spark, data_dir).select("id", "body"), keep_partial=True)
-    found = distinct_pages(cut, "id", "price_text").where(F.col("price_text").isNotNull())
+    found = distinct_pages(cut, "id", "price_text", keep=F.col("price_text").isNotNull())
     return ops.parse_prices(found).select("id", "price_text", "value")
 
 
 def resolve_quote_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full quote time of each page's time label, completed from the poll time."""
     cut = ops.extract_quote(pages_of(spark, data_dir).select("id", "polled_at", "body"), keep_partial=True)
-    found = distinct_pages(cut, "id", "polled_at", "time_label").where(F.col("time_label").isNotNull())
+    found = distinct_pages(cut, "id", "polled_at", "time_label", keep=F.col("time_label").isNotNull())
     return ops.resolve_quote_times(found).select("id", "polled_at", "time_label", "datetime")
 
 

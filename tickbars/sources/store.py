@@ -4,8 +4,8 @@ Parquet tables have no row-level ``DELETE`` or ``MERGE``, so every change is a
 partition-level write:
 
 * appends add files and never touch existing partitions;
-* upserts compute the merged rows of the touched dates, checkpoint them, and
-  replace exactly those date partitions (dynamic partition overwrite);
+* upserts compute the merged rows of the touched dates and replace exactly
+  those date partitions (dynamic partition overwrite, swapped in at commit);
 * retention rewrites a tier from its checkpointed kept rows.
 
 One writer per store is assumed; every change is idempotent, so a job that
@@ -19,7 +19,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.session import materialize
 from tickbars.sources.schemas import REJECT_SCHEMA, SERIES_SCHEMA
 
 TIERS = ("ticks", "minute_bars", "five_minute_bars")
@@ -89,27 +88,26 @@ class TierStore:
             .parquet(self.path(name))
         )
 
-    def append_new(self, name: str, rows: DataFrame) -> DataFrame:
-        """Append the rows whose ``id`` is not stored yet; returns what was appended.
+    def append_new(self, name: str, rows: DataFrame) -> None:
+        """Append the rows whose ``id`` is not stored yet.
 
         Rows keep their partition when a page is replayed, so only the touched
         partitions are compared.  Running the same append twice therefore
         writes nothing the second time, which makes stream sinks exactly-once
-        even when a micro-batch is re-executed after a failure.  ``rows`` should
-        be checkpointed, since it is read twice.
+        even when a micro-batch is re-executed after a failure.  ``rows`` is
+        read twice (partition values, then the rows); pass a persisted or
+        checkpointed input when it is expensive.
         """
         dates = self.partition_values(name, rows)
         stored = self.read_dates(name, dates).select("id")
-        fresh = materialize(self._rows(name, rows).join(stored, "id", "left_anti"))
-        self.append(name, fresh)
-        return fresh
+        self.append(name, self._rows(name, rows).join(stored, "id", "left_anti"))
 
     def replace_dates(self, name: str, rows: DataFrame) -> None:
         """Replace exactly the partitions present in ``rows``; others stay as they are.
 
-        ``rows`` must not be a lazy read of this same table: pass a
-        checkpointed result so retried tasks never read a partition that is
-        being replaced.
+        ``rows`` may be computed from this same table: with dynamic partition
+        overwrite the new files are staged and swapped in only when the job
+        commits, after every task - retries included - has finished reading.
         """
         part = PARTITION[name]
         (
@@ -122,7 +120,11 @@ class TierStore:
         )
 
     def replace_all(self, name: str, rows: DataFrame) -> None:
-        """Replace the whole table with ``rows`` (a checkpointed or foreign result)."""
+        """Replace the whole table with ``rows``.
+
+        A full overwrite deletes the table before its tasks run, so ``rows``
+        must not be a lazy read of this table: pass a checkpointed result.
+        """
         part = PARTITION[name]
         (
             self._rows(name, rows)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,7 +13,6 @@ from tickbars.operators import maintenance
 from tickbars.operators.extract import extract_token
 from tickbars.operators.ingest import quote_outcomes
 from tickbars.operators.rollups import last_by_time
-from tickbars.session import materialize
 from tickbars.sources.store import TierStore
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
@@ -38,6 +39,16 @@ def file_stream(
     return reader.load(folder)
 
 
+@contextmanager
+def persisted(df: DataFrame):
+    """Keep a micro-batch cached while a sink reads it more than once."""
+    df = df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def _start(stream: DataFrame, checkpoint: str, trigger: dict | None, name: str, sink, mode: str = "append") -> StreamingQuery:
     return (
         stream.writeStream.queryName(name)
@@ -66,7 +77,8 @@ def stream_bars(ticks: DataFrame, store: TierStore, checkpoint: str, trigger: di
     """Keep both bar tiers current: every micro-batch upserts its ticks."""
 
     def sink(batch: DataFrame, _epoch: int) -> None:
-        maintenance.refresh_bars(store, materialize(batch.select("id", "code", "value", "datetime")))
+        with persisted(batch.select("id", "code", "value", "datetime")) as ticks:
+            maintenance.refresh_bars(store, ticks)
 
     return _start(ticks, checkpoint, trigger, "stream_bars", sink)
 
@@ -75,7 +87,8 @@ def stream_minute_bars(ticks: DataFrame, store: TierStore, checkpoint: str, trig
     """Keep the one-minute tier current; open bars are visible after each micro-batch."""
 
     def sink(batch: DataFrame, _epoch: int) -> None:
-        maintenance.refresh_minute_bars(store, materialize(batch.select("id", "code", "value", "datetime")))
+        with persisted(batch.select("id", "code", "value", "datetime")) as ticks:
+            maintenance.refresh_minute_bars(store, ticks)
 
     return _start(ticks, checkpoint, trigger, "stream_minute_bars", sink)
 
