@@ -172,7 +172,7 @@ def ingest_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one outcome row per distinct page inside the session and at the
     minute edge: a tick (value and datetime) or a reject (reason).
     """
-    store = fresh_store(spark)
+    store = fresh_store(spark, empty=("ticks", "rejects"))
     return ingest(store, pages_of(spark, data_dir)).select(*OUTCOME_COLUMNS)
 
 

@@ -50,10 +50,14 @@ class TierStore:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def create(self) -> TierStore:
-        """Create any missing table as an empty partitioned folder; existing ones are left alone."""
-        for name, schema in SCHEMAS.items():
-            empty = self.spark.createDataFrame([], schema)
+    def create(self, names: Iterable[str] = tuple(SCHEMAS)) -> TierStore:
+        """Create missing tables as empty partitioned folders; existing ones are left alone.
+
+        Only tables that are read before they are first written need this;
+        writes create their table themselves.
+        """
+        for name in names:
+            empty = self.spark.createDataFrame([], SCHEMAS[name])
             empty.write.mode("ignore").partitionBy(PARTITION[name]).parquet(self.path(name))
         return self
 

@@ -42,7 +42,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Ticks carry no poll time, so it is looked up from the archive for the
     returned rows.
     """
-    store = fresh_store(spark)
+    store = fresh_store(spark, empty=("ticks", "rejects"))
     _finish(flows.stream_ticks(table_stream(spark, data_dir, "quote_pages"), store, new_folder(spark, "chk"), RUN_TO_END))
     polled = distinct_pages(read_table(spark, data_dir, "quote_pages"), "id", "polled_at")
     ticks = store.read("ticks").join(polled, "id").select(
@@ -64,7 +64,7 @@ def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pages_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream pages to ticks and on into the stored bar tiers; returns both tiers afterwards."""
-    store = fresh_store(spark, data_dir, BAR_TIERS)
+    store = fresh_store(spark, data_dir, BAR_TIERS, empty=("ticks", "rejects"))
     _finish(
         flows.stream_pages_to_bars(table_stream(spark, data_dir, "quote_pages"), store, new_folder(spark, "chk"), RUN_TO_END)
     )
@@ -73,7 +73,7 @@ def stream_pages_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticks into a fresh one-minute tier; returns its bars."""
-    store = fresh_store(spark)
+    store = fresh_store(spark, empty=("minute_bars",))
     _finish(flows.stream_minute_bars(table_stream(spark, data_dir, "ticks"), store, new_folder(spark, "chk"), RUN_TO_END))
     return store.read("minute_bars").select("code", "datetime", "id", "value")
 
