@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickbars.functions.times import floor_time
 from tickbars.operators.filters import cutoff, expire_before
 from tickbars.operators.ingest import quote_outcomes, split_rejects
 from tickbars.operators.rollups import (
@@ -39,15 +40,26 @@ def tick_dates(ticks: DataFrame) -> list:
 
 
 def upsert_minute_tier(store: TierStore, ticks: DataFrame, dates: Sequence) -> None:
-    """Merge the one-minute bars of ``ticks`` into the stored rows of ``dates``."""
-    fresh = with_date(one_minute_bars(ticks))
+    """Merge the one-minute bars of ``ticks`` into the stored rows of ``dates``.
+
+    The ticks go into the merge as they are: the merge keeps the highest id
+    per ``(code, datetime)``, which is exactly the one-minute bar, so the
+    ticks need no aggregate (and no shuffle) of their own.
+    """
+    fresh = with_date(ticks.select("id", "code", "value", "datetime"))
     stored = store.read_dates("minute_bars", dates)
     store.replace_dates("minute_bars", merge_keep_latest(stored, fresh))
 
 
 def upsert_five_minute_tier(store: TierStore, dates: Sequence) -> None:
-    """Merge the five-minute rollup of the refreshed minute rows of ``dates`` into the stored rows."""
-    fresh = with_date(five_minute_bars(store.read_dates("minute_bars", dates)))
+    """Merge the refreshed minute rows of ``dates``, by bucket, into the stored five-minute rows.
+
+    As for the minute tier, the minute rows enter the merge labelled with
+    their bucket start, and the merge's highest id per bucket is the
+    five-minute bar.
+    """
+    minute = store.read_dates("minute_bars", dates)
+    fresh = with_date(minute.select("id", "code", "value", floor_time(F.col("datetime"), 5).alias("datetime")))
     stored = store.read_dates("five_minute_bars", dates)
     store.replace_dates("five_minute_bars", merge_keep_latest(stored, fresh))
 
@@ -133,15 +145,19 @@ def replay_by_date(store: TierStore, ticks: DataFrame) -> list:
     """Refresh the tiers one quote date at a time, in ascending date order.
 
     Each round passes only that date's ticks (a range predicate on
-    ``datetime`` that reaches the scan) and rewrites only that date's
-    partitions.  The result equals one refresh with all ticks.
+    ``datetime`` that reaches the scan, plus the ``date`` partition when the
+    input has one) and rewrites only that date's partitions.  The result equals one refresh with all ticks.
     """
     dates = tick_dates(ticks)
     rounds = sorted(d for d in dates if d is not None)
     for day in rounds:
         start = cutoff(day)
         end = cutoff(day + dt.timedelta(days=1))
-        refresh_bars(store, ticks.where((F.col("datetime") >= start) & (F.col("datetime") < end)), [day])
+        todays = (F.col("datetime") >= start) & (F.col("datetime") < end)
+        if "date" in ticks.columns:
+            # tiers are laid out by the date of datetime: prune to that partition too
+            todays = todays & (F.col("date") == F.lit(day))
+        refresh_bars(store, ticks.where(todays), [day])
     if None in dates:
         refresh_bars(store, ticks.where(F.col("datetime").isNull()), [None])
         rounds.append(None)
@@ -154,12 +170,14 @@ def purge(store: TierStore, as_of: dt.date | str, tiers: Sequence[str] = TIERS)
     Every row earlier than midnight of ``as_of`` is removed; midnight,
     future-dated rows and NULL times stay.  Ticks go first so that old bars
     cannot be rebuilt from old ticks afterwards.  Counts come from one pass
-    over the ``datetime`` column; the kept rows are checkpointed and then
-    replace the tier.  A tier that fails is reported as ``FAILED`` with NULL
+    over the ``datetime`` column; the kept rows - read only from partitions
+    dated on or after ``as_of`` (rows are laid out by the date of their
+    time) - are checkpointed and then replace the tier.  A tier that fails is reported as ``FAILED`` with NULL
     counts and the others are still purged.  Purging again with the same
     ``as_of`` removes nothing.
     """
     status = []
+    as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
     limit = cutoff(as_of)
     for name in tiers:
         try:
@@ -168,7 +186,8 @@ def purge(store: TierStore, as_of: dt.date | str, tiers: Sequence[str] = TIERS)
             counts = tier.agg(
                 F.count_if(old).alias("removed"), F.count_if(~F.coalesce(old, F.lit(False))).alias("kept")
             ).first()
-            kept = materialize(expire_before(tier, as_of))
+            recent = (F.col("date") >= F.lit(as_of)) | F.col("date").isNull()
+            kept = materialize(expire_before(tier.where(recent), as_of))
             store.replace_all(name, kept)
             status.append((name, int(counts["removed"]), int(counts["kept"]), "OK"))
         except Exception:  # one failing tier must not stop the others
