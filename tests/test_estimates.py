@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from tests.oracle_compare import duck
+from tests.duck_compare import duck
 from tickbars.plans import bars, pages
 
 

@@ -212,7 +212,7 @@ __all__ = [
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names),
+# Result SQL (DuckDB, tables registered as views under their names),
 # written with date_trunc and QUALIFY rather than the Spark aggregates.
 
 def _bucket(width: int) -> str:

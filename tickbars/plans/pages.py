@@ -215,7 +215,7 @@ __all__ = [
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB, tables registered as views under their names).  Each
+# Result SQL (DuckDB, tables registered as views under their names).  Each
 # constant states what the job of the same name returns, written with
 # position arithmetic and QUALIFY rather than the Spark formulation.
 

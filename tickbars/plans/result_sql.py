@@ -1,4 +1,4 @@
-"""Index of the reference SQL that states what each job returns.
+"""Index of the result SQL that states what each job returns.
 
 The SQL constants live beside the jobs they describe; this module only maps
 job names to them.  Jobs whose result is an estimate or a sample have no
@@ -8,7 +8,7 @@ entry; their tests check bounds instead.
 from tickbars.plans import bars, pages, tiers
 from tickbars.streaming import jobs as streams
 
-ORACLE_SQL: dict[str, str] = {
+RESULT_SQL: dict[str, str] = {
     "scan_pages": pages.SCAN_PAGES_SQL,
     "extract_between": pages.EXTRACT_BETWEEN_SQL,
     "extract_quote_fields": pages.EXTRACT_QUOTE_FIELDS_SQL,

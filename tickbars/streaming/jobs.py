@@ -115,7 +115,7 @@ __all__ = [
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): a stream over a whole table must end where the batch
+# Result SQL (DuckDB): a stream over a whole table must end where the batch
 # job over that table ends.
 
 STREAM_INGEST_SQL = INGEST_PAGES_SQL
