@@ -90,3 +90,16 @@ def test_symbol_series_filters_reach_the_scan(spark, small):
     text = plan(bars.symbol_five_minute_series(spark, small, code="9649"))
     assert "PushedFilters: [IsNotNull(code), IsNotNull(datetime), EqualTo(code,9649)" in text
     assert F is not None
+
+
+def test_refresh_reads_only_touched_partitions(spark, small, workdir):
+    from tickbars.operators.maintenance import with_date
+    from tickbars.operators.rollups import merge_keep_latest
+
+    store = TierStore(spark, os.path.join(workdir, "store")).create()
+    store.load("minute_bars", read_table(spark, small, "minute_bars"))
+    day = dt.date(2027, 1, 5)
+    fresh = with_date(read_table(spark, small, "ticks").select("id", "code", "value", "datetime"))
+    text = plan(merge_keep_latest(store.read_dates("minute_bars", [day]), fresh))
+    assert f"PartitionFilters: [isnotnull(date#" in text and f"= {day})]" in text
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1

@@ -79,3 +79,35 @@ def test_stream_ingest_counts_a_replayed_page_once(spark, workdir):
     expected = quote_outcomes(pages)
     assert ticks == sorted(r["id"] for r in expected.where("reason IS NULL").collect())
     assert rejects == sorted(r["id"] for r in expected.where("reason IS NOT NULL").collect())
+
+
+def test_stream_of_split_ticks_with_restart_equals_one_refresh(spark, odd, workdir):
+    from tickbars.sources.schemas import SERIES_SCHEMA
+    from tickbars.streaming.flows import stream_bars
+
+    landed = StructType(SERIES_SCHEMA.fields + [StructField("batch", IntegerType())])
+    ticks = read_table(spark, odd, "ticks")
+    cuts = ticks.selectExpr("percentile_approx(id, array(0.3, 0.7))").first()[0]
+    parts = [
+        ticks.where(F.col("id") <= cuts[0]),
+        ticks.where((F.col("id") > cuts[0]) & (F.col("id") <= cuts[1])),
+        ticks.where(F.col("id") > cuts[1]),
+    ]
+    landing = os.path.join(workdir, "landing")
+    checkpoint = os.path.join(workdir, "checkpoint")
+    streamed = TierStore(spark, os.path.join(workdir, "streamed"))
+    batch = TierStore(spark, os.path.join(workdir, "batch"))
+    for store in (streamed, batch):
+        for name in ("minute_bars", "five_minute_bars"):
+            store.load(name, read_table(spark, odd, name))
+    for n, part in enumerate(parts):
+        part.write.parquet(os.path.join(landing, f"batch={n}"))
+        if n == 1:
+            continue  # two files arrive while the stream is stopped
+        source = file_stream(spark, landing, landed, "*.parquet", max_files_per_trigger=1).drop("batch")
+        stream_bars(source, streamed, checkpoint, {"availableNow": True}).awaitTermination()
+    refresh_bars(batch, ticks)
+    for name in ("minute_bars", "five_minute_bars"):
+        got = sorted((tuple(r) for r in streamed.read(name).collect()), key=repr)
+        want = sorted((tuple(r) for r in batch.read(name).collect()), key=repr)
+        assert got == want, name

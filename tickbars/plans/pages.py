@@ -15,7 +15,7 @@ from tickbars.functions.markers import (
     TOKEN_END,
     TOKEN_START,
 )
-from tickbars.functions.times import epoch_micros
+from tickbars.functions.times import epoch_micros, floor_time
 from tickbars.operators.filters import EDGE_SECONDS, SESSION_END, SESSION_START
 from tickbars.operators.ingest import OUTCOME_COLUMNS, quote_outcomes, reject_rows
 from tickbars.operators.maintenance import ingest
@@ -97,6 +97,22 @@ def latest_token(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.where(F.col("id").isNotNull()).select("code", "token", "id", "polled_at")
 
 
+def token_rotation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and poll hour: distinct pages carrying a token and distinct tokens seen.
+
+    Tokens rotate every hour, so more than one token within an hour shows a
+    rotation (or pages served stale); a symbol missing from an hour had no
+    token at all.  Hours are floored on the wall clock, independent of the
+    session time zone.
+    """
+    pages = pages_of(spark, data_dir).select("id", "code", "polled_at", "body")
+    tokens = distinct_pages(
+        ops.extract_token(pages), "id", "code", "polled_at", "token", keep=F.col("token").isNotNull()
+    )
+    hourly = tokens.groupBy("code", floor_time(F.col("polled_at"), 60).alias("poll_hour"))
+    return hourly.agg(F.count("*").alias("pages"), F.count_distinct("token").alias("tokens"))
+
+
 def scan_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page archive with capture times on the exchange wall clock and body lengths."""
     return scan_page_archive(spark, f"{data_dir}/quote_pages.parquet")
@@ -209,6 +225,7 @@ __all__ = [
     "sample_pages",
     "scan_pages",
     "session_polls",
+    "token_rotation_audit",
     "unknown_symbol_pages",
     "unpolled_symbols",
 ]
@@ -340,6 +357,11 @@ SELECT code, token, id, polled_at FROM ({PAGE_TOKENS_SQL}) WHERE token IS NOT NU
 QUALIFY row_number() OVER (PARTITION BY code ORDER BY polled_at DESC, id DESC) = 1
 """
 
+TOKEN_ROTATION_AUDIT_SQL = f"""
+SELECT code, date_trunc('hour', polled_at) AS poll_hour, count(*) AS pages, count(DISTINCT token) AS tokens
+FROM ({PAGE_TOKENS_SQL}) WHERE token IS NOT NULL GROUP BY 1, 2
+"""
+
 SCAN_PAGES_SQL = """
 SELECT id, code, polled_at,
   make_timestamp(epoch_us(captured_at) + 32400000000) AS captured_local,

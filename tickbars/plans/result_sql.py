@@ -18,6 +18,7 @@ RESULT_SQL: dict[str, str] = {
     "minute_edge_polls": pages.MINUTE_EDGE_POLLS_SQL,
     "page_tokens": pages.PAGE_TOKENS_SQL,
     "latest_token": pages.LATEST_TOKEN_SQL,
+    "token_rotation_audit": pages.TOKEN_ROTATION_AUDIT_SQL,
     "capture_lag": pages.CAPTURE_LAG_SQL,
     "unknown_symbol_pages": pages.UNKNOWN_SYMBOL_PAGES_SQL,
     "unpolled_symbols": pages.UNPOLLED_SYMBOLS_SQL,
