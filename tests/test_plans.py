@@ -8,8 +8,6 @@ import re
 import os
 from contextlib import redirect_stdout
 
-from pyspark.sql import functions as F
-
 from tickbars.operators import five_minute_bars, one_minute_bars, quote_outcomes
 from tickbars.plans import bars, pages
 from tickbars.sources.files import read_table, scan_tier
@@ -89,7 +87,6 @@ def test_global_numbering_has_no_single_partition_stage(spark, small):
 def test_symbol_series_filters_reach_the_scan(spark, small):
     text = plan(bars.symbol_five_minute_series(spark, small, code="9649"))
     assert "PushedFilters: [IsNotNull(code), IsNotNull(datetime), EqualTo(code,9649)" in text
-    assert F is not None
 
 
 def test_refresh_reads_only_touched_partitions(spark, small, workdir):

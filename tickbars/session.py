@@ -16,12 +16,16 @@ def shared_dir(spark: SparkSession) -> str:
     session names none (a local test session) is a fresh local folder set as
     the checkpoint directory.
     """
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # a Spark Connect session has no local context
+        context = None
+    base = named or (context.getCheckpointDir() if context is not None else None)
     if not base:
         base = tempfile.mkdtemp(prefix="tickbars-")
-        spark.sparkContext.setCheckpointDir(base)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(base)
+    if context is not None and context.getCheckpointDir() is None:
+        context.setCheckpointDir(base)
     return base.rstrip("/")
 
 
