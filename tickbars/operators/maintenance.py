@@ -1,8 +1,10 @@
 """Stored-tier maintenance: backfill, refresh (upsert), dedup, rebuild, purge.
 
-All jobs work on a :class:`~tickbars.sources.store.TierStore`.  Results that
-are written back to the table they came from are checkpointed first, so a
-rewrite never reads the partitions it is replacing.
+All jobs work on a :class:`~tickbars.sources.store.TierStore`.  Upserts
+replace only the date partitions they touch (dynamic partition overwrite,
+swapped in at commit, so they may read the table they rewrite); full
+rewrites - dedup and retention - checkpoint their rows first, because a full
+overwrite clears the table before its tasks run.
 """
 
 from __future__ import annotations
@@ -71,11 +73,12 @@ def refresh_bars(store: TierStore, ticks: DataFrame, dates: Sequence | None = No
     highest-id row per ``(code, datetime)`` of its stored rows plus the new
     bars; then the five-minute tier on ``D`` becomes the highest-id row per
     ``(code, bucket)`` of its stored rows plus the rollup of the refreshed
-    one-minute rows.  On an id tie the freshly computed bar wins.  Only partitions in ``D`` are rewritten, bars whose
-    ticks are gone remain, and repeating a refresh changes nothing.  Cost
-    grows with the touched dates, not with history.  ``ticks`` is read twice
-    (its dates, then its bars); persist or checkpoint an expensive input.
-    Callers that already know the quote dates of ``ticks`` pass ``dates``.
+    one-minute rows.  On an id tie the freshly computed bar wins.  Only
+    partitions in ``D`` are rewritten, bars whose ticks are gone remain, and
+    repeating a refresh changes nothing.  Cost grows with the touched dates,
+    not with history.  ``ticks`` is read twice (its dates, then its bars);
+    persist or checkpoint an expensive input.  Callers that already know the
+    quote dates of ``ticks`` pass ``dates``.
     """
     ticks = ticks.select("id", "code", "value", "datetime")
     dates = tick_dates(ticks) if dates is None else list(dates)
@@ -146,7 +149,8 @@ def replay_by_date(store: TierStore, ticks: DataFrame) -> list:
 
     Each round passes only that date's ticks (a range predicate on
     ``datetime`` that reaches the scan, plus the ``date`` partition when the
-    input has one) and rewrites only that date's partitions.  The result equals one refresh with all ticks.
+    input has one) and rewrites only that date's partitions.  The result
+    equals one refresh with all ticks.
     """
     dates = tick_dates(ticks)
     rounds = sorted(d for d in dates if d is not None)
@@ -172,9 +176,9 @@ def purge(store: TierStore, as_of: dt.date | str, tiers: Sequence[str] = TIERS)
     cannot be rebuilt from old ticks afterwards.  Counts come from one pass
     over the ``datetime`` column; the kept rows - read only from partitions
     dated on or after ``as_of`` (rows are laid out by the date of their
-    time) - are checkpointed and then replace the tier.  A tier that fails is reported as ``FAILED`` with NULL
-    counts and the others are still purged.  Purging again with the same
-    ``as_of`` removes nothing.
+    time) - are checkpointed and then replace the tier.  A tier that fails is
+    reported as ``FAILED`` with NULL counts and the others are still purged.
+    Purging again with the same ``as_of`` removes nothing.
     """
     status = []
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)

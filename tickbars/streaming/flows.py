@@ -49,7 +49,9 @@ def persisted(df: DataFrame):
         df.unpersist()
 
 
-def _start(stream: DataFrame, checkpoint: str, trigger: dict | None, name: str, sink, mode: str = "append") -> StreamingQuery:
+def _start(
+    stream: DataFrame, checkpoint: str, trigger: dict | None, name: str, sink, mode: str = "append"
+) -> StreamingQuery:
     return (
         stream.writeStream.queryName(name)
         .outputMode(mode)
@@ -60,7 +62,9 @@ def _start(stream: DataFrame, checkpoint: str, trigger: dict | None, name: str,
     )
 
 
-def stream_ticks(pages: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None, **rules) -> StreamingQuery:
+def stream_ticks(
+    pages: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None, **rules
+) -> StreamingQuery:
     """Continuously turn arriving pages into appended ticks and rejects.
 
     Each micro-batch applies the batch ingest rules; pages already stored
@@ -73,7 +77,9 @@ def stream_ticks(pages: DataFrame, store: TierStore, checkpoint: str, trigger: d
     return _start(pages, checkpoint, trigger, "stream_ticks", sink)
 
 
-def stream_bars(ticks: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def stream_bars(
+    ticks: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep both bar tiers current: every micro-batch upserts its ticks."""
 
     def sink(batch: DataFrame, _epoch: int) -> None:
@@ -83,7 +89,9 @@ def stream_bars(ticks: DataFrame, store: TierStore, checkpoint: str, trigger: di
     return _start(ticks, checkpoint, trigger, "stream_bars", sink)
 
 
-def stream_minute_bars(ticks: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def stream_minute_bars(
+    ticks: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep the one-minute tier current; open bars are visible after each micro-batch."""
 
     def sink(batch: DataFrame, _epoch: int) -> None:
@@ -115,7 +123,9 @@ def _overwrite(path: str, keep: Column | None = None):
     return sink
 
 
-def stream_latest_price(ticks: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def stream_latest_price(
+    ticks: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Most recently received tick per symbol (highest id, whatever its quote time).
 
     State holds one row per symbol; after each micro-batch the complete,
@@ -129,7 +139,9 @@ def stream_latest_price(ticks: DataFrame, path: str, checkpoint: str, trigger: d
     return _start(latest, checkpoint, trigger, "stream_latest_price", _overwrite(path), "complete")
 
 
-def stream_latest_token(pages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+def stream_latest_token(
+    pages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Current token per symbol: from the latest-polled page carrying one, ties to the highest id.
 
     State holds one row per symbol.
@@ -138,10 +150,13 @@ def stream_latest_token(pages: DataFrame, path: str, checkpoint: str, trigger: d
     latest = last_by_time(
         tokens, ["code"], "polled_at", ("token", "id", "polled_at"), only=F.col("token").isNotNull()
     )
-    return _start(latest, checkpoint, trigger, "stream_latest_token", _overwrite(path, F.col("id").isNotNull()), "complete")
+    sink = _overwrite(path, F.col("id").isNotNull())
+    return _start(latest, checkpoint, trigger, "stream_latest_token", sink, "complete")
 
 
-def stream_reject_counts(pages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, **rules) -> StreamingQuery:
+def stream_reject_counts(
+    pages: DataFrame, path: str, checkpoint: str, trigger: dict | None = None, **rules
+) -> StreamingQuery:
     """Running count of distinct rejected pages per symbol and reason.
 
     Polls are deduplicated on id in the state store (only ids of polls

@@ -30,7 +30,9 @@ def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return flows.file_stream(spark, data_dir, schema, f"{name}.parquet", max_files_per_trigger=1)
 
 
-def _finish(query) -> None:
+def _run(flow, spark: SparkSession, stream: DataFrame, target) -> None:
+    """Start ``flow`` with a fresh checkpoint, wait until the input is used up, re-raise failures."""
+    query = flow(stream, target, new_folder(spark, "checkpoint"), RUN_TO_END)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
@@ -43,7 +45,7 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     returned rows.
     """
     store = fresh_store(spark, empty=("ticks", "rejects"))
-    _finish(flows.stream_ticks(table_stream(spark, data_dir, "quote_pages"), store, new_folder(spark, "chk"), RUN_TO_END))
+    _run(flows.stream_ticks, spark, table_stream(spark, data_dir, "quote_pages"), store)
     polled = distinct_pages(read_table(spark, data_dir, "quote_pages"), "id", "polled_at")
     ticks = store.read("ticks").join(polled, "id").select(
         "id", "code", "polled_at", "value", "datetime", F.lit(None).cast("string").alias("reason")
@@ -58,23 +60,21 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticks into the stored bar tiers; returns both tiers afterwards."""
     store = fresh_store(spark, data_dir, BAR_TIERS)
-    _finish(flows.stream_bars(table_stream(spark, data_dir, "ticks"), store, new_folder(spark, "chk"), RUN_TO_END))
+    _run(flows.stream_bars, spark, table_stream(spark, data_dir, "ticks"), store)
     return tier_rows(store, BAR_TIERS)
 
 
 def stream_pages_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream pages to ticks and on into the stored bar tiers; returns both tiers afterwards."""
     store = fresh_store(spark, data_dir, BAR_TIERS, empty=("ticks", "rejects"))
-    _finish(
-        flows.stream_pages_to_bars(table_stream(spark, data_dir, "quote_pages"), store, new_folder(spark, "chk"), RUN_TO_END)
-    )
+    _run(flows.stream_pages_to_bars, spark, table_stream(spark, data_dir, "quote_pages"), store)
     return tier_rows(store, BAR_TIERS)
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticks into a fresh one-minute tier; returns its bars."""
     store = fresh_store(spark, empty=("minute_bars",))
-    _finish(flows.stream_minute_bars(table_stream(spark, data_dir, "ticks"), store, new_folder(spark, "chk"), RUN_TO_END))
+    _run(flows.stream_minute_bars, spark, table_stream(spark, data_dir, "ticks"), store)
     return store.read("minute_bars").select("code", "datetime", "id", "value")
 
 
@@ -85,21 +85,21 @@ def _read_view(spark: SparkSession, path: str, columns) -> DataFrame:
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticks into the latest-received price per symbol."""
     out = new_folder(spark, "latest-price")
-    _finish(flows.stream_latest_price(table_stream(spark, data_dir, "ticks"), out, new_folder(spark, "chk"), RUN_TO_END))
+    _run(flows.stream_latest_price, spark, table_stream(spark, data_dir, "ticks"), out)
     return _read_view(spark, out, ["code", "id", "value", "datetime"])
 
 
 def stream_latest_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pages into the current token per symbol."""
     out = new_folder(spark, "latest-token")
-    _finish(flows.stream_latest_token(table_stream(spark, data_dir, "quote_pages"), out, new_folder(spark, "chk"), RUN_TO_END))
+    _run(flows.stream_latest_token, spark, table_stream(spark, data_dir, "quote_pages"), out)
     return _read_view(spark, out, ["code", "token", "id", "polled_at"])
 
 
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pages into running counts of rejected pages per symbol and reason."""
     out = new_folder(spark, "reject-counts")
-    _finish(flows.stream_reject_counts(table_stream(spark, data_dir, "quote_pages"), out, new_folder(spark, "chk"), RUN_TO_END))
+    _run(flows.stream_reject_counts, spark, table_stream(spark, data_dir, "quote_pages"), out)
     return _read_view(spark, out, ["code", "reason", "pages"])
 
 
