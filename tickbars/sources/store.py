@@ -96,14 +96,29 @@ class TierStore:
         """Append the rows whose ``id`` is not stored yet.
 
         Rows keep their partition when a page is replayed, so only the touched
-        partitions are compared.  Running the same append twice therefore
-        writes nothing the second time, which makes stream sinks exactly-once
-        even when a micro-batch is re-executed after a failure.  ``rows`` is
-        read twice (partition values, then the rows); pass a persisted or
-        checkpointed input when it is expensive.
+        partitions are compared, and only stored ids within the batch's id
+        range: ids rise with arrival and every append writes files of a narrow
+        id range, so Parquet statistics skip the rest.  Running the same
+        append twice writes nothing the second time, which makes stream sinks
+        exactly-once even when a micro-batch is re-executed after a failure.
+        ``rows`` is read twice (one summary, then the rows); pass a persisted
+        or checkpointed input when it is expensive.
         """
-        dates = self.partition_values(name, rows)
-        stored = self.read_dates(name, dates).select("id")
+        part = PARTITION[name]
+        summary = rows.agg(
+            F.collect_set(part).alias("parts"),
+            F.count_if(F.col(part).isNull()).alias("nulls"),
+            F.min("id").alias("lo"),
+            F.max("id").alias("hi"),
+        ).first()
+        if summary is None or summary["lo"] is None:
+            return
+        dates = list(summary["parts"]) + ([None] if summary["nulls"] else [])
+        stored = (
+            self.read_dates(name, dates)
+            .where(F.col("id").between(summary["lo"], summary["hi"]))
+            .select("id")
+        )
         self.append(name, self._rows(name, rows).join(stored, "id", "left_anti"))
 
     def replace_dates(self, name: str, rows: DataFrame) -> None:
