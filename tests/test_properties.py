@@ -142,3 +142,69 @@ def test_number_rows_matches_a_sort(spark):
     )
     assert [r["position"] for r in numbered] == list(range(1, len(plain) + 1))
     assert [tuple(r)[1:] for r in numbered] == plain
+
+
+def brute_price(text):
+    """Plain-Python price rule: drop commas, trim spaces, accept a plain decimal."""
+    if text is None:
+        return None
+    cleaned = text.replace(",", "").strip(" ")
+    body = cleaned[1:] if cleaned[:1] in "+-" and cleaned else cleaned
+    whole, dot, fraction = body.partition(".")
+    digits = "0123456789"
+    if whole and all(c in digits for c in whole) and (not dot or (fraction and all(c in digits for c in fraction))):
+        return float(cleaned)
+    return None
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.text(st.sampled_from(list("0123456789,.+- dN")), max_size=9), min_size=1, max_size=25))
+def test_parse_price_matches_brute_force(spark, texts):
+    from tickbars.functions import parse_price
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r[0] for r in df.select(parse_price(F.col("t"))).collect()]
+    assert got == [brute_price(t) for t in texts]
+
+
+def brute_quote_time(label, polled):
+    """Plain-Python label completion: M/d at 15:30 in the poll year, or H:mm[:ss] on the poll date."""
+    if label is None:
+        return None
+    digits = set("0123456789")
+    if "/" in label:
+        month, _, day = label.partition("/")
+        if 1 <= len(month) <= 2 and 1 <= len(day) <= 2 and set(month + day) <= digits:
+            try:
+                return dt.datetime(polled.year, int(month), int(day), 15, 30)
+            except ValueError:
+                return None
+        return None
+    parts = label.split(":")
+    if len(parts) not in (2, 3) or not all(set(p) <= digits and p for p in parts):
+        return None
+    hour, minute, second = parts[0], parts[1], parts[2] if len(parts) == 3 else "00"
+    if not (1 <= len(hour) <= 2 and len(minute) == 2 and len(second) == 2):
+        return None
+    if int(hour) > 23 or int(minute) > 59 or int(second) > 59:
+        return None
+    return dt.datetime(polled.year, polled.month, polled.day, int(hour), int(minute), int(second))
+
+
+@settings(max_examples=30, deadline=None)
+@given(
+    st.lists(
+        st.tuples(
+            st.text(st.sampled_from(list("0123459/:")), max_size=8),
+            st.datetimes(min_value=dt.datetime(2020, 1, 1), max_value=dt.datetime(2030, 12, 31)),
+        ),
+        min_size=1,
+        max_size=25,
+    )
+)
+def test_resolve_quote_time_matches_brute_force(spark, cases):
+    from tickbars.functions import resolve_quote_time
+
+    df = spark.createDataFrame(cases, "label string, polled_at timestamp_ntz")
+    got = [r[0] for r in df.select(resolve_quote_time(F.col("label"), F.col("polled_at"))).collect()]
+    assert got == [brute_quote_time(label, polled) for label, polled in cases]
