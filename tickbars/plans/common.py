@@ -15,15 +15,12 @@ TIER_LABELS = {"ticks": "tick", "minute_bars": "minute", "five_minute_bars": "fi
 TIER_OUTPUT = ("tier", "id", "code", "value", "datetime", "date")
 
 
-def fresh_store(
-    spark: SparkSession, data_dir: str | None = None, seed: Iterable[str] = (), empty: Iterable[str] = ()
-) -> TierStore:
-    """A new store in the shared folder.
+def fresh_store(spark: SparkSession, data_dir: str | None = None, seed: Iterable[str] = ()) -> TierStore:
+    """A new store in the shared folder, with tables ``seed`` imported from ``data_dir``.
 
-    Tables ``seed`` are imported from ``data_dir``; tables ``empty`` are
-    created empty because the job reads them before writing.
+    Other tables start empty: they read as empty until a job writes them.
     """
-    store = TierStore(spark, new_folder(spark, "tiers")).create(empty)
+    store = TierStore(spark, new_folder(spark, "tiers"))
     for name in seed:
         store.load(name, read_table(spark, data_dir, name))
     return store

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +54,8 @@ class TierStore:
     def create(self, names: Iterable[str] = tuple(SCHEMAS)) -> TierStore:
         """Create missing tables as empty partitioned folders; existing ones are left alone.
 
-        Only tables that are read before they are first written need this;
-        writes create their table themselves.
+        Reads treat a missing table as empty and writes create their table,
+        so this only makes an empty store visible on storage.
         """
         for name in names:
             empty = self.spark.createDataFrame([], SCHEMAS[name])
@@ -66,8 +67,13 @@ class TierStore:
         self.replace_all(name, rows)
 
     def read(self, name: str) -> DataFrame:
-        """Read a table with its declared schema."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """Read a table with its declared schema; a table never written reads as empty."""
+        try:
+            return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], SCHEMAS[name])
 
     def read_dates(self, name: str, dates: Iterable) -> DataFrame:
         """Read only the given partitions (a partition filter, so others are not listed)."""
