@@ -208,3 +208,12 @@ def test_resolve_quote_time_matches_brute_force(spark, cases):
     df = spark.createDataFrame(cases, "label string, polled_at timestamp_ntz")
     got = [r[0] for r in df.select(resolve_quote_time(F.col("label"), F.col("polled_at"))).collect()]
     assert got == [brute_quote_time(label, polled) for label, polled in cases]
+
+
+def test_order_bars_puts_null_times_last_and_breaks_ties_by_code(spark):
+    from tickbars.operators import order_bars
+
+    t = dt.datetime(2027, 1, 4, 9, 0)
+    rows = [("BBB", None, 1, 1.0), ("BBB", t, 2, 1.0), ("AAA", t, 3, 1.0), ("Z", t - dt.timedelta(minutes=5), 4, 1.0)]
+    df = spark.createDataFrame(rows, "code string, datetime timestamp_ntz, id long, value double").repartition(3)
+    assert [r["id"] for r in order_bars(df).collect()] == [4, 3, 2, 1]

@@ -111,3 +111,16 @@ def test_stream_of_split_ticks_with_restart_equals_one_refresh(spark, odd, workd
         got = sorted((tuple(r) for r in streamed.read(name).collect()), key=repr)
         want = sorted((tuple(r) for r in batch.read(name).collect()), key=repr)
         assert got == want, name
+
+
+def test_append_series_keeps_duplicates_and_existing_files(spark, small, workdir):
+    from tickbars.sources.files import append_series
+
+    path = os.path.join(workdir, "ticks")
+    ticks = read_table(spark, small, "ticks")
+    append_series(ticks, path)
+    before = files_by_partition(path)
+    append_series(ticks, path)
+    after = files_by_partition(path)
+    assert all(files <= after[part] for part, files in before.items())
+    assert spark.read.parquet(path).count() == 2 * ticks.count()
