@@ -124,3 +124,19 @@ def test_append_series_keeps_duplicates_and_existing_files(spark, small, workdir
     after = files_by_partition(path)
     assert all(files <= after[part] for part, files in before.items())
     assert spark.read.parquet(path).count() == 2 * ticks.count()
+
+
+def test_refresh_handles_ticks_without_quote_time(spark, workdir):
+    store = TierStore(spark, os.path.join(workdir, "store"))
+    t = dt.datetime(2027, 1, 4, 9, 1)
+    ticks = spark.createDataFrame(
+        [(1, "AAA", 10.0, t), (2, "AAA", 11.0, None), (3, "AAA", None, None)],
+        "id long, code string, value double, datetime timestamp_ntz",
+    )
+    refresh_bars(store, ticks)
+    minute = sorted((tuple(r) for r in store.read("minute_bars").collect()), key=repr)
+    assert minute == sorted([(1, "AAA", 10.0, t, dt.date(2027, 1, 4)), (3, "AAA", None, None, None)], key=repr)
+    five = {r["id"]: r["datetime"] for r in store.read("five_minute_bars").collect()}
+    assert five == {1: dt.datetime(2027, 1, 4, 9, 0), 3: None}
+    refresh_bars(store, ticks)
+    assert sorted((tuple(r) for r in store.read("minute_bars").collect()), key=repr) == minute
