@@ -167,12 +167,14 @@ def symbol_five_minute_series(
     return series.orderBy("datetime").select("datetime", "id", "value")
 
 
-def approx_daily_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+def approx_daily_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1_000) -> DataFrame:
     """Approximate 5th, 50th and 95th percentile price per symbol and quote date.
 
     ``percentile_approx`` keeps a mergeable sketch per group, so the map side
     pre-aggregates a busy symbol before the shuffle; each result is a value
-    that occurs in the group.
+    that occurs in the group.  ``accuracy`` 1000 bounds the rank error at
+    0.1 % of the group - well inside a 1 % tolerance - with sketches a tenth
+    the size of the default.
     """
     ticks = ticks_of(spark, data_dir).where(F.col("value").isNotNull() & F.col("datetime").isNotNull())
     q = F.percentile_approx("value", [0.05, 0.5, 0.95], accuracy)
