@@ -140,3 +140,17 @@ def test_refresh_handles_ticks_without_quote_time(spark, workdir):
     assert five == {1: dt.datetime(2027, 1, 4, 9, 0), 3: None}
     refresh_bars(store, ticks)
     assert sorted((tuple(r) for r in store.read("minute_bars").collect()), key=repr) == minute
+
+
+def test_scan_pages_reads_other_formats_with_the_declared_schema(spark, workdir):
+    from tickbars.sources.files import scan_pages
+
+    pages = spark.createDataFrame(page_rows(), PAGE_SCHEMA)
+    path = os.path.join(workdir, "pages-json")
+    pages.write.json(path)
+    scanned = {r["id"]: r for r in scan_pages(spark, path, fmt="json").collect()}
+    assert len(scanned) == pages.count()
+    first = scanned[1]
+    assert first["polled_at"] == dt.datetime(2025, 3, 3, 8, 59, 59)
+    assert first["captured_local"] == first["polled_at"]
+    assert first["body_chars"] == len(page_rows()[0][5])
