@@ -19,6 +19,7 @@ from tickbars.operators.rollups import (
     last_by_arrival,
     last_by_time,
     latest_ids,
+    merge_keep_latest,
     one_minute_bars,
 )
 
@@ -36,6 +37,7 @@ __all__ = [
     "last_by_arrival",
     "last_by_time",
     "latest_ids",
+    "merge_keep_latest",
     "number_rows",
     "one_minute_bars",
     "order_bars",
