@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import io
-import re
 import os
+import re
 from contextlib import redirect_stdout
 
+from pyspark.sql import functions as F
+
 from tickbars.operators import five_minute_bars, one_minute_bars, quote_outcomes
 from tickbars.plans import bars, pages
 from tickbars.sources.files import read_table, scan_tier
@@ -100,3 +102,19 @@ def test_refresh_reads_only_touched_partitions(spark, small, workdir):
     text = plan(merge_keep_latest(store.read_dates("minute_bars", [day]), fresh))
     assert f"PartitionFilters: [isnotnull(date#" in text and f"= {day})]" in text
     assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
+
+
+def test_exactly_once_check_never_shuffles_stored_ids(spark, small, workdir):
+    from tickbars.operators.maintenance import with_date
+
+    store = TierStore(spark, os.path.join(workdir, "store"))
+    ticks = read_table(spark, small, "ticks")
+    store.load("ticks", ticks)
+    one_day = ticks.where(F.col("date") == F.lit(dt.date(2027, 1, 5)))
+    batch = with_date(one_day.select("id", "code", "value", "datetime"))
+    text = plan(store.unstored("ticks", batch))
+    sections = re.split(r"\n(?=\(\d+\) )", text)
+    stored_scans = [s for s in sections if re.match(r"\(\d+\) Scan parquet", s) and "/store/ticks" in s]
+    assert stored_scans and "BroadcastHashJoin" in text and "LeftSemi" in text
+    assert all("PartitionFilters: [isnotnull(date" in s for s in stored_scans)
+    assert store.unstored("ticks", batch).count() == 0

@@ -99,8 +99,13 @@ def refresh_minute_bars(store: TierStore, ticks: DataFrame) -> list:
 
 
 def append_ticks(store: TierStore, ticks: DataFrame) -> None:
-    """Append ticks not stored yet (by id); nothing stored is removed or merged."""
-    store.append_new("ticks", with_date(ticks.select("id", "code", "value", "datetime")))
+    """Append ticks not stored yet (by id); nothing stored is removed or merged.
+
+    The new ticks are checkpointed first: the append reads them more than
+    once, and they may come from an expensive plan such as page extraction.
+    """
+    rows = materialize(with_date(ticks.select("id", "code", "value", "datetime")))
+    store.append_new("ticks", rows)
 
 
 def ingest(store: TierStore, pages: DataFrame, **rules) -> DataFrame:

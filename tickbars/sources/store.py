@@ -25,6 +25,9 @@ from tickbars.sources.schemas import REJECT_SCHEMA, SERIES_SCHEMA
 TIERS = ("ticks", "minute_bars", "five_minute_bars")
 SCHEMAS = {name: SERIES_SCHEMA for name in TIERS} | {"rejects": REJECT_SCHEMA}
 PARTITION = {name: "date" for name in TIERS} | {"rejects": "poll_date"}
+# Largest batch (in rows) whose ids are broadcast when checking which are stored
+# already: 8-byte ids, so the broadcast stays within tens of megabytes.
+BROADCAST_IDS = 2_000_000
 
 
 def on_dates(column: str, dates: Iterable) -> Column:
@@ -99,33 +102,46 @@ class TierStore:
         )
 
     def append_new(self, name: str, rows: DataFrame) -> None:
-        """Append the rows whose ``id`` is not stored yet.
+        """Append the rows whose ``id`` is not stored yet (see :meth:`unstored`)."""
+        fresh = self.unstored(name, rows)
+        if fresh is not None:
+            self.append(name, fresh)
+
+    def unstored(self, name: str, rows: DataFrame) -> DataFrame | None:
+        """The rows of ``rows`` whose ``id`` is not stored yet; None for an empty batch.
 
         Rows keep their partition when a page is replayed, so only the touched
         partitions are compared, and only stored ids within the batch's id
         range: ids rise with arrival and every append writes files of a narrow
-        id range, so Parquet statistics skip the rest.  Running the same
-        append twice writes nothing the second time, which makes stream sinks
-        exactly-once even when a micro-batch is re-executed after a failure.
-        ``rows`` is read twice (one summary, then the rows); pass a persisted
-        or checkpointed input when it is expensive.
+        id range, so Parquet statistics skip the rest.  When the batch has at
+        most :data:`BROADCAST_IDS` rows (counted in the same summary job), its
+        ids are broadcast to filter the stored ids map-side, so the stored
+        side is scanned but never shuffled; only the few ids already stored
+        take part in the final anti join.  Running the same append twice
+        writes nothing the second time, which makes stream sinks exactly-once
+        even when a micro-batch is re-executed after a failure.  ``rows`` is
+        read more than once; pass a persisted or checkpointed input when it is
+        expensive.
         """
         part = PARTITION[name]
         summary = rows.agg(
+            F.count("*").alias("n"),
             F.collect_set(part).alias("parts"),
             F.count_if(F.col(part).isNull()).alias("nulls"),
             F.min("id").alias("lo"),
             F.max("id").alias("hi"),
         ).first()
-        if summary is None or summary["lo"] is None:
-            return
+        if summary is None or summary["n"] == 0:
+            return None
         dates = list(summary["parts"]) + ([None] if summary["nulls"] else [])
         stored = (
             self.read_dates(name, dates)
             .where(F.col("id").between(summary["lo"], summary["hi"]))
             .select("id")
         )
-        self.append(name, self._rows(name, rows).join(stored, "id", "left_anti"))
+        if summary["n"] <= BROADCAST_IDS:
+            stored = stored.join(F.broadcast(rows.select("id")), "id", "left_semi")
+        return self._rows(name, rows).join(stored, "id", "left_anti")
 
     def replace_dates(self, name: str, rows: DataFrame) -> None:
         """Replace exactly the partitions present in ``rows``; others stay as they are.
