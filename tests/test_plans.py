@@ -118,3 +118,19 @@ def test_exactly_once_check_never_shuffles_stored_ids(spark, small, workdir):
     assert stored_scans and "BroadcastHashJoin" in text and "LeftSemi" in text
     assert all("PartitionFilters: [isnotnull(date" in s for s in stored_scans)
     assert store.unstored("ticks", batch).count() == 0
+
+
+def test_broadcast_only_below_a_checked_row_bound(spark):
+    from tickbars.session import broadcast_if_small, fits
+
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        big = spark.range(0, 1000).withColumnRenamed("id", "k")
+        small_side = spark.range(0, 10).withColumnRenamed("id", "k")
+        assert fits(small_side, 10) and not fits(small_side, 9)
+        joined = big.join(broadcast_if_small(small_side, 10), "k", "left_anti")
+        assert "BroadcastHashJoin" in plan(joined)
+        refused = big.join(broadcast_if_small(small_side, 5), "k", "left_anti")
+        assert "BroadcastHashJoin" not in plan(refused)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
