@@ -154,3 +154,52 @@ def test_scan_pages_reads_other_formats_with_the_declared_schema(spark, workdir)
     assert first["polled_at"] == dt.datetime(2025, 3, 3, 8, 59, 59)
     assert first["captured_local"] == first["polled_at"]
     assert first["body_chars"] == len(page_rows()[0][5])
+
+
+def test_keyed_stream_views_survive_batches_and_a_restart(spark, odd, workdir):
+    from tickbars.plans import pages as page_jobs
+    from tickbars.streaming.flows import stream_latest_price, stream_latest_token, stream_reject_counts
+
+    landing_pages = os.path.join(workdir, "pages")
+    landing_ticks = os.path.join(workdir, "ticks")
+    archive = read_table(spark, odd, "quote_pages")
+    ticks = read_table(spark, odd, "ticks")
+    page_cut = archive.selectExpr("percentile_approx(id, 0.5)").first()[0]
+    tick_cut = ticks.selectExpr("percentile_approx(id, 0.5)").first()[0]
+    page_parts = [archive.where(F.col("id") <= page_cut), archive.where(F.col("id") > page_cut)]
+    # the second page batch also replays some pages of the first
+    page_parts[1] = page_parts[1].unionByName(page_parts[0].where(F.col("status") != 200))
+    tick_parts = [ticks.where(F.col("id") <= tick_cut), ticks.where(F.col("id") > tick_cut)]
+    from tickbars.sources.schemas import SERIES_SCHEMA
+
+    page_schema = StructType(PAGE_SCHEMA.fields + [StructField("batch", IntegerType())])
+    tick_schema = StructType(SERIES_SCHEMA.fields + [StructField("batch", IntegerType())])
+    outs = {k: os.path.join(workdir, k) for k in ("price", "token", "rejects")}
+    for n in range(2):
+        page_parts[n].write.parquet(os.path.join(landing_pages, f"batch={n}"))
+        tick_parts[n].write.parquet(os.path.join(landing_ticks, f"batch={n}"))
+        page_stream = file_stream(spark, landing_pages, page_schema, "*.parquet").drop("batch")
+        tick_stream = file_stream(spark, landing_ticks, tick_schema, "*.parquet").drop("batch")
+        for flow, source, key in (
+            (stream_latest_price, tick_stream, "price"),
+            (stream_latest_token, page_stream, "token"),
+            (stream_reject_counts, page_stream, "rejects"),
+        ):
+            query = flow(source, outs[key], os.path.join(workdir, f"checkpoint-{key}"), {"availableNow": True})
+            query.awaitTermination()
+
+    def table(path, cols):
+        return sorted((tuple(r) for r in spark.read.parquet(path).select(*cols).collect()), key=repr)
+
+    want_price = ticks.groupBy("code").agg(F.max("id").alias("id"))
+    want_price = want_price.join(ticks, ["code", "id"]).select("code", "id", "value", "datetime")
+    assert table(outs["price"], ["code", "id", "value", "datetime"]) == sorted(
+        (tuple(r) for r in want_price.collect()), key=repr
+    )
+    assert table(outs["token"], ["code", "token", "id", "polled_at"]) == sorted(
+        (tuple(r) for r in page_jobs.latest_token(spark, odd).collect()), key=repr
+    )
+    want_rejects = page_jobs.reject_summary(spark, odd).groupBy("code", "reason").agg(F.sum("pages").alias("pages"))
+    assert table(outs["rejects"], ["code", "reason", "pages"]) == sorted(
+        (tuple(r) for r in want_rejects.collect()), key=repr
+    )
