@@ -159,18 +159,18 @@ def stream_reject_counts(
 ) -> StreamingQuery:
     """Running count of distinct rejected pages per symbol and reason.
 
-    Polls are deduplicated on id in the state store (only ids of polls
-    inside the session and at the minute edge are kept), so a page replayed
-    in a later micro-batch is counted once.  Outcomes are counted per reason
-    including ticks; the tick group is dropped only when the small result is
-    written, so no filter on the extracted reason is pushed below the
-    extraction.
+    Rejects are deduplicated on id in the state store, so a page replayed in
+    a later micro-batch is counted once.  The deduplication key is the id for
+    a reject and NULL for a tick, so every tick collapses into one key and
+    the state holds only rejected ids; the tick group is dropped when the
+    small result is written.  No filter on the extracted reason is used,
+    which the optimizer would push back into (and re-run) the extraction.
     """
-    outcomes = quote_outcomes(pages, dedup=False, **rules).dropDuplicates(["id"])
-    counts = outcomes.groupBy("code", "reason").agg(F.count("*").alias("pages"))
-    return _start(
-        counts, checkpoint, trigger, "stream_reject_counts", _overwrite(path, F.col("reason").isNotNull()), "complete"
-    )
+    outcomes = quote_outcomes(pages, dedup=False, **rules)
+    keyed = outcomes.withColumn("reject_id", F.when(F.col("reason").isNotNull(), F.col("id")))
+    counts = keyed.dropDuplicates(["reject_id"]).groupBy("code", "reason").agg(F.count("*").alias("pages"))
+    sink = _overwrite(path, F.col("reason").isNotNull())
+    return _start(counts, checkpoint, trigger, "stream_reject_counts", sink, "complete")
 
 
 __all__ = [
