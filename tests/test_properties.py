@@ -217,3 +217,9 @@ def test_order_bars_puts_null_times_last_and_breaks_ties_by_code(spark):
     rows = [("BBB", None, 1, 1.0), ("BBB", t, 2, 1.0), ("AAA", t, 3, 1.0), ("Z", t - dt.timedelta(minutes=5), 4, 1.0)]
     df = spark.createDataFrame(rows, "code string, datetime timestamp_ntz, id long, value double").repartition(3)
     assert [r["id"] for r in order_bars(df).collect()] == [4, 3, 2, 1]
+
+
+def test_number_rows_of_nothing(spark):
+    empty = spark.createDataFrame([], TICK_SCHEMA)
+    numbered = number_rows(five_minute_bars(empty), bar_order())
+    assert numbered.columns[0] == "position" and numbered.count() == 0
