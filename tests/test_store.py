@@ -203,3 +203,31 @@ def test_keyed_stream_views_survive_batches_and_a_restart(spark, odd, workdir):
     assert table(outs["rejects"], ["code", "reason", "pages"]) == sorted(
         (tuple(r) for r in want_rejects.collect()), key=repr
     )
+
+
+def test_whole_flow_stream_equals_one_batch_refresh(spark, odd, workdir):
+    from tickbars.operators.ingest import tick_rows
+    from tickbars.streaming.flows import stream_pages_to_bars
+
+    archive = read_table(spark, odd, "quote_pages")
+    cut = archive.selectExpr("percentile_approx(id, 0.5)").first()[0]
+    first = archive.where(F.col("id") <= cut)
+    second = archive.where(F.col("id") > cut).unionByName(first.where(F.col("status") != 200))
+    landing = os.path.join(workdir, "landing")
+    checkpoint = os.path.join(workdir, "checkpoint")
+    streamed = TierStore(spark, os.path.join(workdir, "streamed"))
+    batch = TierStore(spark, os.path.join(workdir, "batch"))
+    for store in (streamed, batch):
+        for name in ("minute_bars", "five_minute_bars"):
+            store.load(name, read_table(spark, odd, name))
+    for n, part in enumerate((first, second)):
+        part.write.parquet(os.path.join(landing, f"batch={n}"))
+        source = file_stream(spark, landing, LANDED_PAGES, "*.parquet").drop("batch")
+        stream_pages_to_bars(source, streamed, checkpoint, {"availableNow": True}).awaitTermination()
+    refresh_bars(batch, tick_rows(quote_outcomes(archive)))
+    for name in ("minute_bars", "five_minute_bars"):
+        got = sorted((tuple(r) for r in streamed.read(name).collect()), key=repr)
+        want = sorted((tuple(r) for r in batch.read(name).collect()), key=repr)
+        assert got == want, name
+    ingested = sorted(r["id"] for r in streamed.read("ticks").collect())
+    assert ingested == sorted(r["id"] for r in tick_rows(quote_outcomes(archive)).collect())
