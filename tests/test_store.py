@@ -231,3 +231,19 @@ def test_whole_flow_stream_equals_one_batch_refresh(spark, odd, workdir):
         assert got == want, name
     ingested = sorted(r["id"] for r in streamed.read("ticks").collect())
     assert ingested == sorted(r["id"] for r in tick_rows(quote_outcomes(archive)).collect())
+
+
+def test_edge_partitioned_archive_feeds_ingest_unchanged(spark, small, workdir):
+    from tests.test_plans import plan
+    from tickbars.sources.archive import archive_pages, read_archive
+
+    flat = read_table(spark, small, "quote_pages")
+    path = os.path.join(workdir, "archive")
+    archive_pages(flat, path)
+    edge = read_archive(spark, path)
+    assert "PartitionFilters: [isnotnull(minute_edge" in plan(edge)
+    assert edge.count() == flat.where(F.second("polled_at").isin(59, 0, 1, 2)).count()
+    assert read_archive(spark, path, edge_only=False).count() == flat.count()
+    got = sorted((tuple(r) for r in quote_outcomes(edge).collect()), key=repr)
+    want = sorted((tuple(r) for r in quote_outcomes(flat).collect()), key=repr)
+    assert got == want

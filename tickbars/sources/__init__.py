@@ -8,6 +8,7 @@ from tickbars.sources.schemas import (
     TABLE_SCHEMAS,
     TEXT_PAGE_SCHEMA,
 )
+from tickbars.sources.archive import archive_pages, read_archive
 from tickbars.sources.files import append_series, read_table, scan_pages, scan_tier
 from tickbars.sources.jdbc import read_tier_jdbc, write_tier_jdbc
 from tickbars.sources.store import TierStore
@@ -21,6 +22,8 @@ __all__ = [
     "TEXT_PAGE_SCHEMA",
     "TierStore",
     "append_series",
+    "archive_pages",
+    "read_archive",
     "read_table",
     "read_tier_jdbc",
     "scan_pages",
