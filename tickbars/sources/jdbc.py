@@ -51,8 +51,10 @@ def read_tier_jdbc(
     )
     if bounds is None or bounds["lo"] is None:
         return spark.createDataFrame([], SERIES_SCHEMA)
+    split = id_range_options(table, int(bounds["lo"]), int(bounds["hi"]), num_partitions)
+    # wall-clock quote times come back as TIMESTAMP_NTZ, untouched by the session zone
     reader = spark.read.format("jdbc").options(
-        url=url, fetchsize=str(fetch_size), **id_range_options(table, int(bounds["lo"]), int(bounds["hi"]), num_partitions), **props
+        url=url, fetchsize=str(fetch_size), preferTimestampNTZ="true", **split, **props
     )
     rows = reader.load().select(*SERIES_COLUMNS)
     return rows.select(
