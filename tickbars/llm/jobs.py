@@ -7,9 +7,10 @@ whole table ``<data_dir>/<table>.parquet``.  Tokenizer files are looked for in
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickbars.llm import byte_bpe, packing, simhash, token_counts
+from tickbars.llm import byte_bpe, packing, quality, simhash, token_counts, toxicity
 from tickbars.llm.common import tokenizer_folder
 
 
@@ -17,6 +18,23 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def held_out() -> Column:
+    """A quarter of the documents, whose labels are kept for measuring accuracy."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """A model trained on the documents and labels that are not held out."""
+    docs, labels = read(spark, data_dir, "documents"), read(spark, data_dir, "labels")
+    return toxicity.train_toxicity(docs.where(~held_out()), labels.where(~held_out()))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity scores of all documents, with the held-out ones marked."""
+    scores = toxicity.score_toxicity(read(spark, data_dir, "documents"), toxicity_model(spark, data_dir))
+    return scores.select("doc_id", held_out().alias("held_out"), "score", "predicted")
+
+
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into training sequences of 2048 tokens."""
     return packing.pack_documents(
@@ -38,6 +56,11 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizers: str |
     )
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Defect counts of all documents, and which to keep."""
+    return quality.judge_quality(read(spark, data_dir, "documents"))
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by SimHash of three-word shingles."""
     return simhash.near_duplicates(read(spark, data_dir, "documents"))
