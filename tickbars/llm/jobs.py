@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import byte_bpe, packing, quality, simhash, token_counts, toxicity
+from tickbars.llm import byte_bpe, packing, quality, repeats, simhash, token_counts, toxicity
 from tickbars.llm.common import tokenizer_folder
 
 
@@ -61,6 +61,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(read(spark, data_dir, "documents"))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What remains of all documents once passages of 100 bytes that occur earlier are cut."""
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).drop("kept")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by SimHash of three-word shingles."""
     return simhash.near_duplicates(read(spark, data_dir, "documents"))
