@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm.common import map_rows, ship_package
+from tickbars.llm.common import map_rows, release_shuffles, ship_package
 from tickbars.session import materialize, new_folder
 
 GROUP = 32
@@ -109,7 +109,7 @@ def packed_texts(docs: DataFrame) -> DataFrame:
     """doc (the id, null last), text_key and the compressed UTF-8 text, to keep shuffles small."""
 
     def rows(source: Iterable[tuple]) -> Iterator[tuple]:
-        press = zstandard.ZstdCompressor(level=1)
+        press = zstandard.ZstdCompressor(level=5)
         for doc, text in source:
             data = (text or "").encode()
             yield doc, xxhash.xxh64_intdigest(data) - (1 << 63), press.compress(data)
@@ -139,7 +139,7 @@ def text_prints(docs: DataFrame, length: int) -> DataFrame:
 def anchored_strings(docs: DataFrame, shared: DataFrame, length: int) -> DataFrame:
     """The strings around every occurrence of a shared anchor, with their place.
 
-    ``shared`` lists the shared anchors of each text (doc, text_key, hashes).
+    ``shared`` lists the shared anchors of each document (doc, hashes).
     A string that its text has held before comes without its bytes.
     """
 
@@ -155,7 +155,7 @@ def anchored_strings(docs: DataFrame, shared: DataFrame, length: int) -> DataFra
                     seen.add(name)
 
     return map_rows(
-        packed_texts(docs).join(shared, ["doc", "text_key"]), ["doc", "text_key", "packed", "hashes"], rows,
+        packed_texts(docs).join(shared, "doc"), ["doc", "text_key", "packed", "hashes"], rows,
         "doc long, text_key long, start long, end long, anchor long, anchor_at int, name binary, string binary",
     )
 
@@ -217,29 +217,39 @@ def spans_by_window(strings: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_spans(docs: DataFrame, prints: DataFrame, length: int, crowd: int) -> DataFrame:
-    """All spans to remove from texts that are not whole copies: doc, text_key, start, end."""
+    """All spans to remove from texts that are not whole copies: doc, text_key, start, end.
+
+    Each step is stored before the next, so that the shuffle files behind it
+    can go.
+    """
     spark: SparkSession = docs.sparkSession
-    hashes = prints.select("doc", "text_key", F.explode(F.concat("once", "twice")).alias("hash"))
+    hashes = prints.select("doc", F.explode(F.concat("once", "twice")).alias("hash"))
     shared = hashes.groupBy("hash").count().where("count > 1").select("hash").union(
         prints.select(F.explode("twice").alias("hash"))
     ).distinct()
-    wanted = hashes.join(shared, "hash").groupBy("doc", "text_key").agg(F.collect_list("hash").alias("hashes"))
+    wanted = materialize(hashes.join(shared, "hash").groupBy("doc").agg(F.collect_list("hash").alias("hashes")))
+    release_shuffles(spark)
     folder = new_folder(spark, "anchored-strings")
     anchored_strings(docs, wanted, length).write.option("compression", "zstd").parquet(folder)
+    release_shuffles(spark)
+
     strings = spark.read.parquet(folder)
-    place = F.struct("doc", "text_key", "start")
-    distinct = strings.where("string is not null").groupBy("name", "anchor", "anchor_at").agg(
-        F.min(F.struct("doc", "text_key", "start", "string")).alias("first")
-    ).select("name", "anchor", "anchor_at", "first.*")
-    firsts = strings.groupBy("name").agg(F.min(place).alias("first"))
-    copied = strings.join(firsts, "name").where(place != F.col("first")).select("doc", "text_key", "start", "end")
-    crowded = distinct.groupBy("anchor").count()
-    lively = distinct.join(crowded.where(f"count between 2 and {crowd}").select("anchor"), "anchor")
-    hot = distinct.join(crowded.where(f"count > {crowd}").select("anchor"), "anchor")
-    found = materialize(copied.union(spans_by_transform(lively, length)).union(spans_by_window(hot, length)))
+    place = ["doc", "text_key", "start"]
+    firsts = materialize(strings.groupBy("name", "anchor").agg(F.min(F.struct(*place)).alias("first")).select("name", "anchor", "first.*"))
+    copied = materialize(strings.select("name", *place, "end").join(
+        firsts.select("name", *[F.col(c).alias(f"first_{c}") for c in place]), "name"
+    ).where("doc <> first_doc or text_key <> first_text_key or start <> first_start").select(*place, "end"))
+    release_shuffles(spark)
+    rivals = firsts.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
+    compared = strings.select(*place, "anchor_at", "string").join(firsts.join(rivals, "anchor").drop("name"), place)
+    found = materialize(
+        spans_by_transform(compared.where(F.col("rivals") <= crowd).drop("rivals"), length)
+        .union(spans_by_window(compared.where(F.col("rivals") > crowd), length))
+    )
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
-    return found
+    release_shuffles(spark)
+    return copied.union(found)
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 5000) -> DataFrame:
