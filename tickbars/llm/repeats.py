@@ -169,7 +169,8 @@ def spans_by_transform(strings: DataFrame, length: int, block: int = 100_000) ->
     ship_package(strings.sparkSession.sparkContext)
 
     def spans(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.sort_values(["doc", "text_key", "start"], ignore_index=True)
+        place = ["doc", "text_key", "start"]
+        frame = frame.drop_duplicates(place).sort_values(place, ignore_index=True)
         which, at = repeated_windows(frame["string"].to_list(), frame["anchor_at"].to_numpy(), np.arange(len(frame)), length)
         begins = frame["start"].to_numpy()[which] + at
         order = np.lexsort((begins, which))
@@ -216,40 +217,59 @@ def spans_by_window(strings: DataFrame, length: int) -> DataFrame:
     )
 
 
-def repeated_spans(docs: DataFrame, prints: DataFrame, length: int, crowd: int) -> DataFrame:
-    """All spans to remove from texts that are not whole copies: doc, text_key, start, end.
-
-    Each step is stored before the next, so that the shuffle files behind it
-    can go.
-    """
-    spark: SparkSession = docs.sparkSession
+def shared_anchors(prints: DataFrame) -> DataFrame:
+    """The anchors of each document (doc, hashes) that it repeats or that another one has."""
     hashes = prints.select("doc", F.explode(F.concat("once", "twice")).alias("hash"))
     shared = hashes.groupBy("hash").count().where("count > 1").select("hash").union(
         prints.select(F.explode("twice").alias("hash"))
     ).distinct()
-    wanted = materialize(hashes.join(shared, "hash").groupBy("doc").agg(F.collect_list("hash").alias("hashes")))
-    release_shuffles(spark)
+    return hashes.join(shared, "hash").groupBy("doc").agg(F.collect_list("hash").alias("hashes"))
+
+
+def merged_by_text(spans: DataFrame) -> DataFrame:
+    """Each text's spans as one list of edges (start, end, start, ...) without overlaps."""
+
+    def rows(source: Iterable[tuple]) -> Iterator[tuple]:
+        for doc, text_key, found in source:
+            yield doc, text_key, [edge for span in merge_spans((s["start"], s["end"]) for s in found) for edge in span]
+
+    gathered = spans.groupBy("doc", "text_key").agg(F.collect_list(F.struct("start", "end")).alias("spans"))
+    return map_rows(gathered, ["doc", "text_key", "spans"], rows, "doc long, text_key long, edges array<long>", 500)
+
+
+def repeated_spans(docs: DataFrame, shared: DataFrame, length: int, crowd: int) -> DataFrame:
+    """What to remove from texts that are not whole copies: doc, text_key, edges.
+
+    The steps are stored in a folder of their own, which is removed in the end.
+    """
+    spark: SparkSession = docs.sparkSession
     folder = new_folder(spark, "anchored-strings")
-    anchored_strings(docs, wanted, length).write.option("compression", "zstd").parquet(folder)
-    release_shuffles(spark)
 
-    strings = spark.read.parquet(folder)
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.option("compression", "zstd").parquet(f"{folder}/{name}")
+        release_shuffles(spark)
+        return spark.read.parquet(f"{folder}/{name}")
+
+    strings = stored(anchored_strings(docs, shared, length), "strings")
     place = ["doc", "text_key", "start"]
-    firsts = materialize(strings.groupBy("name", "anchor").agg(F.min(F.struct(*place)).alias("first")).select("name", "anchor", "first.*"))
-    copied = materialize(strings.select("name", *place, "end").join(
+    firsts = stored(
+        strings.groupBy("name", "anchor").agg(F.min(F.struct(*place)).alias("first")).select("name", "anchor", "first.*"), "firsts"
+    )
+    copied = stored(strings.select("name", *place, "end").join(
         firsts.select("name", *[F.col(c).alias(f"first_{c}") for c in place]), "name"
-    ).where("doc <> first_doc or text_key <> first_text_key or start <> first_start").select(*place, "end"))
-    release_shuffles(spark)
+    ).where("doc <> first_doc or text_key <> first_text_key or start <> first_start").select(*place, "end"), "copied")
     rivals = firsts.groupBy("anchor").agg(F.count("*").alias("rivals")).where("rivals > 1")
-    compared = strings.select(*place, "anchor_at", "string").join(firsts.join(rivals, "anchor").drop("name"), place)
-    found = materialize(
-        spans_by_transform(compared.where(F.col("rivals") <= crowd).drop("rivals"), length)
-        .union(spans_by_window(compared.where(F.col("rivals") > crowd), length))
+    compared = stored(
+        strings.select(*place, "anchor_at", "string").join(firsts.join(rivals, "anchor").drop("name"), place), "compared"
     )
+    found = materialize(merged_by_text(
+        copied.union(spans_by_transform(compared.where(F.col("rivals") <= crowd).drop("rivals"), length))
+        .union(spans_by_window(compared.where(F.col("rivals") > crowd), length))
+    ))
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
     release_shuffles(spark)
-    return copied.union(found)
+    return found
 
 
 def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 5000) -> DataFrame:
@@ -264,28 +284,28 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 5000) -> Dat
     last = F.lit((1 << 63) - 1)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), last).alias("doc"), "text")
     prints = materialize(text_prints(docs, length))
-    firsts = prints.groupBy("sha256").agg(F.min("doc").alias("first"))
-    sized = prints.join(firsts, "sha256")
-    fresh = sized.where("doc = first").select("doc", "text_key", "once", "twice").dropDuplicates(["doc", "text_key"])
-    spans = repeated_spans(docs, fresh, length, crowd).groupBy("doc", "text_key").agg(
-        F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-    )
+    sizes = prints.select("doc", "text_key", "n_bytes", "sha256")
+    firsts = sizes.groupBy("sha256").agg(F.min("doc").alias("first"))
+    sized = materialize(sizes.join(firsts, "sha256").withColumn("copy", (F.col("doc") > F.col("first")) & (F.col("n_bytes") >= length)))
+    fresh = sized.where("not copy").select("doc", "text_key").distinct()
+    shared = materialize(shared_anchors(prints.join(fresh, ["doc", "text_key"])))
+    del prints, sizes, firsts
+    release_shuffles(docs.sparkSession)
+    spans = repeated_spans(docs, shared, length, crowd)
 
     def rows(source: Iterable[tuple]) -> Iterator[tuple]:
         unpack = zstandard.ZstdDecompressor()
-        for doc, text_key, packed, spans in source:
-            data, merged = unpack.decompress(packed), merge_spans((s["start"], s["end"]) for s in spans)
-            edges = [0, *(x for span in merged for x in span), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            yield doc, text_key, len(data) - len(kept), len(merged), hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")
+        for doc, text_key, packed, edges in source:
+            data = unpack.decompress(packed)
+            kept = b"".join(data[a:b] for a, b in zip([0, *edges[1::2]], [*edges[::2], len(data)]))
+            yield doc, text_key, len(data) - len(kept), len(edges) // 2, hashlib.sha256(kept).hexdigest(), kept.decode(errors="ignore")
 
     cut = map_rows(
         packed_texts(docs).join(spans, ["doc", "text_key"]).dropDuplicates(["doc", "text_key"]),
-        ["doc", "text_key", "packed", "spans"], rows,
+        ["doc", "text_key", "packed", "edges"], rows,
         "doc long, text_key long, n_removed long, n_spans long, kept_sha256 string, kept string", 200,
     )
-    copy = (F.col("doc") > F.col("first")) & (F.col("n_bytes") >= length)
-    return sized.select("doc", "text_key", "n_bytes", "sha256", copy.alias("copy")).join(cut, ["doc", "text_key"], "left").select(
+    return sized.join(cut, ["doc", "text_key"], "left").select(
         F.nullif("doc", last).alias("doc_id"),
         "n_bytes",
         F.when(F.col("copy"), F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
