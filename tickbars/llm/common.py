@@ -71,6 +71,12 @@ def release_shuffles(spark: SparkSession) -> None:
     spark.sparkContext._jvm.System.gc()
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Delete a folder that the calling job has made, in whatever store it lies."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def map_rows(
     df: DataFrame,
     columns: list[str],

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import byte_bpe, packing, quality, repeats, simhash, token_counts, toxicity
+from tickbars.llm import byte_bpe, licenses, packing, page_text, quality, repeats, simhash, token_counts, topk, toxicity
 from tickbars.llm.common import tokenizer_folder
 
 
@@ -61,6 +61,21 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge_quality(read(spark, data_dir, "documents"))
 
 
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of all pages."""
+    return page_text.extract_pages(read(spark, data_dir, "pages"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in all documents."""
+    return licenses.scan_licenses(read(spark, data_dir, "documents")).drop("detections")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth embedding among all others."""
+    return topk.top_k(read(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of all documents once passages of 100 bytes that occur earlier are cut."""
     return repeats.remove_repeats(read(spark, data_dir, "documents")).drop("kept")

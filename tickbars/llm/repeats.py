@@ -25,7 +25,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm.common import map_rows, release_shuffles, ship_package
+from tickbars.llm.common import map_rows, release_shuffles, remove_folder, ship_package
 from tickbars.session import materialize, new_folder
 
 GROUP = 32
@@ -266,8 +266,7 @@ def repeated_spans(docs: DataFrame, shared: DataFrame, length: int, crowd: int)
         copied.union(spans_by_transform(compared.where(F.col("rivals") <= crowd).drop("rivals"), length))
         .union(spans_by_window(compared.where(F.col("rivals") > crowd), length))
     ))
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    remove_folder(spark, folder)
     release_shuffles(spark)
     return found
 
