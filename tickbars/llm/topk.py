@@ -121,12 +121,13 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>")).where(
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite
     )
-    n = usable.count()
-    index = integer_blocks(usable.repartition(max(1, -(-n // BLOCK_ROWS))), BLOCK_ROWS, "row", scale)
-    queries = integer_blocks(usable.where(is_query).dropDuplicates(["vec_id"]), QUERY_ROWS, "query", scale)
+    queries = usable.where(is_query).dropDuplicates(["vec_id"])
+    n_rows, n_queries = (max(1, -(-df.count() // size)) for df, size in ((usable, BLOCK_ROWS), (queries, QUERY_ROWS)))
+    index = integer_blocks(usable.repartition(n_rows), BLOCK_ROWS, "row", scale)
+    queries = integer_blocks(queries.repartition(n_queries), QUERY_ROWS, "query", scale)
     # Blocks of the query set against blocks of the index: few, large rows.
     pairs = queries.crossJoin(index).where("query_size = row_size")
-    pairs = pairs.repartition(max(1, min(10_000, -(-n // 50 // QUERY_ROWS) * -(-n // BLOCK_ROWS))))
+    pairs = pairs.repartition(min(10_000, n_rows * n_queries))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -149,26 +149,29 @@ def train_toxicity(
         docs.join(F.broadcast(picked), "doc_id").select("toxic", "text"), ["toxic", "text"], rows,
         "toxic int, words long, slots array<int>", 100,
     ).toArrow()
-    counted = {}  # texts that are copies count once
-    for toxic, words, found in zip(texts["toxic"].to_pylist(), texts["words"].to_pylist(), texts["slots"]):
-        unique, counts = np.unique(np.asarray(found.values, np.int32), return_counts=True)
-        counted[toxic == 1, unique.tobytes()] = toxic, words, unique, counts
-    toxic = np.array([t[0] if t[0] is not None else -1 for t in counted.values()], int)
+    first = {}  # texts that are copies count once
+    for i, found in enumerate(texts["slots"]):
+        slots_of = np.unique(np.asarray(found.values, np.int32))
+        first.setdefault((texts["toxic"][i].as_py() == 1, zlib.crc32(slots_of.tobytes()), len(slots_of)), i)
+    texts = texts.take(sorted(first.values()))
+    toxic = np.array([-1 if t is None else t for t in texts["toxic"].to_pylist()], int)
     positive = toxic == 1
     if not positive.any() or positive.all():
         return ToxicityModel(np.array([], int), np.array([]), -30.0)
     held = [np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)]
-    for text, confirmed in zip(counted.values(), positive):
-        held[int(confirmed)][text[2]] += 1
-    usual = (held[0] + 1) / ((~positive).sum() + 1)
-    contrast = (held[1] / positive.sum() - usual) / np.sqrt(usual)
-    contrast[held[1] < min(3, positive.sum())] = -np.inf
-    chosen = np.sort(np.argsort(-contrast, kind="stable")[:features])
-    chosen = chosen[contrast[chosen] > 0]
-    values = np.zeros((len(counted), len(chosen)), np.float32)
-    for row, (_, words, unique, counts) in zip(values, counted.values()):
+    for found, confirmed in zip(texts["slots"], positive):
+        held[int(confirmed)][np.unique(np.asarray(found.values, np.int32))] += 1
+    frequent = np.flatnonzero(held[1] >= min(3, positive.sum()))
+    usual = (held[0][frequent] + 1) / ((~positive).sum() + 1)
+    contrast = (held[1][frequent] / positive.sum() - usual) / np.sqrt(usual)
+    best = np.argsort(-contrast, kind="stable")[:features]
+    chosen = np.sort(frequent[best[contrast[best] > 0]])
+    values = np.zeros((len(texts), len(chosen)), np.float32)
+    for row, words, found in zip(values, texts["words"].to_pylist(), texts["slots"]):
+        unique, counts = np.unique(np.asarray(found.values, np.int32), return_counts=True)
         _, at, among = np.intersect1d(chosen, unique, assume_unique=True, return_indices=True)
         row[at] = density(counts[among], words)
+    del texts, held
     weights = fit_non_negative(values, positive, share)
     z = values @ weights[:-1] + weights[-1]
     slope, shift = calibrate(z[toxic >= 0], positive[toxic >= 0], share)
