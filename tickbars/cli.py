@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import re
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +37,8 @@ def _parse_param(text: str, annotation) -> object:
         return key, int(value)
     if annotation in (float, "float"):
         return key, float(value)
+    if "," in value or re.match("(tuple|list|Sequence|Iterable)", str(annotation)):
+        return key, tuple(int(v) if v.lstrip("-").isdigit() else v for v in value.split(","))
     return key, value
 
 

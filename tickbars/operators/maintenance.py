@@ -2,9 +2,9 @@
 
 All jobs work on a :class:`~tickbars.sources.store.TierStore`.  Upserts
 replace only the date partitions they touch (dynamic partition overwrite,
-swapped in at commit, so they may read the table they rewrite); full
-rewrites - dedup and retention - checkpoint their rows first, because a full
-overwrite clears the table before its tasks run.
+swapped in at commit, so they may read the table they rewrite).  Dedup does
+the same for all dates, and retention only empties expired partitions, so a
+write that fails leaves every kept row stored.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.functions.times import floor_time
-from tickbars.operators.filters import cutoff, expire_before
+from tickbars.operators.filters import cutoff
 from tickbars.operators.ingest import quote_outcomes, split_rejects
 from tickbars.operators.rollups import (
     dedup_keep_latest,
@@ -124,16 +124,13 @@ def ingest(store: TierStore, pages: DataFrame, **rules) -> DataFrame:
 def backfill(store: TierStore, pages: DataFrame, **rules) -> DataFrame:
     """Backfill ticks, rejects and both bar tiers from a page archive in one job.
 
-    The outcomes are computed once (one pass over the pages) and checkpointed;
-    every tier is written from them, replacing the dates the archive covers,
-    so a rerun replaces rather than adds rows.  Returns the outcomes.
+    The outcomes are computed once (one pass over the pages) and merged into
+    what the store holds: by id for ticks and rejects, by bar for both bar
+    tiers.  So the archive may be any part of the history, and a rerun adds
+    nothing.  Returns the outcomes.
     """
-    outcomes = materialize(quote_outcomes(pages, **rules))
-    ticks, rejects = split_rejects(outcomes)
-    store.replace_dates("ticks", ticks)
-    store.replace_dates("rejects", rejects)
-    store.replace_dates("minute_bars", with_date(one_minute_bars(ticks)))
-    store.replace_dates("five_minute_bars", with_date(five_minute_bars(ticks)))
+    outcomes = ingest(store, pages, **rules)
+    refresh_bars(store, split_rejects(outcomes)[0])
     return outcomes
 
 
@@ -145,8 +142,7 @@ def rebuild_from_ticks(store: TierStore, ticks: DataFrame) -> None:
 
 def dedup_tier(store: TierStore, name: str) -> None:
     """Rewrite a bar tier with only its highest-id row per ``(code, datetime)``."""
-    kept = materialize(dedup_keep_latest(store.read(name)))
-    store.replace_all(name, kept)
+    store.replace_dates(name, dedup_keep_latest(store.read(name)))  # every date keeps a row of each bar
 
 
 def replay_by_date(store: TierStore, ticks: DataFrame) -> list:
@@ -179,9 +175,8 @@ def purge(store: TierStore, as_of: dt.date | str, tiers: Sequence[str] = TIERS)
     Every row earlier than midnight of ``as_of`` is removed; midnight,
     future-dated rows and NULL times stay.  Ticks go first so that old bars
     cannot be rebuilt from old ticks afterwards.  Counts come from one pass
-    over the ``datetime`` column; the kept rows - read only from partitions
-    dated on or after ``as_of`` (rows are laid out by the date of their
-    time) - are checkpointed and then replace the tier.  A tier that fails is
+    over the ``datetime`` column.  Rows are laid out by the date of their time,
+    so whole partitions expire and the others are not touched.  A tier that fails is
     reported as ``FAILED`` with NULL counts and the others are still purged.
     Purging again with the same ``as_of`` removes nothing.
     """
@@ -195,9 +190,7 @@ def purge(store: TierStore, as_of: dt.date | str, tiers: Sequence[str] = TIERS)
             counts = tier.agg(
                 F.count_if(old).alias("removed"), F.count_if(~F.coalesce(old, F.lit(False))).alias("kept")
             ).first()
-            recent = (F.col("date") >= F.lit(as_of)) | F.col("date").isNull()
-            kept = materialize(expire_before(tier.where(recent), as_of))
-            store.replace_all(name, kept)
+            store.empty_dates(name, [r[0] for r in tier.where(F.col("date") < F.lit(as_of)).select("date").distinct().collect()])
             status.append((name, int(counts["removed"]), int(counts["kept"]), "OK"))
         except Exception:  # one failing tier must not stop the others
             log.exception("retention failed for tier %s", name)

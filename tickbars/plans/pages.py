@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,7 +72,7 @@ def session_polls(spark: SparkSession, data_dir: str, start: int = SESSION_START
     return distinct_pages(ops.filter_session(polls, "polled_at", start, end), "id", "code", "polled_at")
 
 
-def minute_edge_polls(spark: SparkSession, data_dir: str, seconds=EDGE_SECONDS) -> DataFrame:
+def minute_edge_polls(spark: SparkSession, data_dir: str, seconds: Sequence[int] = EDGE_SECONDS) -> DataFrame:
     """Distinct polls taken at the listed seconds around each minute boundary."""
     polls = pages_of(spark, data_dir).select("id", "code", "polled_at")
     return distinct_pages(ops.filter_minute_edge(polls, "polled_at", seconds), "id", "code", "polled_at")

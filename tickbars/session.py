@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -13,8 +14,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs keep checkpoints and the tables they own below it.  Only when the
-    session names none (a local test session) is a fresh local folder set as
-    the checkpoint directory.
+    session names none and runs on this machine alone is a fresh local folder
+    set as the checkpoint directory; on a cluster that is an error, as
+    executors would not see each other's files.
     """
     named = spark.conf.get("spark.checkpoint.dir", None)
     try:
@@ -23,6 +25,8 @@ def shared_dir(spark: SparkSession) -> str:
         context = None
     base = named or (context.getCheckpointDir() if context is not None else None)
     if not base:
+        if context is None or not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         base = tempfile.mkdtemp(prefix="tickbars-")
     if context is not None and context.getCheckpointDir() is None:
         context.setCheckpointDir(base)

@@ -82,11 +82,6 @@ class TierStore:
         """Read only the given partitions (a partition filter, so others are not listed)."""
         return self.read(name).where(on_dates(PARTITION[name], dates))
 
-    def partition_values(self, name: str, rows: DataFrame) -> list:
-        """Distinct partition values of ``rows``, bounded by the number of calendar days."""
-        part = PARTITION[name]
-        return [r[part] for r in rows.select(part).distinct().collect()]
-
     def _rows(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.select(*SCHEMAS[name].fieldNames())
 
@@ -160,6 +155,13 @@ class TierStore:
             .parquet(self.path(name))
         )
 
+    def empty_dates(self, name: str, dates: Iterable) -> None:
+        """Remove all rows of the given partitions; no other file is touched."""
+        part = PARTITION[name]
+        nothing = self.spark.createDataFrame([], SCHEMAS[name]).drop(part).coalesce(1)
+        for date in dates:
+            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{part}={date}")
+
     def replace_all(self, name: str, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``.
 

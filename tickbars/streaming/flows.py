@@ -25,17 +25,21 @@ def file_stream(
     pattern: str | None = None,
     max_files_per_trigger: int | None = None,
     fmt: str = "parquet",
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
     """A stream of the files arriving in ``folder``, read with a declared schema.
 
     ``pattern`` restricts the stream to matching file names; files are taken
-    in arrival order, ``max_files_per_trigger`` at a time.
+    in arrival order, ``max_files_per_trigger`` or ``max_bytes_per_trigger`` at
+    a time.  ``folder`` may be a glob.
     """
     reader = spark.readStream.schema(schema).format(fmt)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(folder)
 
 
@@ -160,17 +164,22 @@ def stream_reject_counts(
     """Running count of distinct rejected pages per symbol and reason.
 
     Rejects are deduplicated on id in the state store, so a page replayed in
-    a later micro-batch is counted once.  The deduplication key is the id for
-    a reject and NULL for a tick, so every tick collapses into one key and
-    the state holds only rejected ids; the tick group is dropped when the
-    small result is written.  No filter on the extracted reason is used,
-    which the optimizer would push back into (and re-run) the extraction.
+    a later micro-batch is counted once and the state holds only rejected ids.
     """
-    outcomes = quote_outcomes(pages, dedup=False, **rules)
-    keyed = outcomes.withColumn("reject_id", F.when(F.col("reason").isNotNull(), F.col("id")))
-    counts = keyed.dropDuplicates(["reject_id"]).groupBy("code", "reason").agg(F.count("*").alias("pages"))
-    sink = _overwrite(path, F.col("reason").isNotNull())
-    return _start(counts, checkpoint, trigger, "stream_reject_counts", sink, "complete")
+    counts = rejects_only(quote_outcomes(pages, dedup=False, **rules)).dropDuplicates(["id"]).groupBy("code", "reason").agg(
+        F.count("*").alias("pages")
+    )
+    return _start(counts, checkpoint, trigger, "stream_reject_counts", _overwrite(path), "complete")
+
+
+def rejects_only(outcomes: DataFrame) -> DataFrame:
+    """The rejected pages (id, code, reason), with ticks gone before any exchange.
+
+    Ticks have no reason to explode.  A filter on the extracted reason would
+    be pushed into the extraction and repeat it.
+    """
+    reasons = F.when(F.col("reason").isNotNull(), F.array("reason")).otherwise(F.array().cast("array<string>"))
+    return outcomes.select("id", "code", F.explode(reasons).alias("reason"))
 
 
 __all__ = [

@@ -1,7 +1,7 @@
 """Streaming jobs over the tables of a folder, run until the input is used up.
 
-Each job streams one table of ``data_dir`` (files named ``<table>.parquet``)
-with ``availableNow``, so it processes everything present and stops, then
+Each job streams one table of ``data_dir`` (``<table>.parquet``, a file or a
+folder of part files) with ``availableNow``, so it processes everything present and stops, then
 returns what its sink holds.  In production the same flows run with a
 processing-time trigger over a landing folder.
 """
@@ -9,6 +9,7 @@ processing-time trigger over a landing folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tickbars.operators.ingest import OUTCOME_COLUMNS
@@ -22,12 +23,14 @@ from tickbars.sources.schemas import PAGE_SCHEMA, SERIES_SCHEMA
 from tickbars.streaming import flows
 
 RUN_TO_END = {"availableNow": True}
+BYTES_PER_BATCH = 2_000_000_000
 BAR_TIERS = ("minute_bars", "five_minute_bars")
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     schema = PAGE_SCHEMA if name == "quote_pages" else SERIES_SCHEMA
-    return flows.file_stream(spark, data_dir, schema, f"{name}.parquet", max_files_per_trigger=1)
+    # The glob matches the table itself, so a single file streams like a folder of them.
+    return flows.file_stream(spark, f"{data_dir}/{name}.parque[t]", schema, max_bytes_per_trigger=BYTES_PER_BATCH)
 
 
 def _run(flow, spark: SparkSession, stream: DataFrame, target) -> None:
@@ -78,29 +81,35 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("minute_bars").select("code", "datetime", "id", "value")
 
 
-def _read_view(spark: SparkSession, path: str, columns) -> DataFrame:
-    return spark.read.parquet(path).select(*columns)
+def _read_view(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """What a view holds; empty if its stream had no input to write it from."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticks into the latest-received price per symbol."""
     out = new_folder(spark, "latest-price")
     _run(flows.stream_latest_price, spark, table_stream(spark, data_dir, "ticks"), out)
-    return _read_view(spark, out, ["code", "id", "value", "datetime"])
+    return _read_view(spark, out, "code string, id long, value double, datetime timestamp_ntz")
 
 
 def stream_latest_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pages into the current token per symbol."""
     out = new_folder(spark, "latest-token")
     _run(flows.stream_latest_token, spark, table_stream(spark, data_dir, "quote_pages"), out)
-    return _read_view(spark, out, ["code", "token", "id", "polled_at"])
+    return _read_view(spark, out, "code string, token string, id long, polled_at timestamp_ntz")
 
 
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the pages into running counts of rejected pages per symbol and reason."""
     out = new_folder(spark, "reject-counts")
     _run(flows.stream_reject_counts, spark, table_stream(spark, data_dir, "quote_pages"), out)
-    return _read_view(spark, out, ["code", "reason", "pages"])
+    return _read_view(spark, out, "code string, reason string, pages long")
 
 
 __all__ = [
