@@ -19,6 +19,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -153,7 +154,7 @@ def train_toxicity(
     for i, found in enumerate(texts["slots"]):
         slots_of = np.unique(np.asarray(found.values, np.int32))
         first.setdefault((texts["toxic"][i].as_py() == 1, zlib.crc32(slots_of.tobytes()), len(slots_of)), i)
-    texts = texts.take(sorted(first.values()))
+    texts = texts.take(pa.array(sorted(first.values()), pa.int64())) if first else texts
     toxic = np.array([-1 if t is None else t for t in texts["toxic"].to_pylist()], int)
     positive = toxic == 1
     if not positive.any() or positive.all():
