@@ -6,7 +6,7 @@ import datetime as dt
 
 import duckdb
 
-TABLES = ("quote_pages", "ticks", "minute_bars", "five_minute_bars", "symbols", "pages")
+TABLES = ("quote_pages", "ticks", "minute_bars", "five_minute_bars", "symbols", "trading_sessions", "pages")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -47,6 +47,15 @@ def test_rollups_are_hash_aggregates_without_joins(spark, small):
         assert "Join" not in text
 
 
+def test_superseded_rows_need_one_exchange(spark, small):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(bars.superseded_ticks(spark, small))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
+
+
 def test_latest_token_reads_pages_once(spark, small):
     # A string winner cannot live in a hash-aggregate buffer, so this one
     # aggregates by sort; it still needs no join and no second page scan.

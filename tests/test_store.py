@@ -52,6 +52,11 @@ def test_append_skips_stored_ids(spark, small, workdir):
     assert store.read("ticks").count() == ticks.count()
 
 
+def test_append_of_a_batch_too_large_to_broadcast_skips_stored_ids(spark, small, workdir, monkeypatch):
+    monkeypatch.setattr("tickbars.sources.store.BROADCAST_IDS", 0)
+    test_append_skips_stored_ids(spark, small, workdir)
+
+
 def test_dedup_tier_is_idempotent(spark, odd, workdir):
     store = TierStore(spark, os.path.join(workdir, "store")).create()
     store.load("minute_bars", read_table(spark, odd, "minute_bars"))

@@ -38,13 +38,20 @@ def marker_span(text: Column, start: str, end: str) -> tuple[Column, Column]:
     matches at the first character; an empty end yields ``''``.
     """
     start_at = F.instr(text, start)  # 1-based, 0 when absent
+    return cut_span(text, start, start_at, end_position(text, start, start_at, end))
+
+
+def end_position(text: Column, start: str, start_at: Column, end: str) -> Column:
+    """Where the end marker of a span begins (0 when absent), ``start_at`` being its start marker's place."""
+    begin = start_at + F.lit(len(start))
+    # locate() with an empty needle always answers 1; an empty end marker
+    # simply closes the span where it opens.
+    return begin if end == "" else F.call_function("locate", F.lit(end), text, begin)
+
+
+def cut_span(text: Column, start: str, start_at: Column, end_at: Column) -> tuple[Column, Column]:
+    """``(content, missing)`` of :func:`marker_span`, from the markers' positions."""
     begin = start_at + F.lit(len(start))
-    if end == "":
-        # locate() with an empty needle always answers 1; an empty end marker
-        # simply closes the span where it opens.
-        end_at = begin
-    else:
-        end_at = F.call_function("locate", F.lit(end), text, begin)
     found = (start_at > 0) & (end_at > 0)
     content = F.when(found, text.substr(begin, end_at - begin))
     missing = F.when(start_at == 0, F.lit("start")).when(end_at == 0, F.lit("end"))
@@ -89,14 +96,15 @@ def board_fields(
 
 
 def token_field(
-    body: Column, start: str = TOKEN_START, end: str = TOKEN_END
+    body: Column, start_at: Column, end_at: Column, start: str = TOKEN_START
 ) -> tuple[Column, Column]:
     """``(token, reason)`` for the access token embedded anywhere in a page.
 
+    ``start_at`` and ``end_at`` are the positions of its markers.
     ``reason`` is ``no_body``, ``token_start`` or ``token_end``; the token is
     opaque and returned as found (possibly empty), never decoded or trimmed.
     """
-    token, missing = marker_span(body, start, end)
+    token, missing = cut_span(body, start, start_at, end_at)
     reason = F.when(body.isNull(), F.lit("no_body")).when(
         missing.isNotNull(), F.concat(F.lit("token_"), missing)
     )

@@ -14,6 +14,7 @@ from tickbars.functions.markers import (
     TOKEN_END,
     TOKEN_START,
     board_fields,
+    end_position,
     marker_span,
     token_field,
 )
@@ -76,9 +77,15 @@ def extract_quote(
 def extract_token(
     df: DataFrame, body: str = "body", start: str = TOKEN_START, end: str = TOKEN_END
 ) -> DataFrame:
-    """Add the embedded access ``token`` and, when it is missing, ``reason``."""
-    token, reason = token_field(F.col(body), start, end)
-    return df.withColumn("token", token).withColumn("reason", reason)
+    """Add the embedded access ``token`` and, when it is missing, ``reason``.
+
+    The markers' positions are columns of their own, so each page is searched
+    for them only once.
+    """
+    placed = df.withColumn("_start", F.instr(F.col(body), start))
+    placed = placed.withColumn("_end", end_position(F.col(body), start, F.col("_start"), end))
+    token, reason = token_field(F.col(body), F.col("_start"), F.col("_end"), start)
+    return placed.withColumn("token", token).withColumn("reason", reason).drop("_start", "_end")
 
 
 def parse_prices(df: DataFrame, col: str = "price_text", out: str = "value") -> DataFrame:

@@ -1,14 +1,12 @@
-"""Joins on arrival ids."""
+"""Rows picked by arrival id."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickbars.operators.rollups import latest_ids
-
 
 def rows_at_ids(df: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
     """Full rows of ``df`` whose id appears in ``ids`` (one output row per input row).
@@ -23,10 +21,9 @@ def rows_at_ids(df: DataFrame, ids: DataFrame, id_col: str = "id") -> DataFrame:
 def superseded_rows(df: DataFrame, keys: Sequence[str] = ("code", "datetime"), id_col: str = "id") -> DataFrame:
     """Rows whose id is below the highest id of their key group.
 
-    An anti join on id against the per-key winners: copies of a winning row
-    share its id and are not listed, while every copy of a losing row is.
-    Written as ``left_anti`` rather than ``NOT IN`` so a nullable id does not
-    force a broadcast nested-loop join.
+    Copies of a winning row share its id and are not listed, while every copy
+    of a losing row is.  A window needs one exchange, where a join with the
+    winners needs three.
     """
-    winners = latest_ids(df, keys, id_col).select(F.col("latest_id").alias(id_col))
-    return df.where(F.col(id_col).isNotNull()).join(winners, id_col, "left_anti")
+    latest = F.max(id_col).over(Window.partitionBy(*keys))
+    return df.withColumn("_latest", latest).where(F.col(id_col) < F.col("_latest")).drop("_latest")

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickbars import operators as ops
 from tickbars.functions.ordering import time_then_id
-from tickbars.functions.times import floor_time
+from tickbars.functions.times import epoch_micros, floor_time
 from tickbars.operators.ordering import bar_order, number_rows
 from tickbars.operators.rollups import BAR_COLUMNS, last_by_time
+from tickbars.session import broadcast_if_small
 from tickbars.sources.files import read_table
 from tickbars.sources.schemas import SERIES_SCHEMA
 
@@ -135,6 +136,61 @@ def symbol_minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def timestamp_literal(moment: dt.datetime) -> Column:
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+
+
+def tick_gaps_in_session(
+    spark: SparkSession, data_dir: str, as_of: str = "2026-12-21", now: str = "2027-01-06 12:00:00"
+) -> DataFrame:
+    """Outages of the poller: runs of session minutes without a stored tick, per active symbol.
+
+    Sessions dated from ``as_of`` on that have closed by ``now`` count.  A
+    symbol's covered minutes of a session are gathered in one array, which the
+    session's length bounds; the gaps lie between its neighbours.
+    """
+    sessions = read_table(spark, data_dir, "trading_sessions").where(
+        (F.col("date") >= F.lit(dt.date.fromisoformat(as_of))) & (F.col("closes") <= timestamp_literal(dt.datetime.fromisoformat(now)))
+    ).distinct()
+    # The calendar does not grow with the ticks, so each symbol carries it as an array.
+    calendar = F.array(*[
+        F.struct(timestamp_literal(s["opens"]).alias("opens"), timestamp_literal(s["closes"]).alias("closes"), F.lit(s["date"]).alias("date"))
+        for s in sessions.collect()
+    ]).cast("array<struct<opens:timestamp_ntz,closes:timestamp_ntz,date:date>>")
+    active = read_table(spark, data_dir, "symbols").where(F.col("active")).select("code").distinct()
+    minutes = ticks_of(spark, data_dir).select("code", floor_time(F.col("datetime"), 1).alias("minute")).distinct()
+    in_session = (F.to_date("minute") == F.to_date("opens")) & F.col("minute").between(F.col("opens"), F.col("closes"))
+    covered = minutes.join(broadcast_if_small(sessions), in_session).groupBy("code", "opens").agg(F.collect_set("minute").alias("covered"))
+    step = F.expr("INTERVAL 1 MINUTE")
+    outside = F.array(F.col("opens") - step, F.col("closes") + step)
+    edges = F.array_sort(F.concat(outside, F.coalesce("covered", F.array().cast("array<timestamp_ntz>"))))
+    gaps = F.transform(F.slice("edges", 2, F.size("edges")), lambda after, i: F.struct(
+        (F.col("edges")[i] + step).alias("gap_start"), (after - step).alias("gap_end")
+    ))
+    found = active.select("code", F.inline(calendar)).join(covered, ["code", "opens"], "left").withColumn("edges", edges)
+    length = (epoch_micros(F.col("gap_end")) - epoch_micros(F.col("gap_start"))) / 60_000_000 + 1
+    return found.select("code", "date", F.inline(gaps)).where("gap_start <= gap_end").withColumn("minutes", length.cast("long"))
+
+
+def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open, high, low and close per symbol and trading day, and the change from the previous close.
+
+    Days outside the trading calendar, such as misdated ones, do not count.
+    """
+    days = read_table(spark, data_dir, "trading_sessions").select("date").distinct()
+    prices = ops.one_minute_bars(ticks_of(spark, data_dir)).where(F.col("value").isNotNull())
+    traded = prices.withColumn("date", F.to_date("datetime")).join(broadcast_if_small(days), "date", "left_semi")
+    candles = traded.groupBy("code", "date").agg(
+        F.min_by("value", "datetime").alias("open"),
+        F.max("value").alias("high"),
+        F.min("value").alias("low"),
+        F.max_by("value", "datetime").alias("close"),
+    )
+    previous = F.lag("close").over(Window.partitionBy("code").orderBy("date"))
+    change = F.when(F.col("previous_close") != 0, F.col("close") / F.col("previous_close") - 1)
+    return candles.withColumn("previous_close", previous).withColumn("change", change)
+
+
 def busiest_code(ticks: DataFrame) -> str | None:
     """The code with the most ticks (ties to the smallest code)."""
     top = ticks.groupBy("code").count().orderBy(F.desc("count"), F.asc("code")).first()
@@ -196,6 +252,7 @@ __all__ = [
     "bars_at_width",
     "bucket_starts",
     "busiest_code",
+    "daily_candles",
     "daily_last_price",
     "expire_ticks",
     "five_minute_bars_event_order",
@@ -210,6 +267,7 @@ __all__ = [
     "superseded_ticks",
     "symbol_five_minute_series",
     "symbol_minute_coverage",
+    "tick_gaps_in_session",
 ]
 
 
@@ -309,6 +367,25 @@ WHERE b.code = (SELECT code FROM c)
 ORDER BY datetime
 """
 
+TICK_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM trading_sessions
+           WHERE date >= DATE '2026-12-21' AND closes <= TIMESTAMP '2027-01-06 12:00:00'),
+a AS (SELECT DISTINCT code FROM symbols WHERE active),
+m AS (SELECT code, date, opens, unnest(generate_series(opens, closes, INTERVAL 1 MINUTE)) AS minute FROM a, s),
+u AS (SELECT * FROM m ANTI JOIN (SELECT code, date_trunc('minute', datetime) AS minute FROM ticks) USING (code, minute)),
+g AS (SELECT *, minute - to_minutes(row_number() OVER (PARTITION BY code, opens ORDER BY minute)) AS run FROM u)
+SELECT code, date, min(minute) AS gap_start, max(minute) AS gap_end, count(*) AS minutes FROM g GROUP BY code, date, opens, run
+"""
+
+DAILY_CANDLES_SQL = f"""
+WITH p AS (SELECT *, CAST(datetime AS DATE) AS date FROM ({MINUTE_BARS_SQL}) WHERE value IS NOT NULL),
+c AS (SELECT code, date, arg_min(value, datetime) AS open, max(value) AS high, min(value) AS low,
+             arg_max(value, datetime) AS close
+      FROM p WHERE date IN (SELECT date FROM trading_sessions) GROUP BY code, date),
+b AS (SELECT *, lag(close) OVER (PARTITION BY code ORDER BY date) AS previous_close FROM c)
+SELECT *, CASE WHEN previous_close <> 0 THEN close / previous_close - 1 END AS change FROM b
+"""
+
 EXPIRE_TICKS_SQL = """
 SELECT id, code, value, datetime, date FROM ticks
 WHERE datetime >= TIMESTAMP '2027-01-04 00:00:00' OR datetime IS NULL

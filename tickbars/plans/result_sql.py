@@ -41,6 +41,8 @@ RESULT_SQL: dict[str, str] = {
     "daily_last_price": bars.DAILY_LAST_PRICE_SQL,
     "symbol_minute_coverage": bars.SYMBOL_MINUTE_COVERAGE_SQL,
     "symbol_five_minute_series": bars.SYMBOL_FIVE_MINUTE_SERIES_SQL,
+    "tick_gaps_in_session": bars.TICK_GAPS_SQL,
+    "daily_candles": bars.DAILY_CANDLES_SQL,
     "expire_ticks": bars.EXPIRE_TICKS_SQL,
     "scan_tier": tiers.SCAN_TIER_SQL,
     "dedup_minute_tier": tiers.DEDUP_MINUTE_TIER_SQL,

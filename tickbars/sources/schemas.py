@@ -65,6 +65,15 @@ SYMBOL_SCHEMA = StructType(
     ]
 )
 
+# The trading calendar: one row per session, with its first and last minute.
+SESSION_SCHEMA = StructType(
+    [
+        StructField("opens", TimestampNTZType()),
+        StructField("closes", TimestampNTZType()),
+        StructField("date", DateType()),
+    ]
+)
+
 # Generic web pages, for marker extraction over arbitrary documents.
 TEXT_PAGE_SCHEMA = StructType(
     [
@@ -80,5 +89,6 @@ TABLE_SCHEMAS = {
     "minute_bars": SERIES_SCHEMA,
     "five_minute_bars": SERIES_SCHEMA,
     "symbols": SYMBOL_SCHEMA,
+    "trading_sessions": SESSION_SCHEMA,
     "pages": TEXT_PAGE_SCHEMA,
 }
