@@ -95,6 +95,18 @@ def board_fields(
     }
 
 
+def redact_spans(text: Column, start: str = TOKEN_START, end: str = TOKEN_END) -> tuple[Column, Column]:
+    """``(redacted, count)``: every text between the two markers replaced by ``REDACTED``.
+
+    Spans are taken from left to right without overlap and the markers stay.
+    A start marker that no end marker follows, as in a truncated page, blots
+    out the rest.  The count is 0 for a NULL text.
+    """
+    span = rf"(?s)(\Q{start}\E).*?(\Q{end}\E|\z)"
+    count = F.coalesce(F.regexp_count(text, F.lit(span)), F.lit(0)).cast("long")
+    return F.regexp_replace(text, span, "$1REDACTED$2"), count
+
+
 def token_field(
     body: Column, start_at: Column, end_at: Column, start: str = TOKEN_START
 ) -> tuple[Column, Column]:

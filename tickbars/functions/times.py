@@ -9,6 +9,8 @@ even inside a daylight-saving gap, where ``date_trunc`` (which returns a zoned
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ DATE_LABEL = r"^([0-9]{1,2})/([0-9]{1,2})\z"
 TIME_LABEL = r"^([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 
 
+def timestamp_literal(moment: dt.datetime) -> Column:
+    """A wall-clock moment as a ``TIMESTAMP_NTZ`` constant."""
+    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+
+
 def floor_time(ts: Column, minutes: int = 5) -> Column:
     """Start of the ``minutes``-wide bucket holding ``ts``.
 

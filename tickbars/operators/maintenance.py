@@ -13,12 +13,12 @@ import datetime as dt
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.functions.times import floor_time
+from tickbars.functions.times import floor_time, timestamp_literal
 from tickbars.operators.filters import cutoff
-from tickbars.operators.ingest import quote_outcomes, split_rejects
+from tickbars.operators.ingest import flag_price_outliers, quote_outcomes, split_rejects, tick_rows
 from tickbars.operators.rollups import (
     dedup_keep_latest,
     five_minute_bars,
@@ -134,6 +134,54 @@ def backfill(store: TierStore, pages: DataFrame, **rules) -> DataFrame:
     return outcomes
 
 
+def ingest_checked(store: TierStore, pages: DataFrame, factor: float = 2.0, **rules) -> DataFrame:
+    """Append the ticks of a batch of pages, those with an outlying price to the quarantine table.
+
+    Returns the ticks as :func:`flag_price_outliers` marks them.  Ticks stored
+    already (same id) are skipped in either table.
+    """
+    ticks = materialize(tick_rows(quote_outcomes(pages, **rules)))
+    flagged = materialize(flag_price_outliers(ticks, factor))
+    store.append_new("ticks", flagged.where(~F.col("quarantined")))
+    store.append_new("quarantine", flagged.where("quarantined"))
+    return flagged
+
+
+def years_back(time: Column, now: Column) -> Column:
+    """``time`` less the fewest whole years that put it at or before ``now``; 29 February may become the 28th."""
+    years = F.year(time) - F.year(now)
+    same_year = time - F.make_ym_interval(years)
+    return F.when(same_year <= now, same_year).otherwise(time - F.make_ym_interval(years + 1))
+
+
+def repair_misdated(store: TierStore, now: dt.datetime) -> None:
+    """Move rows dated after ``now`` back by whole years, in every tier.
+
+    Ticks all stay.  On bar dates that receive rows only the highest-id row
+    per ``(code, datetime)`` stays.  The moved rows are stored before the
+    misdated ones go, and storing them twice changes nothing, so a repair that
+    fails half way is simply run again.  Only the dates concerned are rewritten.
+    """
+    limit = timestamp_literal(now)
+    late = F.coalesce(F.col("datetime") > limit, F.lit(False))
+    for name in TIERS:
+        misdated = store.read(name).where(late)
+        sources = [r[0] for r in misdated.select("date").distinct().collect()]  # bounded by the calendar
+        if not sources:
+            continue
+        moved = materialize(with_date(misdated.withColumn("datetime", years_back(F.col("datetime"), limit))))
+        if name == "ticks":
+            store.append_new(name, moved)
+        else:
+            stored = store.read_dates(name, tick_dates(moved))
+            store.replace_dates(name, dedup_keep_latest(stored.unionByName(moved)))
+        kept = store.read_dates(name, sources).where(~late)
+        left = [r[0] for r in kept.select("date").distinct().collect()]
+        if left:
+            store.replace_dates(name, kept)
+        store.empty_dates(name, [d for d in sources if d not in left])
+
+
 def rebuild_from_ticks(store: TierStore, ticks: DataFrame) -> None:
     """Overwrite both bar tiers with fresh rollups of ``ticks``; nothing old survives."""
     store.replace_all("minute_bars", with_date(one_minute_bars(ticks)))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickbars import operators as ops
 from tickbars.functions.ordering import time_then_id
-from tickbars.functions.times import epoch_micros, floor_time
+from tickbars.functions.times import epoch_micros, floor_time, timestamp_literal
 from tickbars.operators.ordering import bar_order, number_rows
 from tickbars.operators.rollups import BAR_COLUMNS, last_by_time
 from tickbars.session import broadcast_if_small
@@ -136,10 +136,6 @@ def symbol_minute_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def timestamp_literal(moment: dt.datetime) -> Column:
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
-
-
 def tick_gaps_in_session(
     spark: SparkSession, data_dir: str, as_of: str = "2026-12-21", now: str = "2027-01-06 12:00:00"
 ) -> DataFrame:
@@ -191,6 +187,39 @@ def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.withColumn("previous_close", previous).withColumn("change", change)
 
 
+def session_price_grid(spark: SparkSession, data_dir: str, now: str = "2027-01-06 12:00:00") -> DataFrame:
+    """Each symbol's last known price at every session minute up to ``now``, without gaps.
+
+    A price counts from the minute it falls in, and stays until the next one,
+    however many days later.  Prices are first reduced to one per symbol and
+    minute, so the calendar bounds what one symbol's running window reads,
+    whatever its share of the rows.
+    """
+    sessions = [
+        F.struct(timestamp_literal(s["opens"]).alias("opens"), timestamp_literal(s["closes"]).alias("closes"))
+        for s in read_table(spark, data_dir, "trading_sessions").select("opens", "closes").distinct().collect()
+    ]
+    calendar = F.array(*sessions).cast("array<struct<opens:timestamp_ntz,closes:timestamp_ntz>>")
+    stored = read_table(spark, data_dir, "minute_bars")
+    grid = (
+        stored.select("code").distinct().select("code", F.inline(calendar))
+        .select("code", F.explode(F.expr("sequence(opens, closes, INTERVAL 1 MINUTE)")).alias("minute"))
+        .where(F.col("minute") <= timestamp_literal(dt.datetime.fromisoformat(now)))
+    )
+    prices = ops.one_minute_bars(stored).where(F.col("value").isNotNull() & F.col("datetime").isNotNull())
+    quotes = prices.select("code", floor_time(F.col("datetime"), 1).alias("minute"), "value", F.col("datetime").alias("quoted_at"))
+    minutes = quotes.withColumn("listed", F.lit(False)).unionByName(
+        grid.withColumn("listed", F.lit(True)), allowMissingColumns=True
+    ).groupBy("code", "minute").agg(
+        F.max_by("value", "quoted_at").alias("value"), F.max("quoted_at").alias("quoted_at"), F.max("listed").alias("listed")
+    )
+    so_far = Window.partitionBy("code").orderBy("minute").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    filled = minutes.select(
+        "code", "minute", *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in ("value", "quoted_at")], "listed"
+    )
+    return filled.where("listed").drop("listed")
+
+
 def busiest_code(ticks: DataFrame) -> str | None:
     """The code with the most ticks (ties to the smallest code)."""
     top = ticks.groupBy("code").count().orderBy(F.desc("count"), F.asc("code")).first()
@@ -264,6 +293,7 @@ __all__ = [
     "minute_bars_floored",
     "minute_bars_from_ticks",
     "ordered_five_minute_bars",
+    "session_price_grid",
     "superseded_ticks",
     "symbol_five_minute_series",
     "symbol_minute_coverage",
@@ -386,6 +416,17 @@ b AS (SELECT *, lag(close) OVER (PARTITION BY code ORDER BY date) AS previous_cl
 SELECT *, CASE WHEN previous_close <> 0 THEN close / previous_close - 1 END AS change FROM b
 """
 
+SESSION_PRICE_GRID_SQL = """
+WITH p AS (SELECT code, datetime AS quoted_at, value FROM (
+             SELECT * FROM minute_bars QUALIFY row_number() OVER (PARTITION BY code, datetime ORDER BY id DESC) = 1)
+           WHERE value IS NOT NULL AND datetime IS NOT NULL),
+m AS (SELECT DISTINCT unnest(generate_series(opens, closes, INTERVAL 1 MINUTE)) AS minute FROM trading_sessions),
+g AS (SELECT code, minute, minute + INTERVAL 1 MINUTE AS until
+      FROM (SELECT DISTINCT code FROM minute_bars), m WHERE minute <= TIMESTAMP '2027-01-06 12:00:00')
+SELECT g.code, g.minute, p.value, p.quoted_at
+FROM g ASOF LEFT JOIN p ON g.code = p.code AND g.until > p.quoted_at
+"""
+
 EXPIRE_TICKS_SQL = """
 SELECT id, code, value, datetime, date FROM ticks
 WHERE datetime >= TIMESTAMP '2027-01-04 00:00:00' OR datetime IS NULL

@@ -16,14 +16,15 @@ from tickbars.functions.markers import (
     TIME_START,
     TOKEN_END,
     TOKEN_START,
+    redact_spans,
 )
 from tickbars.functions.times import epoch_micros, floor_time
 from tickbars.operators.filters import EDGE_SECONDS, SESSION_END, SESSION_START
 from tickbars.operators.ingest import OUTCOME_COLUMNS, quote_outcomes, reject_rows
-from tickbars.operators.maintenance import ingest
+from tickbars.operators.maintenance import ingest, ingest_checked
 from tickbars.operators.rollups import last_by_time
 from tickbars.plans.common import distinct_pages, fresh_store
-from tickbars.session import broadcast_if_small
+from tickbars.session import broadcast_if_small, new_folder
 from tickbars.sources.files import read_table, scan_pages as scan_page_archive
 
 # Symbols are a listing of bounded size; above this many rows the join
@@ -200,6 +201,22 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return rejects.groupBy("poll_date", "code", "reason").agg(F.count("*").alias("pages"))
 
 
+def quarantine_price_outliers(spark: SparkSession, data_dir: str, factor: float = 2.0) -> DataFrame:
+    """Ingest with a price check: every tick, its symbol's median price of the day, and whether it was set aside."""
+    flagged = ingest_checked(fresh_store(spark), pages_of(spark, data_dir), factor)
+    return flagged.select("id", "code", "value", "datetime", "median", "quarantined")
+
+
+def redact_page_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the archive whose access tokens are blotted out; returns the copy."""
+    body, redactions = redact_spans(F.col("body"))
+    copy = new_folder(spark, "redacted-pages")
+    pages_of(spark, data_dir).select(
+        "id", "code", "polled_at", "captured_at", "status", body.alias("body"), redactions.alias("redactions")
+    ).write.parquet(copy)
+    return spark.read.parquet(copy)
+
+
 def misdated_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks whose quote time lies after the poll ('future') or on an earlier date ('previous_close')."""
     ticks = quote_outcomes(pages_of(spark, data_dir)).where(F.col("reason").isNull())
@@ -222,6 +239,8 @@ __all__ = [
     "misdated_quotes",
     "page_tokens",
     "parse_prices",
+    "quarantine_price_outliers",
+    "redact_page_tokens",
     "reject_summary",
     "resolve_quote_times",
     "sample_pages",
@@ -396,6 +415,31 @@ SELECT CAST(polled_at AS DATE) AS poll_date, code, reason, count(*) AS pages
 FROM ({QUOTE_OUTCOMES_SQL}) WHERE reason IS NOT NULL GROUP BY 1, 2, 3
 """
 
+QUARANTINE_PRICE_OUTLIERS_SQL = f"""
+WITH t AS (SELECT *, CAST(datetime AS DATE) AS date FROM ({QUOTE_OUTCOMES_SQL}) WHERE reason IS NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY code, date ORDER BY value) AS rank,
+             count(*) OVER (PARTITION BY code, date) AS n FROM t),
+m AS (SELECT code, date, n, value AS median FROM r WHERE rank = (n + 1) // 2)
+SELECT id, code, value, datetime, median, n >= 3 AND (value < median / 2 OR value > median * 2) AS quarantined
+FROM t JOIN m USING (code, date)
+"""
+
+# A body is cut at its first start marker again and again; what follows each cut is a token up to the end marker.
+REDACT_PAGE_TOKENS_SQL = f"""
+WITH RECURSIVE p AS (SELECT row_number() OVER () AS row, * FROM quote_pages),
+c AS (
+  SELECT row, '' AS done, body AS rest, 0 AS redactions FROM p
+  UNION ALL
+  SELECT row, done || substring(rest, 1, instr(rest, '{TOKEN_START}') + {_TOKEN_LEN - 1}) || 'REDACTED',
+    CASE WHEN instr(substring(rest, instr(rest, '{TOKEN_START}') + {_TOKEN_LEN}), '{TOKEN_END}') = 0 THEN ''
+         ELSE substring(rest, instr(rest, '{TOKEN_START}') + {_TOKEN_LEN - 1}
+                              + instr(substring(rest, instr(rest, '{TOKEN_START}') + {_TOKEN_LEN}), '{TOKEN_END}')) END,
+    redactions + 1
+  FROM c WHERE instr(rest, '{TOKEN_START}') > 0)
+SELECT id, code, polled_at, captured_at, status, done || rest AS body, redactions
+FROM p JOIN (SELECT * FROM c QUALIFY row_number() OVER (PARTITION BY row ORDER BY redactions DESC) = 1) USING (row)
+"""
+
 MISDATED_QUOTES_SQL = f"""
 SELECT id, code, polled_at, datetime,
   CASE WHEN datetime > polled_at THEN 'future' ELSE 'previous_close' END AS kind

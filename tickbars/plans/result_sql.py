@@ -24,6 +24,8 @@ RESULT_SQL: dict[str, str] = {
     "unpolled_symbols": pages.UNPOLLED_SYMBOLS_SQL,
     "ingest_pages": pages.INGEST_PAGES_SQL,
     "reject_summary": pages.REJECT_SUMMARY_SQL,
+    "quarantine_price_outliers": pages.QUARANTINE_PRICE_OUTLIERS_SQL,
+    "redact_page_tokens": pages.REDACT_PAGE_TOKENS_SQL,
     "misdated_quotes": pages.MISDATED_QUOTES_SQL,
     "minute_bars_from_ticks": bars.MINUTE_BARS_SQL,
     "five_minute_bars_from_ticks": bars.FIVE_MINUTE_BARS_SQL,
@@ -43,6 +45,7 @@ RESULT_SQL: dict[str, str] = {
     "symbol_five_minute_series": bars.SYMBOL_FIVE_MINUTE_SERIES_SQL,
     "tick_gaps_in_session": bars.TICK_GAPS_SQL,
     "daily_candles": bars.DAILY_CANDLES_SQL,
+    "session_price_grid": bars.SESSION_PRICE_GRID_SQL,
     "expire_ticks": bars.EXPIRE_TICKS_SQL,
     "scan_tier": tiers.SCAN_TIER_SQL,
     "dedup_minute_tier": tiers.DEDUP_MINUTE_TIER_SQL,
@@ -56,6 +59,7 @@ RESULT_SQL: dict[str, str] = {
     "replay_daily_refresh": tiers.REPLAY_DAILY_REFRESH_SQL,
     "rebuild_tiers_from_ticks": tiers.REBUILD_TIERS_SQL,
     "append_ticks": tiers.APPEND_TICKS_SQL,
+    "repair_misdated_tiers": tiers.REPAIR_MISDATED_TIERS_SQL,
     "purge_tiers": tiers.PURGE_TIERS_SQL,
     "stream_ingest": streams.STREAM_INGEST_SQL,
     "stream_bars": streams.STREAM_BARS_SQL,

@@ -1,4 +1,4 @@
-"""A folder of date-partitioned Parquet tiers: ticks, bars and rejects.
+"""A folder of date-partitioned Parquet tiers: ticks, bars, rejects and quarantined ticks.
 
 Parquet tables have no row-level ``DELETE`` or ``MERGE``, so every change is a
 partition-level write:
@@ -6,7 +6,7 @@ partition-level write:
 * appends add files and never touch existing partitions;
 * upserts compute the merged rows of the touched dates and replace exactly
   those date partitions (dynamic partition overwrite, swapped in at commit);
-* retention rewrites a tier from its checkpointed kept rows.
+* retention overwrites each expired partition with an empty file.
 
 One writer per store is assumed; every change is idempotent, so a job that
 dies half way is simply run again.
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tickbars.sources.schemas import REJECT_SCHEMA, SERIES_SCHEMA
 
 TIERS = ("ticks", "minute_bars", "five_minute_bars")
-SCHEMAS = {name: SERIES_SCHEMA for name in TIERS} | {"rejects": REJECT_SCHEMA}
-PARTITION = {name: "date" for name in TIERS} | {"rejects": "poll_date"}
+SCHEMAS = {name: SERIES_SCHEMA for name in (*TIERS, "quarantine")} | {"rejects": REJECT_SCHEMA}
+PARTITION = {name: "date" for name in (*TIERS, "quarantine")} | {"rejects": "poll_date"}
 # Largest batch (in rows) whose ids are broadcast when checking which are stored
 # already: 8-byte ids, so the broadcast stays within tens of megabytes.
 BROADCAST_IDS = 2_000_000
@@ -44,7 +44,7 @@ class TierStore:
     """The stored tiers of one deployment, below a root folder.
 
     ``<root>/ticks``, ``<root>/minute_bars``, ``<root>/five_minute_bars`` are
-    partitioned by ``date``; ``<root>/rejects`` by ``poll_date``.
+    partitioned by ``date``, as is ``<root>/quarantine``; ``<root>/rejects`` by ``poll_date``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
