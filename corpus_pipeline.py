@@ -55,7 +55,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents tokenised and placed in sequences of 2048 tokens, one row per piece."""
+    """All documents tokenised and placed in sequences of 2048 tokens, one row per piece with its token ids."""
     return packing.pack_documents(docs, f"{tokenizer_folder(None)}/byte_bpe_50k.json")
 
 

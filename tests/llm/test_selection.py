@@ -70,4 +70,5 @@ def test_pipeline_stages_return_documents(spark, data_root):
         kept = stage(spark, docs, folder)
         assert kept.dtypes == docs.dtypes
         assert stage(spark, docs.limit(0), folder).count() == 0
-    assert corpus_pipeline.run(spark, folder).count() > 0
+    packed = corpus_pipeline.run(spark, folder)
+    assert packed.count() > 0 and packed.where("ids is null or size(ids) <> length").isEmpty()

@@ -60,7 +60,7 @@ def test_packed_pieces_hold_the_tokens(documents, odd_rows):
     library, texts, ends = Tokenizer.from_file(path), dict(rows), {}
     for r in sorted(packing.pack_documents(documents(rows), path, 512).collect(), key=lambda r: (r.sequence_id, r.offset)):
         ids = [*library.encode(texts[r.doc_id] or "", add_special_tokens=False).ids, 0][r.start : r.start + r.length]
-        assert zlib.crc32(np.array(ids, "<u4").tobytes()) == r.ids_crc32 and len(ids) == r.length
+        assert zlib.crc32(np.array(ids, "<u4").tobytes()) == r.ids_crc32 and len(ids) == r.length and r.ids == ids
         assert r.offset == ends.get(r.sequence_id, 0)
         ends[r.sequence_id] = r.offset + r.length
     assert max(ends.values()) <= 512

@@ -36,9 +36,9 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
-    """Pack all documents into training sequences of 2048 tokens."""
+    """Where the pieces of all documents lie in training sequences of 2048 tokens; the ids by checksum."""
     return packing.pack_documents(
-        read(spark, data_dir, "documents"), f"{tokenizer_folder(tokenizers)}/byte_bpe_50k.json"
+        read(spark, data_dir, "documents"), f"{tokenizer_folder(tokenizers)}/byte_bpe_50k.json", with_ids=False
     )
 
 

@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,26 +71,39 @@ def cut(tokens: int, length: int) -> list[tuple[int, int]]:
     return [(0, first), *((start, length) for start in range(first, tokens, length))]
 
 
+def pack_ids(ids: np.ndarray, press: zstandard.ZstdCompressor) -> bytes:
+    """Token ids compressed byte plane by byte plane, as the upper bytes are mostly alike."""
+    return press.compress(ids.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def unpack_ids(packed: bytes, unpack: zstandard.ZstdDecompressor) -> np.ndarray:
+    """The token ids that :func:`pack_ids` has compressed."""
+    planes = np.frombuffer(unpack.decompress(packed), np.uint8).reshape(4, -1)
+    return np.ascontiguousarray(planes.T).view("<i4").ravel()
+
+
 def token_pieces(docs: DataFrame, vocabulary_path: str, length: int = 2048, end_id: int = 0, with_ids: bool = True) -> DataFrame:
     """Tokenise every document, close it with ``end_id`` and cut it into pieces.
 
     Returns doc_id, piece (from 0), start (the document's tokens before it),
     length, ids_crc32 (of the ids as little-endian unsigned 32-bit integers)
-    and, unless ``with_ids`` is off, ids.  A null text counts as empty: one
-    piece that holds the end token alone.
+    and, unless ``with_ids`` is off, packed_ids (those integers compressed, to
+    keep shuffles small; :func:`unpack_ids` reads them).  A null text counts
+    as empty: one piece that holds the end token alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_bytes(vocabulary_path))
 
     def rows(source: Iterable[tuple]) -> Iterator[tuple]:
         bpe = json_bpe(shared.value)
+        press = zstandard.ZstdCompressor(level=3)
         for block in in_blocks(source):
             for (doc_id, _), ids in zip(block, bpe.encode([t or "" for _, t in block])):
                 ids = np.append(ids, np.uint32(end_id)).astype("<u4")
                 for piece, (start, size) in enumerate(cut(len(ids), length)):
                     part = ids[start : start + size]
-                    yield doc_id, piece, start, size, zlib.crc32(part.tobytes()), *([part] if with_ids else [])
+                    yield doc_id, piece, start, size, zlib.crc32(part.tobytes()), *([pack_ids(part, press)] if with_ids else [])
 
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * with_ids
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", packed_ids binary" * with_ids
     return map_rows(docs, ["doc_id", "text"], rows, schema)
 
 
@@ -222,11 +236,22 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     return numbered.mapInPandas(look_up, f"{schema}, sequence_id long, offset long")
 
 
-def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = 2048) -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = 2048, with_ids: bool = True) -> DataFrame:
     """Tokenise and pack all documents; one row per piece.
 
-    Returns doc_id, piece, start, length, ids_crc32, sequence_id and offset.
-    Join the ids of :func:`token_pieces` by doc_id and piece to write the
-    sequences out.  Repeated rows are packed each.
+    Returns doc_id, piece, start, length, ids_crc32, sequence_id, offset and,
+    unless ``with_ids`` is off, ids: the piece's tokens.  A sequence is the ids
+    of its rows in the order of their offsets.  Repeated rows are packed each.
     """
-    return pack(materialize(token_pieces(docs, vocabulary_path, length, with_ids=False)), length)
+    packed = pack(materialize(token_pieces(docs, vocabulary_path, length, with_ids=with_ids)), length)
+    if not with_ids:
+        return packed
+
+    def rows(source: Iterable[tuple]) -> Iterator[tuple]:
+        unpack = zstandard.ZstdDecompressor()
+        for *place, ids in source:
+            yield *place, unpack_ids(ids, unpack)
+
+    places = [c for c in packed.columns if c != "packed_ids"]
+    schema = ", ".join(f"{c} {packed.schema[c].dataType.simpleString()}" for c in places)
+    return map_rows(packed, [*places, "packed_ids"], rows, f"{schema}, ids array<int>", 500)
