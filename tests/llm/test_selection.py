@@ -1,5 +1,6 @@
 """Quality, toxicity, licenses, page text, vector search and the pipeline."""
 
+import random
 import re
 
 import numpy as np
@@ -22,6 +23,20 @@ def test_quality_counts_and_verdicts(documents, odd_rows, spark, data_root):
     assert kept[1] > 0.99 and kept[0] < 0.1
 
 
+def test_clean_texts_of_any_language_are_kept(spark):
+    draw = random.Random(4)
+    # Made-up words in each script, and a German text of real common words.
+    words = lambda letters: " ".join("".join(draw.choices(letters, k=5)) for _ in range(90)) + "."
+    hangul, arabic, hindi = ([chr(c) for c in range(start, start + 25)] for start in (0xAC00, 0x0628, 0x0915))
+    german = " ".join(w for _ in range(60) for w in ("der", "die", words("aeinrst")[:5], "und", words("aeinrst")[:5]))
+    rows = [(i, text, lang) for i, (text, lang) in enumerate(
+        [(german, "de"), (words(hangul), "ko"), (words(arabic), "ar"), (words(hindi), "hi"), (words(hindi), None), (words(hangul), "ko")]
+    )]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = {r.doc_id: r.kept for r in quality.judge_quality(docs).collect()}
+    assert got == dict.fromkeys(range(6), True)
+
+
 def test_toxicity_on_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     rows = jobs.toxicity_scores(spark, folder).where("held_out").join(jobs.read(spark, folder, "labels"), "doc_id").toPandas()

@@ -11,7 +11,7 @@ from pathlib import Path
 
 import pyarrow as pa
 from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,6 +77,16 @@ def remove_folder(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
+def text_digest() -> Column:
+    """SHA-256 of a document's text; with the id it tells documents apart that share one or have none."""
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
+def fields(df: DataFrame, columns: Iterable[str]) -> str:
+    """Columns of ``df`` as the end of a schema string."""
+    return "".join(f", `{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
+
+
 def map_rows(
     df: DataFrame,
     columns: list[str],

@@ -3,7 +3,8 @@
 The histogram of a text's character classes and that of its common words are
 compared with references by Jensen-Shannon distance.  The references are
 measured over all documents of each language that pass the base rules, so
-they follow the corpus.  Short texts have no reliable histogram; guards exempt
+they follow the corpus.  Words are compared only in languages whose common
+words are listed.  Short texts have no reliable histogram; guards exempt
 them.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import cache
 
 import numpy as np
@@ -20,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.common import map_rows, ship_package
+from tickbars.llm.common import fields, map_rows, ship_package
 from tickbars.session import materialize
 
 # The most frequent words of each language.
@@ -98,37 +99,45 @@ def shares(histograms: pd.Series) -> np.ndarray:
     return rows / np.maximum(rows.sum(axis=1, keepdims=True), 1)
 
 
-def references(profiles: DataFrame) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Both reference histograms of each language, over all its documents that pass the base rules
-    and hold few symbols."""
-    long = profiles.where("not base_failed and 20 * n_symbols <= n_words").where(F.col("lang").isin(list(COMMON_WORDS))).select(
+def references(profiles: DataFrame) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """Reference histograms by language, over all its documents that pass the base rules and hold few symbols:
+    the character classes of every language, and the common words of those that have a list."""
+    long = profiles.where("not base_failed and 20 * n_symbols <= n_words and lang is not null").select(
         "lang", F.posexplode(F.concat("classes", "common")).alias("at", "n")
     )
+    listed = F.col("lang").isin(list(COMMON_WORDS)) | (F.col("at") < CLASSES)
     sums: dict[str, np.ndarray] = {}
-    for lang, at, n in long.where("n > 0").groupBy("lang", "at").agg(F.sum("n")).collect():
+    for lang, at, n in long.where("n > 0").where(listed).groupBy("lang", "at").agg(F.sum("n")).collect():
         sums.setdefault(lang, np.zeros(CLASSES + 1 + len(VOCABULARY)))[at] = n
-    return [(s[:CLASSES] / s[:CLASSES].sum(), s[CLASSES:] / s[CLASSES:].sum()) for _, s in sorted(sums.items())]
+    share = lambda counts: counts / counts.sum()
+    return (
+        {lang: share(s[:CLASSES]) for lang, s in sorted(sums.items())},
+        {lang: share(s[CLASSES:]) for lang, s in sorted(sums.items()) if lang in COMMON_WORDS},
+    )
 
 
-def judge_quality(docs: DataFrame) -> DataFrame:
+def judge_quality(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Defect counts of every document and whether to keep it.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (under 10 words, or over 20 % repeated ones),
     char_distance and word_distance (to the nearest language; null for texts
-    under the minimum length) and kept.  Null and empty texts fail.  Without
-    any reference document the base rules decide alone.  Repeated rows are
+    under the minimum length and where the text's own language has no such
+    reference), kept and the columns of ``docs`` that ``carry``
+    names.  Null and empty texts fail.  Without
+    a reference for its language, the base rules decide on a text alone.  Repeated rows are
     judged each.
     """
 
     def rows(source: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, lang, text in source:
+        for doc_id, lang, text, *carried in source:
             found = profile(text)
-            yield doc_id, lang, *found[:5], found[0] < 10 or 100 * found[4] > 20 * found[0], *found[5:]
+            yield doc_id, lang, *found[:5], found[0] < 10 or 100 * found[4] > 20 * found[0], *found[5:], *carried
 
     counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
     profiles = materialize(map_rows(
-        docs, ["doc_id", "lang", "text"], rows, f"doc_id long, lang string, {counts}, classes array<int>, common array<int>"
+        docs, ["doc_id", "lang", "text", *carry], rows,
+        f"doc_id long, lang string, {counts}, classes array<int>, common array<int>" + fields(docs, carry),
     ))
     known = references(profiles)
     ship_package(docs.sparkSession.sparkContext)
@@ -136,16 +145,18 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     def verdicts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             far = [pd.Series(np.nan, frame.index), pd.Series(np.nan, frame.index)]
-            if known and len(frame):
+            if len(frame):
                 enough = (frame["classes"].map(sum) >= MIN_CHARACTERS, frame["n_words"] >= MIN_WORDS)
                 for i, column in enumerate(("classes", "common")):
-                    rows = shares(frame[column])
-                    far[i] = pd.Series(np.min([js_distance(rows, r[i]) for r in known], axis=0), frame.index).where(enough[i])
+                    if known[i]:
+                        rows = shares(frame[column])
+                        nearest = np.min([js_distance(rows, r) for r in known[i].values()], axis=0)
+                        far[i] = pd.Series(nearest, frame.index).where(enough[i] & frame["lang"].isin(list(known[i])))
             strays = (far[0] > MAX_CHARACTER_DISTANCE) | ((far[0] + far[1]) / 2 > MAX_MEAN_DISTANCE)
             yield frame.drop(columns=["lang", "classes", "common"]).assign(
                 char_distance=far[0], word_distance=far[1], kept=~frame["base_failed"] & ~strays
             )
 
     return profiles.mapInPandas(
-        verdicts, f"doc_id long, {counts}, char_distance double, word_distance double, kept boolean"
+        verdicts, f"doc_id long, {counts}, char_distance double, word_distance double, kept boolean" + fields(docs, carry)
     )
