@@ -11,35 +11,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickbars.llm import packing, quality, repeats, simhash, toxicity
-from tickbars.llm.common import remove_folder, tokenizer_folder
+from tickbars.llm.common import remove_folder, text_digest, tokenizer_folder
 from tickbars.llm.jobs import held_out, read
 from tickbars.session import new_folder
 
 
-def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose doc_id ``rejected`` does not list; a null id matches a null id."""
-    listed = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
-    return docs.join(listed, docs["doc_id"].eqNullSafe(listed["rejected_id"]), "left_anti")
+KEY = ["doc_id", "text_sha256"]  # ids can be shared or null, so only both together name a document
+
+
+def matching(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """Join ``docs`` to the rows of ``listed`` with the same id and text; a null id equals a null id."""
+    listed = listed.withColumnsRenamed({c: f"listed_{c}" for c in KEY})
+    same = F.col("doc_id").eqNullSafe(F.col("listed_doc_id")) & (text_digest() == F.col("listed_text_sha256"))
+    return docs.join(listed, same, how)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return without(docs, quality.judge_quality(docs).where("not kept"))
+    verdicts = quality.judge_quality(docs.withColumn("text_sha256", text_digest()), carry=["text_sha256"])
+    return matching(docs, verdicts.where("not kept").select(KEY).distinct(), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents not predicted toxic by a model trained on those of them that are not held out."""
     labels = read(spark, data_dir, "labels").where(~held_out())
     model = toxicity.train_toxicity(docs.where(~held_out()), labels)
-    return without(docs, toxicity.score_toxicity(docs, model).where("predicted = 1"))
+    scores = toxicity.score_toxicity(docs.withColumn("text_sha256", text_digest()), model, carry=["text_sha256"])
+    return matching(docs, scores.where("predicted = 1").select(KEY).distinct(), "left_anti")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document of smallest id from each group of near duplicates; of repeated rows, one."""
-    groups = simhash.near_duplicates(docs)
-    if not groups.groupBy("doc_id").count().where("count > 1").isEmpty():
-        docs = docs.dropDuplicates(["doc_id"])
-    return without(docs, groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
+    """The document of smallest id from each group of near duplicates; of rows equal in id and text, one."""
+    groups = simhash.near_duplicates(docs.withColumn("text_sha256", text_digest()), carry=["text_sha256"])
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), *KEY)).alias("first")
+    kept = matching(docs, groups.groupBy("root").agg(first).select("first.doc_id", "first.text_sha256"), "left_semi")
+    if groups.groupBy(KEY).count().where("count > 1").isEmpty():
+        return kept
+    return kept.withColumn("text_sha256", text_digest()).dropDuplicates(KEY).select(docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

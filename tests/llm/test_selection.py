@@ -87,3 +87,21 @@ def test_pipeline_stages_return_documents(spark, data_root):
         assert stage(spark, docs.limit(0), folder).count() == 0
     packed = corpus_pipeline.run(spark, folder)
     assert packed.count() > 0 and packed.where("ids is null or size(ids) <> length").isEmpty()
+
+
+def test_stages_tell_documents_apart_that_share_an_id(spark, documents, small, monkeypatch):
+    draw = random.Random(5)
+    # Invented texts; "junk" stands for one that a stage rejects.
+    clean = [" ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(5)]
+    rows = [(None, clean[0]), (None, clean[1]), (7, clean[2]), (7, clean[3]), (7, clean[3]), (None, "junk"), (7, "junk")]
+    docs = documents(rows)
+    texts = lambda df: sorted(r.text for r in df.collect())
+    assert texts(corpus_pipeline.drop_near_duplicates(spark, docs, small)) == sorted([*clean[:4], "junk"])
+    monkeypatch.setattr(corpus_pipeline.toxicity, "train_toxicity", lambda *_: None)
+    verdict = F.col("text") == "junk"
+    score = lambda docs, model, carry: docs.select("doc_id", verdict.cast("int").alias("predicted"), *carry)
+    judge = lambda docs, carry: docs.select("doc_id", (~verdict).alias("kept"), *carry)
+    monkeypatch.setattr(corpus_pipeline.toxicity, "score_toxicity", score)
+    monkeypatch.setattr(corpus_pipeline.quality, "judge_quality", judge)
+    for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_low_quality):
+        assert texts(stage(spark, docs, small)) == sorted([*clean[:4], clean[3]])

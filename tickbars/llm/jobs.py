@@ -78,9 +78,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What remains of all documents once passages of 100 bytes that occur earlier are cut."""
-    return repeats.remove_repeats(read(spark, data_dir, "documents")).drop("kept")
+    return repeats.remove_repeats(read(spark, data_dir, "documents")).drop("text_sha256", "kept")
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by SimHash of three-word shingles."""
-    return simhash.near_duplicates(read(spark, data_dir, "documents"))
+    return simhash.near_duplicates(read(spark, data_dir, "documents")).drop("root")

@@ -10,14 +10,14 @@ within the radius has equal keys in at least one table: no link is missed.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.common import map_rows
+from tickbars.llm.common import fields, map_rows
 from tickbars.llm.components import connected_components
 from tickbars.session import materialize
 
@@ -39,14 +39,14 @@ def fingerprint(text: str | None, shingle_words: int = 3) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
-def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
-    """doc_id and fingerprint (long) of every document; a null text counts as empty."""
+def fingerprints(docs: DataFrame, shingle_words: int = 3, carry: Sequence[str] = ()) -> DataFrame:
+    """doc_id, fingerprint (long) and the columns ``carry`` of every document; a null text counts as empty."""
 
     def rows(source: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, text in source:
-            yield doc_id, fingerprint(text, shingle_words)
+        for doc_id, text, *carried in source:
+            yield doc_id, fingerprint(text, shingle_words), *carried
 
-    return map_rows(docs, ["doc_id", "text"], rows, "doc_id long, fingerprint long")
+    return map_rows(docs, ["doc_id", "text", *carry], rows, "doc_id long, fingerprint long" + fields(docs, carry))
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -91,21 +91,22 @@ def near_links(prints: DataFrame, radius: int = 2) -> DataFrame:
     return members.select(F.array_min("near").alias("a"), F.explode("near").alias("b")).where("a != b").distinct()
 
 
-def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, carry: Sequence[str] = ()) -> DataFrame:
     """Every document with its fingerprint and its group of near duplicates.
 
-    Returns doc_id, fingerprint (16 lower-case hexadecimal digits) and
+    Returns doc_id, fingerprint (16 lower-case hexadecimal digits),
     component_id, the smallest doc_id that links of at most ``radius``
-    differing bits lead to.  Texts without words have fingerprint zero and are
+    differing bits lead to, root, which differs between groups even where
+    they share that id, and the columns of ``docs`` that ``carry`` names.  Texts without words have fingerprint zero and are
     linked like others.  Repeated rows fall into one group; rows whose doc_id
     is null stay, and count for a group's id only if it has no other.
     """
-    prints = materialize(fingerprints(docs, shingle_words))
+    prints = materialize(fingerprints(docs, shingle_words, carry))
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")))
     roots = connected_components(near_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(firsts, "root").select("fingerprint", "component_id")
+    groups = rooted.join(firsts, "root").select("fingerprint", "component_id", "root")
     return prints.join(groups, "fingerprint").select(
-        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
+        "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "root", *carry
     )

@@ -15,7 +15,7 @@ text is not toxic for its length.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.common import Memo, map_rows
+from tickbars.llm.common import Memo, fields, map_rows
 
 SIGNS = ".,;:!?'\"()[]{}<>|#*$%&-_/\\+=~`@^"
 SLOTS = 1 << 22
@@ -179,10 +179,11 @@ def train_toxicity(
     return ToxicityModel(chosen, slope * weights[:-1], float(slope * weights[-1] + shift))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, carry: Sequence[str] = ()) -> DataFrame:
     """Score every whole document.
 
-    Returns doc_id, score (0 to 1) and predicted (1 from ``threshold`` on).
+    Returns doc_id, score (0 to 1), predicted (1 from ``threshold`` on) and
+    the columns of ``docs`` that ``carry`` names.
     Null and empty texts get the score of a text without any known feature;
     repeated rows are scored each.
     """
@@ -190,8 +191,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
     def rows(source: Iterable[tuple]) -> Iterator[tuple]:
         scorer = shared.value.scorer()
-        for doc_id, text in source:
+        for doc_id, text, *carried in source:
             score = scorer(text)
-            yield doc_id, score, int(score >= threshold)
+            yield doc_id, score, int(score >= threshold), *carried
 
-    return map_rows(docs, ["doc_id", "text"], rows, "doc_id long, score double, predicted int")
+    return map_rows(docs, ["doc_id", "text", *carry], rows, "doc_id long, score double, predicted int" + fields(docs, carry))
