@@ -52,13 +52,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, less the passages that an earlier one holds; n_chars follows the text."""
-    cut = repeats.remove_repeats(docs).where("n_removed > 0").select(
-        F.col("doc_id").alias("cut_id"), F.col("kept").alias("cut_text")
-    ).dropDuplicates(["cut_id"])
-    text = F.when(F.col("cut_text").isNull(), docs["text"]).otherwise(F.col("cut_text"))
-    changed = {"text": text, "n_chars": F.when(F.col("cut_text").isNull(), docs["n_chars"]).otherwise(F.length("cut_text"))}
-    return docs.join(cut, docs["doc_id"].eqNullSafe(cut["cut_id"]), "left").select(
-        *[changed.get(c, docs[c]).cast(docs.schema[c].dataType).alias(c) for c in docs.columns]
+    cut = repeats.remove_repeats(docs).where("n_removed > 0").select(*KEY, F.col("kept").alias("cut_text")).dropDuplicates(KEY)
+    changed = {"text": F.coalesce("cut_text", "text"), "n_chars": F.coalesce(F.length("cut_text"), "n_chars")}
+    return matching(docs, cut, "left").select(
+        *[changed.get(c, F.col(c)).cast(docs.schema[c].dataType).alias(c) for c in docs.columns]
     )
 
 

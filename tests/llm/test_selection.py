@@ -105,3 +105,11 @@ def test_stages_tell_documents_apart_that_share_an_id(spark, documents, small, m
     monkeypatch.setattr(corpus_pipeline.quality, "judge_quality", judge)
     for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_low_quality):
         assert texts(stage(spark, docs, small)) == sorted([*clean[:4], clean[3]])
+
+
+def test_cut_texts_reach_only_their_own_document(spark, documents, small):
+    draw = random.Random(6)
+    passage, other, third = ("".join(draw.choices("abcdefgh ", k=150)) for _ in range(3))
+    docs = documents([(1, passage), (2, f"X{passage}Y"), (2, other), (None, f"V{passage}W"), (None, third)])
+    got = sorted(r.text for r in corpus_pipeline.cut_repeats(spark, docs, small).collect())
+    assert got == sorted([passage, "XY", other, "VW", third])

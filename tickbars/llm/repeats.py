@@ -274,7 +274,7 @@ def repeated_spans(docs: DataFrame, shared: DataFrame, length: int, crowd: int)
 def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 5000) -> DataFrame:
     """Cut repeated passages out of every document.
 
-    Returns doc_id, n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of
+    Returns doc_id, text_sha256 (of the whole text), n_bytes, n_removed, n_spans (removed runs), kept_sha256 (of
     the remaining bytes) and kept (those bytes as text, with characters that a
     cut has split left out; null where nothing was removed).  A null text
     counts as empty.  Rows that repeat both id and text count as one document,
@@ -306,6 +306,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, crowd: int = 5000) -> Dat
     )
     return sized.join(cut, ["doc", "text_key"], "left").select(
         F.nullif("doc", last).alias("doc_id"),
+        F.col("sha256").alias("text_sha256"),
         "n_bytes",
         F.when(F.col("copy"), F.col("n_bytes")).otherwise(F.coalesce("n_removed", F.lit(0))).alias("n_removed"),
         F.when(F.col("copy"), 1).otherwise(F.coalesce("n_spans", F.lit(0))).cast("long").alias("n_spans"),
