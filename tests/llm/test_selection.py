@@ -64,6 +64,17 @@ def test_main_text_of_a_page():
     assert [page_text.main_text(x) for x in (None, "", "<p></p>", "<div>")] == [""] * 4
 
 
+def test_all_blocks_of_the_content_are_kept():
+    # Invented pages: short and long blocks, in an article and in a plain element beside a menu.
+    prose = ["Some words, and more; so it goes. " * n for n in (9, 9, 400, 9)]
+    parts = ["<h1>Title</h1><div class=by>By A B</div>", *(f"<p>{p}</p>" for p in prose), "<h2>Sub</h2>",
+             "<ul><li>one<li>two</ul>", "<table><tr><td>1<td>2</table>", f"<blockquote><p>{prose[2]}</p></blockquote>"]
+    want = ["Title", "By A B", *(p.strip() for p in prose), "Sub", "one", "two", "1", "2", prose[2].strip()]
+    for tag in ("article", "main", "div"):
+        page = f"<body><ul><li><a href=x>Home</a></ul><{tag}>{''.join(parts)}</{tag}></body>"
+        assert page_text.main_text(page).split("\n") == want
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     rows = [(i, draw.normal(size=7).round(1).tolist()) for i in range(200)]

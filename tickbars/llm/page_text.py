@@ -3,8 +3,9 @@
 Text blocks that share a path of tags from the root play the same part in a
 page.  Per path, the length of text outside links and the punctuation are
 added up and divided by the number of blocks: paragraphs score high, menus and
-labels low.  The ratios are smoothed along the page, both are fused, and paths
-above a share of the best one are kept.  Paths through elements that never
+labels low.  The ratios are smoothed along the page and both are fused.  They
+only choose the element that holds the content, where no article or main
+element does; all its blocks are kept, however short.  Elements that never
 hold an article, by tag or by the words in their class, are left out first.
 """
 
@@ -22,13 +23,27 @@ from tickbars.llm.common import map_rows
 
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
-APART = set("aside button dialog fieldset footer form head header iframe menu nav noscript object script select style svg template textarea".split())
+APART = set("aside button dialog fieldset footer head header iframe menu nav noscript object script select style svg template textarea".split())
 APART_NAMES = re.compile(
     r"(^|[-_ ])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|form|header|menu|"
     r"modal|nav|navbar|newsletter|notice|notices|pagination|popup|promo|related|replies|share|sidebar|social|sponsored|subscribe|toolbar|widget)([-_ ]|$)"
 )
+# Elements whose articles are not the page's own.
+OTHERS = re.compile(r"(^| )(comments?|replies|related|comment-(body|list)|comments-(area|list)|related-(articles|posts))( |$)")
+# Elements that can hold a whole text; smaller ones are parts of it.
+HOLDERS = {"html", "body", "div", "section", "td", "center"}
 PUNCTUATION = re.compile(r"[.,;:!?。、！？،]")
-KEPT_SHARE = 0.05
+PROSE_SHARE = 0.05
+LONGEST, MOST_MARKS = 500, 5  # of a block that count, so that a very long one does not hide the others
+
+
+@dataclass
+class Element:
+    tag: str
+    name: str  # the tag with its classes
+    apart: bool  # by a tag
+    named_apart: bool  # by a class
+    others: bool  # within comments or related articles
 
 
 @dataclass
@@ -36,6 +51,7 @@ class Block:
     path: tuple[str, ...]
     text: str
     link_length: int
+    elements: tuple[Element, ...] = ()
 
 
 class BlockReader(HTMLParser):
@@ -44,18 +60,18 @@ class BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, str, bool]] = []  # tag, tag with class, apart
+        self.open: list[Element] = []
         self.parts: list[str] = []
         self.links = self.link_length = 0
 
     def flush(self) -> None:
         if text := " ".join("".join(self.parts).split()):
-            self.blocks.append(Block(tuple(name for _, name, _ in self.open), text, self.link_length))
+            self.blocks.append(Block(tuple(e.name for e in self.open), text, self.link_length, tuple(self.open)))
         self.parts, self.link_length = [], 0
 
     def close_through(self, tag: str) -> None:
         self.flush()
-        while self.open and self.open.pop()[0] != tag:
+        while self.open and self.open.pop().tag != tag:
             pass
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -66,13 +82,17 @@ class BlockReader(HTMLParser):
             return
         self.flush()
         self.links = 0
-        if self.open and self.open[-1][0] in ("p", "li", "dt", "dd", "td", "th", "tr", "option") and (tag == self.open[-1][0] or self.open[-1][0] == "p"):
+        if self.open and self.open[-1].tag in ("p", "li", "dt", "dd", "td", "th", "tr", "option") and (tag == self.open[-1].tag or self.open[-1].tag == "p"):
             self.open.pop()  # these end where the next one begins
         if tag in VOID:
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
-        apart = tag in APART or bool(APART_NAMES.search(names)) and tag not in ("html", "body", "main", "article")
-        self.open.append((tag, f"{tag}.{names}", apart or bool(self.open) and self.open[-1][2]))
+        above = self.open[-1] if self.open else Element("", "", False, False, False)
+        named = tag == "form" or above.named_apart or bool(APART_NAMES.search(names)) and tag not in ("html", "body", "main", "article")
+        self.open.append(Element(
+            tag, f"{tag}.{names}", above.apart or tag in APART, named,
+            above.others or bool(OTHERS.search(names)) and tag not in ("html", "body", "main"),
+        ))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -80,11 +100,11 @@ class BlockReader(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
             self.links = max(0, self.links - (tag == "a"))
-        elif any(tag == name for name, _, _ in self.open):
+        elif any(tag == e.tag for e in self.open):
             self.close_through(tag)
 
     def handle_data(self, data: str) -> None:
-        if not (self.open and self.open[-1][2]):
+        if not (self.open and (self.open[-1].apart or self.open[-1].named_apart)):
             self.parts.append(data)
             if self.links:
                 self.link_length += len(data.strip())
@@ -94,8 +114,8 @@ def path_scores(blocks: list[Block]) -> np.ndarray:
     """Each block's fused ratio: text length and punctuation per block of its path, smoothed along the page."""
     number = {path: i for i, path in enumerate(dict.fromkeys(b.path for b in blocks))}
     at = np.array([number[b.path] for b in blocks])
-    lengths = np.array([max(len(b.text) - b.link_length, 0) for b in blocks], float)
-    marks = np.array([len(PUNCTUATION.findall(b.text)) for b in blocks], float)
+    lengths = np.array([min(max(len(b.text) - b.link_length, 0), LONGEST) for b in blocks], float)
+    marks = np.array([min(len(PUNCTUATION.findall(b.text)), MOST_MARKS) for b in blocks], float)
     fused = np.ones(len(blocks))
     for amounts in (lengths, marks + 1):
         ratios = (np.bincount(at, amounts) / np.bincount(at))[at]
@@ -105,6 +125,23 @@ def path_scores(blocks: list[Block]) -> np.ndarray:
     return (np.bincount(at, fused) / np.bincount(at))[at]
 
 
+def content_blocks(blocks: list[Block]) -> list[Block]:
+    """All blocks in the smallest element that holds every path of prose."""
+    scores = path_scores(blocks)
+    prose = [b.elements for b, score in zip(blocks, scores) if score >= PROSE_SHARE * scores.max() and score > 0]
+    if not prose:
+        return []
+    shared = [level[0] for level in zip(*prose) if all(e is level[0] for e in level)]
+    while shared and shared[-1].tag not in HOLDERS:
+        shared.pop()
+    if shared and shared[-1].tag not in ("html", "body"):
+        return [b for b in blocks if len(b.elements) >= len(shared) and b.elements[len(shared) - 1] is shared[-1]]
+    linked = {b.path: True for b in blocks}  # in a page without such an element, paths of mere links are menus
+    for b in blocks:
+        linked[b.path] &= b.link_length >= len(b.text.replace(" ", ""))
+    return [b for b in blocks if not linked[b.path]]
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, joined by newlines; empty if there is none."""
     reader = BlockReader()
@@ -113,10 +150,9 @@ def main_text(html: str | None) -> str:
     reader.flush()
     if not reader.blocks:
         return ""
-    inside = [b for b in reader.blocks if any(name.startswith(("article.", "main.")) for name in b.path)]
-    blocks = inside or reader.blocks
-    scores = path_scores(blocks)
-    return "\n".join(b.text for b, score in zip(blocks, scores) if score >= KEPT_SHARE * scores.max() and score > 0)
+    blocks = [b for b in reader.blocks if not b.elements or not b.elements[-1].others] or reader.blocks
+    inside = [b for b in blocks if any(e.tag in ("article", "main") for e in b.elements)]
+    return "\n".join(b.text for b in inside or content_blocks(blocks))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
