@@ -75,6 +75,15 @@ def test_all_blocks_of_the_content_are_kept():
         assert page_text.main_text(page).split("\n") == want
 
 
+def test_wrappers_do_not_hide_an_article():
+    # Invented pages.
+    for wrapper in ("div class='has-sidebar'", "div class='layout-no-sidebar'", "form id=page", "div class='header-fixed'"):
+        for tag in ("article", "main"):
+            page = f"<{wrapper}><{tag}><p>Text, here.</p><div class=share>Share</div></{tag}><div class=sidebar>Side</div></div>"
+            assert page_text.main_text(page) == "Text, here."
+    assert page_text.main_text("<article><p>A.</p></article><div id=comments><article><p>Not this.</p></article></div>") == "A."
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     rows = [(i, draw.normal(size=7).round(1).tolist()) for i in range(200)]

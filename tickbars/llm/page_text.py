@@ -42,7 +42,7 @@ class Element:
     tag: str
     name: str  # the tag with its classes
     apart: bool  # by a tag
-    named_apart: bool  # by a class
+    named_apart: bool  # by a class; an article or main element below is not
     others: bool  # within comments or related articles
 
 
@@ -88,9 +88,9 @@ class BlockReader(HTMLParser):
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         above = self.open[-1] if self.open else Element("", "", False, False, False)
-        named = tag == "form" or above.named_apart or bool(APART_NAMES.search(names)) and tag not in ("html", "body", "main", "article")
+        named = tag == "form" or above.named_apart or bool(APART_NAMES.search(names)) and tag not in ("html", "body")
         self.open.append(Element(
-            tag, f"{tag}.{names}", above.apart or tag in APART, named,
+            tag, f"{tag}.{names}", above.apart or tag in APART, named and tag not in ("main", "article"),
             above.others or bool(OTHERS.search(names)) and tag not in ("html", "body", "main"),
         ))
 
