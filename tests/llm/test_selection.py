@@ -55,6 +55,19 @@ def test_license_phrases_equal_brute_force(documents, odd_rows):
     assert got[10].labels == "apache,apache-2.0,mit" and got[12].base_labels == "gpl"
 
 
+def test_short_names_identifiers_and_license_texts(documents):
+    # Invented notices.
+    notices = {
+        "Licensed under CC BY-NC 4.0.": "cc-by-nc-4.0", "under the GPLv3": "gpl-3.0", "SPDX-License-Identifier: MIT": "mit",
+        "SPDX-License-Identifier: Apache-2.0 OR BSD-3-Clause": "apache-2.0,bsd-3-clause",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files": "mit",
+        "Redistribution and use in source and binary forms, with or without modification, are permitted": "bsd", "no notice": "",
+    }
+    got = {r.doc_id: r for r in licenses.scan_licenses(documents(list(enumerate(notices)))).collect()}
+    assert [got[i].labels for i in range(len(notices))] == list(notices.values())
+    assert all((got[i].score > 0) == bool(label) for i, label in enumerate(notices.values()))
+
+
 def test_main_text_of_a_page():
     # An invented page with the usual surroundings of an article.
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href=x>Home</a></ul></nav>

@@ -3,64 +3,160 @@
 A text's words are joined by single spaces, so rules need no care for markup
 or line breaks.  Each rule is a regular expression with a keyword that must
 occur first, which spares most texts most rules.  A detection inside a longer
-one of the same or a higher priority is dropped: "apache license" inside
+one is dropped: "apache license" inside
 "apache license version 2 0" is the weaker reading.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 # Phrases that always give their label.
 BASE = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
-# Label, keyword and name of each license, as its words read without signs.
-LICENSES = [
-    ("apache-2.0", "apache", r"apache (?:software )?license (?:version |v)?2(?: 0)?"),
-    ("apache-1.1", "apache", r"apache (?:software )?license (?:version |v)?1 1"),
-    ("mit", "mit", r"(?:mit|expat|x11)(?: open source)? license"),
-    ("isc", "isc", r"isc license"),
-    ("bsd-2-clause", "bsd", r"(?:simplified bsd|bsd 2 clause|2 clause bsd) license"),
-    ("bsd-3-clause", "bsd", r"(?:new bsd|modified bsd|revised bsd|bsd 3 clause|3 clause bsd) license"),
-    ("bsd", "bsd", r"bsd (?:style )?license"),
-    ("gpl-2.0", "general", r"(?:gnu )?general public license (?:version |v)2(?: 0)?"),
-    ("gpl-3.0", "general", r"(?:gnu )?general public license (?:version |v)3(?: 0)?"),
-    ("lgpl-2.1", "lesser", r"(?:gnu )?lesser general public license (?:version |v)2 1"),
-    ("lgpl-3.0", "lesser", r"(?:gnu )?lesser general public license (?:version |v)3(?: 0)?"),
-    ("lgpl", "lesser", r"(?:gnu )?lesser general public license"),
-    ("agpl-3.0", "affero", r"(?:gnu )?affero general public license(?: (?:version |v)3(?: 0)?)?"),
-    ("mpl-2.0", "mozilla", r"mozilla public license (?:version |v)?2(?: 0)?"),
-    ("mpl-1.1", "mozilla", r"mozilla public license (?:version |v)?1 1"),
-    ("epl-2.0", "eclipse", r"eclipse public license (?:version |v)?2(?: 0)?"),
-    ("epl-1.0", "eclipse", r"eclipse public license (?:version |v)?1(?: 0)?"),
-    ("cddl-1.0", "distribution", r"common development and distribution license"),
-    ("cc0-1.0", "cc0", r"cc0(?: 1 0)?(?: universal)?"),
-    ("cc-by-4.0", "creative", r"creative commons attribution 4 0(?: international)?(?: license)?"),
-    ("cc-by-3.0", "creative", r"creative commons attribution 3 0(?: unported)?(?: license)?"),
-    ("cc-by-sa-4.0", "sharealike", r"creative commons attribution sharealike 4 0(?: international)?(?: license)?"),
-    ("cc-by-sa-3.0", "sharealike", r"creative commons attribution sharealike 3 0(?: unported)?(?: license)?"),
-    ("cc-by-nc-4.0", "noncommercial", r"creative commons attribution noncommercial 4 0(?: international)?(?: license)?"),
-    ("unlicense", "unlicense", r"(?:the )?unlicense"),
-    ("wtfpl", "wtfpl", r"wtfpl"),
-    ("zlib", "zlib", r"zlib(?: libpng)? license"),
-    ("boost-1.0", "boost", r"boost software license(?: (?:version |v)?1 0)?"),
-    ("artistic-2.0", "artistic", r"artistic license 2(?: 0)?"),
-    ("python-2.0", "python", r"python software foundation license(?: version 2)?"),
-    ("postgresql", "postgresql", r"postgresql license"),
-    ("ofl-1.1", "font", r"sil open font license(?: (?:version |v)?1 1)?"),
-    ("eupl-1.2", "european", r"european union public licen[sc]e(?: (?:version |v)?1 2)?"),
-    ("odbl-1.0", "database", r"open data(?:base| commons open database) license(?: v?1 0)?"),
-]
-# How a license is granted, by priority: the wording before its name, and how sure the reading is.
+# Wordings of each license, as they read without signs; words in brackets may be missing, | parts alternatives.
+# First the names, in full and short.
+NAMES = """
+apache-2.0: apache [software] license [version|v] 2 [0]; apache license v2 [0]; apache 2 0 license; apache v2 license; asl 2 0
+apache-1.1: apache [software] license [version|v] 1 1; apache 1 1 license
+apache-1.0: apache [software] license [version|v] 1 0
+mit: mit license; mit open source license; mit style license; mit x11 license; mit expat license; mit licensed; mit licence
+mit-0: mit no attribution; mit 0 license
+isc: isc license; isc licence; isc licensed
+bsd-2-clause: simplified bsd license; bsd 2 clause; 2 clause bsd; freebsd license; two clause bsd
+bsd-3-clause: new bsd license; modified bsd license; revised bsd license; bsd 3 clause; 3 clause bsd; three clause bsd
+bsd-4-clause: original bsd license; bsd 4 clause; 4 clause bsd; four clause bsd
+0bsd: 0bsd; zero clause bsd; bsd zero clause
+bsd: bsd license; bsd style license; bsd licensed; bsd licence
+gpl-1.0: general public license version 1; gplv1
+gpl-2.0: [gnu] general public license version 2 [0]; [gnu] general public license v 2 [0]; [gnu] general public license v2 [0]; gpl v2; gpl 2 0; gplv2; gpl version 2; gnu gpl 2; gpl2
+gpl-3.0: [gnu] general public license version 3 [0]; [gnu] general public license v 3 [0]; [gnu] general public license v3 [0]; gpl v3; gpl 3 0; gplv3; gpl version 3; gnu gpl 3; gpl3
+gpl: gnu gpl; gpl license; gpl licensed
+lgpl-2.0: gnu library general public license; lgpl 2 0
+lgpl-2.1: [gnu] lesser general public license [version|v] 2 1; [gnu] lesser general public license v2 1; lgpl v2 1; lgpl 2 1; lgplv2 1; lgpl version 2 1
+lgpl-3.0: [gnu] lesser general public license [version|v] 3 [0]; [gnu] lesser general public license v3 [0]; lgpl v3; lgpl 3 0; lgplv3; lgpl version 3
+lgpl: [gnu] lesser general public license; gnu lgpl; lgpl license
+agpl-3.0: [gnu] affero general public license [version|v] [3] [0]; [gnu] affero general public license v3 [0]; agpl v3; agpl 3 0; agplv3; gnu agpl
+mpl-2.0: mozilla public license [version|v] 2 [0]; mozilla public license v2 [0]; mpl 2 0; mpl v2; mplv2
+mpl-1.1: mozilla public license [version|v] 1 1; mpl 1 1
+epl-2.0: eclipse public license [version|v] 2 [0]; epl 2 0; epl v2
+epl-1.0: eclipse public license [version|v] 1 [0]; epl 1 0; epl v1
+cddl-1.0: common development and distribution license; cddl 1 0; cddl license
+cc0-1.0: cc0 [1] [0] [universal]; creative commons zero
+cc-by-nc-nd: creative commons attribution noncommercial noderivatives; creative commons attribution noncommercial noderivs
+unlicense: [the] unlicense
+wtfpl: wtfpl; do what the fuck you want to public license
+zlib: zlib license; zlib libpng license
+boost-1.0: boost software license [version|v] [1] [0]; bsl 1 0
+artistic-2.0: artistic license 2 [0]; artistic license version 2 0
+artistic-1.0: artistic license 1 0
+python-2.0: python software foundation license [version] [2]; psf license; psfl
+postgresql: postgresql license
+ofl-1.1: sil open font license [version|v] [1] [1]; ofl 1 1
+eupl-1.2: european union public license [version|v] [1] [2]; european union public licence [version|v] [1] [2]; eupl 1 2; eupl v1 2
+odbl-1.0: open database license [v|version] [1] [0]; open data commons open database license; odbl
+odc-by-1.0: open data commons attribution license
+pddl-1.0: public domain dedication and license; pddl
+ms-pl: microsoft public license
+ms-rl: microsoft reciprocal license
+gfdl: gnu free documentation license; gfdl
+ecl-2.0: educational community license
+upl-1.0: universal permissive license
+afl-3.0: academic free license
+osl-3.0: open software license [version|v] 3 [0]
+cpl-1.0: common public license
+ncsa: university of illinois ncsa open source license
+openssl: openssl license
+php-3.01: php license
+ruby: ruby license
+vim: vim license
+w3c: w3c software notice and license
+busl-1.1: business source license
+sspl-1.0: server side public license
+elastic-2.0: elastic license 2 0
+cecill-2.1: cecill free software license agreement
+mulan-2.0: mulan permissive software license
+blueoak-1.0.0: blue oak model license
+openrail: openrail license; responsible ai license
+"""
+# What the licenses themselves say, for those that do not give their name.
+BODIES = """
+mit: permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files
+isc: permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted
+bsd: redistribution and use in source and binary forms with or without modification are permitted
+bsd-3-clause: may be used to endorse or promote products derived from this software without specific prior written permission
+bsd-4-clause: all advertising materials mentioning features or use of this software must display
+unlicense: this is free and unencumbered software released into the public domain
+zlib: altered source versions must be plainly marked as such and must not be misrepresented as being the original software
+boost-1.0: permission is hereby granted free of charge to any person or organization obtaining a copy of the software and accompanying documentation
+apache-2.0: unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis
+gpl: this program is free software you can redistribute it and or modify it
+lgpl: this library is free software you can redistribute it and or modify it
+mpl-2.0: this source code form is subject to the terms of the mozilla public license v 2 0
+wtfpl: you just do what the fuck you want to
+cc0-1.0: has waived all copyright and related or neighboring rights
+"""
+# Identifiers of the SPDX list, each found after its tag and after "licensed under".
+SPDX = """
+0BSD AFL-2.1 AFL-3.0 AGPL-1.0 AGPL-3.0 AGPL-3.0-only AGPL-3.0-or-later Apache-1.0 Apache-1.1 Apache-2.0 APSL-2.0
+Artistic-1.0 Artistic-2.0 BlueOak-1.0.0 BSD-1-Clause BSD-2-Clause BSD-2-Clause-Patent BSD-3-Clause BSD-3-Clause-Clear
+BSD-4-Clause BSL-1.0 BUSL-1.1 CC0-1.0 CDDL-1.0 CDDL-1.1 CECILL-2.1 CECILL-B CECILL-C CPL-1.0 ECL-2.0 EFL-2.0
+Elastic-2.0 EPL-1.0 EPL-2.0 EUPL-1.1 EUPL-1.2 FTL GFDL-1.2 GFDL-1.3 GPL-1.0 GPL-2.0 GPL-2.0-only GPL-2.0-or-later
+GPL-3.0 GPL-3.0-only GPL-3.0-or-later HPND ICU IJG IPL-1.0 ISC LGPL-2.0 LGPL-2.0-only LGPL-2.0-or-later LGPL-2.1
+LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later Libpng LPPL-1.3c MIT MIT-0 MPL-1.0 MPL-1.1
+MPL-2.0 MS-PL MS-RL MulanPSL-2.0 NCSA ODbL-1.0 ODC-By-1.0 OFL-1.1 OpenSSL OSL-3.0 PDDL-1.0 PHP-3.01 PostgreSQL
+PSF-2.0 Python-2.0 QPL-1.0 Ruby SSPL-1.0 Unicode-DFS-2016 Unlicense UPL-1.0 Vim W3C WTFPL X11 Zlib ZPL-2.1
+"""
+CREATIVE = {
+    "by": "attribution", "by-sa": "attribution sharealike", "by-nc": "attribution noncommercial", "by-nd": "attribution noderivatives",
+    "by-nc-sa": "attribution noncommercial sharealike", "by-nc-nd": "attribution noncommercial noderivatives",
+}
+# How a license is granted: the wording before its name, and how sure the reading is.
 GRANTS = [
-    (r"spdx license identifier ", 1.0),
-    (r"licensed (?:to you )?under (?:the )?(?:terms of (?:the )?)?", 0.95),
+    # The second branch finds the further licenses of an expression such as "MIT OR Apache-2.0".
+    (r"(?:spdx license identifier |(?<= spdx license identifier .{1,60} (?:or|and) ))", 1.0),
+    (r"licensed (?:to you )?under (?:the |an? )?(?:terms of (?:the )?)?", 0.95),
     (r"(?:re)?distributed under (?:the )?(?:terms (?:and conditions )?of (?:the )?)?", 0.9),
     (r"(?:released|available|published|provided|offered) under (?:the )?(?:terms of (?:the )?)?", 0.9),
     (r"subject to (?:the )?(?:terms (?:and conditions )?of (?:the )?)?", 0.8),
     (r"", 0.6),
 ]
+# Words that say little: a rule is looked for by another of its words if it has one.
+USUAL = set("a and any are as by clause commons copy data free general identifier is it license licensed mit of open or public software source the this to under use version with you".split())
+
+
+def signatures() -> list[tuple[str, str, str, float]]:
+    """Label, keyword, pattern and sureness of every rule; all that a pattern matches has its keyword as a word."""
+    wordings = [(label, text, "", 0.6) for label, text in wordings_of(NAMES)]
+    wordings += [(label, text, "", 0.9) for label, text in wordings_of(BODIES)]
+    for name in SPDX.split():
+        words = re.sub("[^a-z0-9]+", " ", name.lower())
+        label = {"x11": "mit", "bsl-1.0": "boost-1.0", "psf-2.0": "python-2.0"}.get(name.lower(), re.sub("-(only|or-later)$", "", name.lower()))
+        wordings += [(label, f"spdx license identifier {words}", GRANTS[0][0], 1.0), (label, f"licensed under {words}", GRANTS[1][0], 0.95)]
+    for short, full in CREATIVE.items():
+        for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
+            number = version.replace(".", " ")
+            for text in (f"cc {short.replace('-', ' ')} {number}", f"creative commons {full} {number} [international|unported|generic] [license]"):
+                wordings.append((f"cc-{short}-{version}", text, "", 0.6))
+    found = []
+    for label, text, grant, sure in wordings:
+        needed = re.sub(r"\[[^]]*\]", "", text).split()
+        keyword = max(needed, key=lambda word: (word not in USUAL and not word.isdigit(), len(word)))
+        if grant:
+            name = text.removeprefix("spdx license identifier ").removeprefix("licensed under ")
+            pattern = grant + name
+        else:
+            pattern = "".join(f"(?: (?:{part[1:-1]}))?" if part[0] == "[" else f" {part}" for part in text.split())
+            pattern = f"(?:{'|'.join(g for g, _ in GRANTS[1:-1])})?" + (pattern[1:] if pattern[0] == " " else re.sub(r"^\(\?: (.*?)\)\? ", r"(?:\1 )?", pattern))
+        found.append((label, keyword, f"(?<= ){pattern}(?= )", sure))
+    return found
+
+
+def wordings_of(table: str) -> list[tuple[str, str]]:
+    return [(label, text.strip()) for label, texts in (line.split(": ") for line in table.strip().splitlines()) for text in texts.split(";")]
 
 
 def spans(text: Column, pattern: Column) -> Column:
@@ -74,13 +170,10 @@ def spans(text: Column, pattern: Column) -> Column:
 
 
 def rules() -> Column:
-    """All rules as an array, by priority: every way to grant each license."""
+    """All rules as an array."""
     return F.array(*[
-        F.struct(
-            F.lit(priority).alias("priority"), F.lit(label).alias("label"), F.lit(sure).alias("sure"),
-            F.lit(f" {keyword}").alias("keyword"), F.lit(f"(?<= ){grant}{name}(?= )").alias("pattern"),
-        )
-        for priority, (grant, sure) in enumerate(GRANTS) for label, keyword, name in LICENSES
+        F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure"))
+        for label, keyword, pattern, sure in signatures()
     ])
 
 
@@ -97,20 +190,26 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     phrases = rf"(?<= )(?:{'|'.join(BASE)})(?= )"
     texts = docs.select(F.col("doc_id").cast("long"), F.translate(F.coalesce("text", F.lit("")), upper, lower).alias("text"))
-    gate = F.col("text").rlike("licen[sc]e|cc0|wtfpl|creative")
-    joined = texts.select(
+    words = F.regexp_extract_all("text", F.lit(WORD), F.lit(0))
+    keywords = F.array(*[F.lit(k) for k in sorted({keyword for _, keyword, _, _ in signatures()} | {p.split()[0] for p in BASE})])
+    joined = texts.select("doc_id", words.alias("split")).select(
         "doc_id",
-        F.regexp_count("text", F.lit(WORD)).cast("long").alias("n_words"),
-        F.when(gate, F.concat(F.lit(" "), F.array_join(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), " "), F.lit(" "))).alias("words"),
-    )
+        F.size("split").cast("long").alias("n_words"),
+        F.array_intersect(keywords, F.col("split")).alias("present"),
+        F.concat(F.lit(" "), F.array_join("split", " "), F.lit(" ")).alias("joined"),
+    ).withColumn("words", F.when(F.size("present") > 0, F.col("joined"))).drop("joined")
     before = lambda end: F.length(F.regexp_replace(F.substring("words", F.lit(1), end), "[^ ]", "")).cast("long") - 1
-    possible = F.filter(rules(), lambda r: F.contains(F.col("words"), r["keyword"]))
-    found = F.flatten(F.transform(possible, lambda r: F.transform(spans(F.col("words"), r["pattern"]), lambda s: F.struct(
-        r["priority"].alias("priority"), r["label"].alias("label"), r["sure"].alias("sure"), s["start"].alias("start"), s["end"].alias("end")
-    ))))
+    possible = F.filter(rules(), lambda r: F.array_contains("present", r["keyword"]))
+    granted = lambda r, s: F.coalesce(*[
+        F.when(F.substring(F.col("words"), s["start"] + 1, s["end"] - s["start"]).rlike(f"^{grant}"), F.greatest(r["sure"], F.lit(sure)))
+        for grant, sure in GRANTS[:-1]
+    ], r["sure"])
+    found = F.when(F.col("words").isNotNull(), F.flatten(F.transform(possible, lambda r: F.transform(spans(F.col("words"), r["pattern"]), lambda s: F.struct(
+        r["label"].alias("label"), granted(r, s).alias("sure"), s["start"].alias("start"), s["end"].alias("end")
+    )))))
     placed = joined.withColumn("base", spans(F.col("words"), F.lit(phrases))).withColumn("found", found)
     contained = lambda d: F.exists("found", lambda e: (
-        (e["start"] <= d["start"]) & (e["end"] >= d["end"]) & (e["end"] - e["start"] > d["end"] - d["start"]) & (e["priority"] <= d["priority"])
+        (e["start"] <= d["start"]) & (e["end"] >= d["end"]) & (e["end"] - e["start"] > d["end"] - d["start"])
     ))
     kept = placed.withColumn("found", F.filter("found", lambda d: ~contained(d)))
     phrase_at = lambda s: F.substring(F.col("words"), s["start"] + 1, s["end"] - s["start"])
