@@ -68,6 +68,13 @@ def test_short_names_identifiers_and_license_texts(documents):
     assert all((got[i].score > 0) == bool(label) for i, label in enumerate(notices.values()))
 
 
+def test_expat_and_x11_licenses_are_found(documents):
+    got = licenses.scan_licenses(documents([(1, "the Expat License"), (2, "X11 License")])).collect()
+    assert [r.labels for r in got] == ["mit", "mit"]
+    for _, keyword, pattern, _ in licenses.signatures():
+        assert not re.search(r"\(\?:[^()]*\b" + keyword + r"\b[^()]*\)\?", pattern) and re.search(rf"\b{keyword}\b", pattern)
+
+
 def test_main_text_of_a_page():
     # An invented page with the usual surroundings of an article.
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href=x>Home</a></ul></nav>

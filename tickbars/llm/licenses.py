@@ -23,7 +23,7 @@ NAMES = """
 apache-2.0: apache [software] license [version|v] 2 [0]; apache license v2 [0]; apache 2 0 license; apache v2 license; asl 2 0
 apache-1.1: apache [software] license [version|v] 1 1; apache 1 1 license
 apache-1.0: apache [software] license [version|v] 1 0
-mit: mit license; mit open source license; mit style license; mit x11 license; mit expat license; mit licensed; mit licence
+mit: mit license; mit open source license; mit style license; expat license; x11 license; mit x11 license; mit expat license; mit licensed; mit licence
 mit-0: mit no attribution; mit 0 license
 isc: isc license; isc licence; isc licensed
 bsd-2-clause: simplified bsd license; bsd 2 clause; 2 clause bsd; freebsd license; two clause bsd
