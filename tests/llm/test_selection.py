@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tickbars.llm import jobs, licenses, page_text, quality, topk
+from tickbars.llm import jobs, licenses, page_text, quality, topk, toxicity
 
 
 def test_quality_counts_and_verdicts(documents, odd_rows, spark, data_root):
@@ -137,16 +137,22 @@ def test_stages_tell_documents_apart_that_share_an_id(spark, documents, small, m
     docs = documents(rows)
     texts = lambda df: sorted(r.text for r in df.collect())
     assert texts(corpus_pipeline.drop_near_duplicates(spark, docs, small)) == sorted([*clean[:4], "junk"])
-    monkeypatch.setattr(corpus_pipeline.toxicity, "train_toxicity", lambda *_: None)
-    verdict = F.col("text") == "junk"
-    score = lambda docs, model, carry: docs.select("doc_id", verdict.cast("int").alias("predicted"), *carry)
-    judge = lambda docs, carry: docs.select("doc_id", (~verdict).alias("kept"), *carry)
-    monkeypatch.setattr(corpus_pipeline.toxicity, "score_toxicity", score)
-    monkeypatch.setattr(corpus_pipeline.quality, "judge_quality", judge)
+    slots = np.array(toxicity.word_slots("junk")[:1])
+    monkeypatch.setattr(toxicity, "train_toxicity", lambda *_: toxicity.ToxicityModel(slots, np.array([20.0]), -9.0))
     for stage in (corpus_pipeline.drop_toxic, corpus_pipeline.drop_low_quality):
         assert texts(stage(spark, docs, small)) == sorted([*clean[:4], clean[3]])
 
 
+def test_stages_take_columns_named_like_their_own(spark, documents, small):
+    names = ["listed_doc_id", "listed_id", "cut_text", "cut", "text_sha256", "listed_sha256", "doc", "kept", "predicted"]
+    docs = documents([(1, "a few words " * 30), (2, "other words, " * 30), (2, "other words, " * 30), (3, None)])
+    docs = docs.select("*", *[F.lit(n).alias(n) for n in names if n not in docs.columns])
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, small)
+        assert kept.dtypes == docs.dtypes
+        assert all(r[n] in (n, "x") for r in kept.collect() for n in names)
+
+
 def test_cut_texts_reach_only_their_own_document(spark, documents, small):
     draw = random.Random(6)
     passage, other, third = ("".join(draw.choices("abcdefgh ", k=150)) for _ in range(3))

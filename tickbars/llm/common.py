@@ -87,6 +87,29 @@ def fields(df: DataFrame, columns: Iterable[str]) -> str:
     return "".join(f", `{c}` {df.schema[c].dataType.simpleString()}" for c in columns)
 
 
+def tuples(batch: pa.RecordBatch, columns: Iterable[int]) -> Iterator[tuple]:
+    """The rows of a batch, a few at a time, so that long texts are not all held as Python objects."""
+    for start in range(0, batch.num_rows, 256):
+        part = batch.slice(start, 256)
+        yield from zip(*(part.column(i).to_pylist() for i in columns))
+
+
+def filter_rows(df: DataFrame, columns: list[str], keep: Callable[[Iterable[tuple]], Iterable[bool]]) -> DataFrame:
+    """The rows of ``df`` that ``keep`` approves, with all columns as they are.
+
+    ``keep`` turns tuples of ``columns`` into one truth value each.  The other
+    columns pass by untouched, whatever their names, and nothing is shuffled.
+    """
+    ship_package(df.sparkSession.sparkContext)
+    places = [df.columns.index(c) for c in columns]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(keep(tuples(batch, places)), pa.bool_()))
+
+    return df.mapInArrow(run, df.schema)
+
+
 def map_rows(
     df: DataFrame,
     columns: list[str],
@@ -104,14 +127,8 @@ def map_rows(
     arrow = to_arrow_schema(target)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def read() -> Iterator[tuple]:
-            for batch in batches:
-                for start in range(0, batch.num_rows, 256):
-                    part = batch.slice(start, 256)
-                    yield from zip(*(part.column(i).to_pylist() for i in range(part.num_columns)))
-
         held: list[tuple] = []
-        for row in rows(read()):
+        for row in rows(row for batch in batches for row in tuples(batch, range(batch.num_columns))):
             held.append(row)
             if len(held) >= batch_rows:
                 yield to_batch(held)

@@ -13,15 +13,16 @@ from __future__ import annotations
 import sys
 import unicodedata
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.common import fields, map_rows, ship_package
+from tickbars.llm.common import filter_rows, map_rows, ship_package
 from tickbars.session import materialize
 
 # The most frequent words of each language.
@@ -116,47 +117,74 @@ def references(profiles: DataFrame) -> tuple[dict[str, np.ndarray], dict[str, np
     )
 
 
-def judge_quality(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+COUNTS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
+
+
+def base_failed(n_words: int, n_repeat_words: int) -> bool:
+    """Whether a text is too short (under 10 words) or repeats more than a fifth of its words."""
+    return n_words < 10 or 100 * n_repeat_words > 20 * n_words
+
+
+def profiles_of(docs: DataFrame) -> DataFrame:
+    """doc_id, lang, the counts and both histograms of every document."""
+
+    def rows(source: Iterable[tuple]) -> Iterator[tuple]:
+        for doc_id, lang, text in source:
+            found = profile(text)
+            yield doc_id, lang, *found[:5], base_failed(found[0], found[4]), *found[5:]
+
+    schema = f"doc_id long, lang string, {COUNTS}, classes array<int>, common array<int>"
+    return map_rows(docs, ["doc_id", "lang", "text"], rows, schema)
+
+
+def with_verdicts(frame: pd.DataFrame, known: tuple[dict[str, np.ndarray], dict[str, np.ndarray]]) -> pd.DataFrame:
+    """Profiles with char_distance and word_distance to the nearest of the ``known`` references, and kept."""
+    far = [pd.Series(np.nan, frame.index), pd.Series(np.nan, frame.index)]
+    if len(frame):
+        enough = (frame["classes"].map(sum) >= MIN_CHARACTERS, frame["n_words"] >= MIN_WORDS)
+        for i, column in enumerate(("classes", "common")):
+            if known[i]:
+                rows = shares(frame[column])
+                nearest = np.min([js_distance(rows, r) for r in known[i].values()], axis=0)
+                far[i] = pd.Series(nearest, frame.index).where(enough[i] & frame["lang"].isin(list(known[i])))
+    strays = (far[0] > MAX_CHARACTER_DISTANCE) | ((far[0] + far[1]) / 2 > MAX_MEAN_DISTANCE)
+    return frame.assign(char_distance=far[0], word_distance=far[1], kept=~frame["base_failed"].astype(bool) & ~strays)
+
+
+def judge_quality(docs: DataFrame) -> DataFrame:
     """Defect counts of every document and whether to keep it.
 
     Returns doc_id, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed (under 10 words, or over 20 % repeated ones),
     char_distance and word_distance (to the nearest language; null for texts
     under the minimum length and where the text's own language has no such
-    reference), kept and the columns of ``docs`` that ``carry``
-    names.  Null and empty texts fail.  Without
-    a reference for its language, the base rules decide on a text alone.  Repeated rows are
+    reference) and kept.  Null and empty texts fail.  Without a reference for
+    its language, the base rules decide on a text alone.  Repeated rows are
     judged each.
     """
-
-    def rows(source: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, lang, text, *carried in source:
-            found = profile(text)
-            yield doc_id, lang, *found[:5], found[0] < 10 or 100 * found[4] > 20 * found[0], *found[5:], *carried
-
-    counts = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean"
-    profiles = materialize(map_rows(
-        docs, ["doc_id", "lang", "text", *carry], rows,
-        f"doc_id long, lang string, {counts}, classes array<int>, common array<int>" + fields(docs, carry),
-    ))
+    profiles = materialize(profiles_of(docs))
     known = references(profiles)
     ship_package(docs.sparkSession.sparkContext)
 
     def verdicts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            far = [pd.Series(np.nan, frame.index), pd.Series(np.nan, frame.index)]
-            if len(frame):
-                enough = (frame["classes"].map(sum) >= MIN_CHARACTERS, frame["n_words"] >= MIN_WORDS)
-                for i, column in enumerate(("classes", "common")):
-                    if known[i]:
-                        rows = shares(frame[column])
-                        nearest = np.min([js_distance(rows, r) for r in known[i].values()], axis=0)
-                        far[i] = pd.Series(nearest, frame.index).where(enough[i] & frame["lang"].isin(list(known[i])))
-            strays = (far[0] > MAX_CHARACTER_DISTANCE) | ((far[0] + far[1]) / 2 > MAX_MEAN_DISTANCE)
-            yield frame.drop(columns=["lang", "classes", "common"]).assign(
-                char_distance=far[0], word_distance=far[1], kept=~frame["base_failed"] & ~strays
-            )
-
-    return profiles.mapInPandas(
-        verdicts, f"doc_id long, {counts}, char_distance double, word_distance double, kept boolean" + fields(docs, carry)
-    )
+            yield with_verdicts(frame, known).drop(columns=["lang", "classes", "common"])
+
+    return profiles.mapInPandas(verdicts, f"doc_id long, {COUNTS}, char_distance double, word_distance double, kept boolean")
+
+
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` would keep, with all their columns.
+
+    Texts are read twice, for the references and for the verdicts, and never shuffled.
+    """
+    known = references(profiles_of(docs))
+
+    def keep(source: Iterable[tuple]) -> Iterator[bool]:
+        names = ["lang", "n_words", "base_failed", "classes", "common"]
+        while part := list(islice(source, 500)):
+            found = [(lang, profile(text)) for lang, text in part]
+            frame = pd.DataFrame([(lang, f[0], base_failed(f[0], f[4]), f[5], f[6]) for lang, f in found], columns=names)
+            yield from with_verdicts(frame, known)["kept"].tolist()
+
+    return filter_rows(docs, ["lang", "text"], keep)

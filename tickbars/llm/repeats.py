@@ -29,7 +29,7 @@ from tickbars.llm.common import map_rows, release_shuffles, remove_folder, ship_
 from tickbars.session import materialize, new_folder
 
 GROUP = 32
-CHUNK = 1 << 22
+CHUNK = 1 << 19
 
 
 def anchors(data: bytes, length: int) -> Iterator[tuple[int, int, int, int]]:
@@ -70,12 +70,13 @@ def repeated_windows(strings: list[bytes], anchor_at: np.ndarray, rank: np.ndarr
     ``common`` holds the shared prefix of each string and its neighbour before.
     """
     n, left = len(strings), length - GROUP
-    sizes = np.array([len(s) for s in strings])
-    columns = np.full((left + length, n), 256, np.uint16)  # 256: no symbol here, equal to nothing
-    owner = np.repeat(np.arange(n), sizes)
-    inside = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    columns[inside + np.repeat(left - anchor_at, sizes), owner] = np.frombuffer(b"".join(strings), np.uint8)
-    order, common = np.arange(n), np.zeros(n, np.int16)
+    rows = np.full((n, left + length), 256, np.uint16)  # 256: no symbol here, equal to nothing
+    for row, string, at in zip(rows, strings, (left - anchor_at).tolist()):
+        row[at : at + len(string)] = np.frombuffer(string, np.uint8)
+    columns = np.ascontiguousarray(rows.T)
+    del rows
+    anchor_at, rank = anchor_at.astype(np.int32), rank.astype(np.int32)
+    order, common = np.arange(n, dtype=np.int32), np.zeros(n, np.int16)
     found: list[tuple[np.ndarray, np.ndarray]] = []
     for column in range(left + length - 1, -1, -1):
         symbols = columns[column, order]
@@ -90,7 +91,7 @@ def repeated_windows(strings: list[bytes], anchor_at: np.ndarray, rank: np.ndarr
             later = order[rank[order] > lowest]
             found.append((later, column - left + anchor_at[later]))
     if not found:
-        return np.array([], int), np.array([], int)
+        return np.array([], np.int32), np.array([], np.int32)
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
 
 
@@ -160,7 +161,7 @@ def anchored_strings(docs: DataFrame, shared: DataFrame, length: int) -> DataFra
     )
 
 
-def spans_by_transform(strings: DataFrame, length: int, block: int = 100_000) -> DataFrame:
+def spans_by_transform(strings: DataFrame, length: int, block: int = 30_000) -> DataFrame:
     """Repeated spans (doc, text_key, start, end) of distinct strings, each at its first place.
 
     Strings are dealt out by anchor and come sorted, so a task holds one block

@@ -15,7 +15,7 @@ text is not toxic for its length.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.common import Memo, fields, map_rows
+from tickbars.llm.common import Memo, filter_rows, map_rows
 
 SIGNS = ".,;:!?'\"()[]{}<>|#*$%&-_/\\+=~`@^"
 SLOTS = 1 << 22
@@ -179,11 +179,10 @@ def train_toxicity(
     return ToxicityModel(chosen, slope * weights[:-1], float(slope * weights[-1] + shift))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, carry: Sequence[str] = ()) -> DataFrame:
+def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Score every whole document.
 
-    Returns doc_id, score (0 to 1), predicted (1 from ``threshold`` on) and
-    the columns of ``docs`` that ``carry`` names.
+    Returns doc_id, score (0 to 1) and predicted (1 from ``threshold`` on).
     Null and empty texts get the score of a text without any known feature;
     repeated rows are scored each.
     """
@@ -191,8 +190,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
     def rows(source: Iterable[tuple]) -> Iterator[tuple]:
         scorer = shared.value.scorer()
-        for doc_id, text, *carried in source:
+        for doc_id, text in source:
             score = scorer(text)
-            yield doc_id, score, int(score >= threshold), *carried
+            yield doc_id, score, int(score >= threshold)
 
-    return map_rows(docs, ["doc_id", "text", *carry], rows, "doc_id long, score double, predicted int" + fields(docs, carry))
+    return map_rows(docs, ["doc_id", "text"], rows, "doc_id long, score double, predicted int")
+
+
+def keep_clean(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns; nothing is shuffled."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    scorers: list[Scorer] = []  # one for each task, kept for all its batches
+
+    def keep(source: Iterable[tuple]) -> Iterator[bool]:
+        if not scorers:
+            scorers.append(shared.value.scorer())
+        return (scorers[0](text) < threshold for (text,) in source)
+
+    return filter_rows(docs, ["text"], keep)
