@@ -10,9 +10,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import byte_bpe, licenses, packing, page_text, quality, repeats, simhash, token_counts, topk, toxicity
+from tickbars.llm import (
+    byte_bpe, divergence, licenses, packing, page_text, quality, repeats, simhash, token_counts, topk, toxicity, url_rules
+)
 from tickbars.llm.common import tokenizer_folder
 
+# The longest rule that fits a URL decides; it holds for subdomains too.
+URL_RULES = [
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+]
+
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -84,3 +95,15 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents by SimHash of three-word shingles."""
     return simhash.near_duplicates(read(spark, data_dir, "documents")).drop("root")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which pages to allow or block by URL; the pages that a listed rule decides teach the rules for all others."""
+    pages = read(spark, data_dir, "pages")
+    mined = url_rules.mine_rules(url_rules.listed_verdicts(pages, URL_RULES))
+    return url_rules.judge_urls(pages, URL_RULES, mined).drop("by")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of every source differ from its language's other sources, and by which terms."""
+    return divergence.audit_sources(read(spark, data_dir, "documents"))
