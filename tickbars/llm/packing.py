@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import json
 import zlib
-from bisect import bisect_left, insort
+from bisect import bisect_left, bisect_right, insort
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.byte_bpe import ByteBPE, in_blocks
-from tickbars.llm.common import map_rows, read_bytes, ship_package
+from tickbars.llm.common import map_rows, read_bytes
 from tickbars.operators.ordering import number_rows
 from tickbars.session import materialize
 
@@ -210,30 +210,32 @@ def pack(pieces: DataFrame, length: int = 2048) -> DataFrame:
     """Give every piece its sequence and its offset there.
 
     ``pieces`` has doc_id, piece and length (at most ``length``).  All its
-    columns stay, and sequence_id and offset (long) are added.  Offsets have
-    no gaps and start at 0.  Many pieces of one length, such as copies, are
-    spread over tasks like any others.
+    columns stay, but packed_ids, which becomes ids, the tokens themselves;
+    sequence_id and offset (long) are added.  Offsets have no gaps and start at
+    0.  Many pieces of one length, such as copies, are spread over tasks like
+    any others.
     """
-    if pieces.isEmpty():
-        return pieces.select("*", F.lit(0).cast("long").alias("sequence_id"), F.lit(0).cast("long").alias("offset"))
     histogram = np.zeros(length + 1, np.int64)
     for size, n in pieces.groupBy("length").count().collect():  # at most ``length`` rows
         histogram[size] = n
     runs = plan_runs(histogram).sort_values("length", kind="stable")
-    begins = (runs["n"].cumsum() - runs["n"]).to_numpy()
-    shared = pieces.sparkSession.sparkContext.broadcast((begins, runs["sequence"].to_numpy(), runs["offset"].to_numpy()))
+    begins = (runs["n"].cumsum() - runs["n"]).tolist()
+    shared = pieces.sparkSession.sparkContext.broadcast((begins, runs["sequence"].tolist(), runs["offset"].tolist()))
     numbered = number_rows(pieces, [F.col("length"), F.col("doc_id"), F.col("piece")], "position")
-    ship_package(pieces.sparkSession.sparkContext)
+    places = [c for c in pieces.columns if c != "packed_ids"]
+    packed = ["packed_ids"] if "packed_ids" in pieces.columns else []
 
-    def look_up(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def look_up(source: Iterable[tuple]) -> Iterator[tuple]:
         begins, sequences, offsets = shared.value
-        for frame in frames:
-            position = frame.pop("position").to_numpy() - 1
-            run = np.searchsorted(begins, position, "right") - 1
-            yield frame.assign(sequence_id=sequences[run] + position - begins[run], offset=offsets[run])
+        unpack = zstandard.ZstdDecompressor()
+        for position, *row in source:
+            run = bisect_right(begins, position - 1) - 1
+            ids = [unpack_ids(row.pop(), unpack)] if packed else []
+            yield *row, sequences[run] + position - 1 - begins[run], offsets[run], *ids
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema)
-    return numbered.mapInPandas(look_up, f"{schema}, sequence_id long, offset long")
+    schema = ", ".join(f"`{c}` {pieces.schema[c].dataType.simpleString()}" for c in places)
+    schema += ", sequence_id long, offset long" + ", ids array<int>" * len(packed)
+    return map_rows(numbered, ["position", *places, *packed], look_up, schema, 500 if packed else 10_000)
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = 2048, with_ids: bool = True) -> DataFrame:
@@ -243,15 +245,4 @@ def pack_documents(docs: DataFrame, vocabulary_path: str, length: int = 2048, wi
     unless ``with_ids`` is off, ids: the piece's tokens.  A sequence is the ids
     of its rows in the order of their offsets.  Repeated rows are packed each.
     """
-    packed = pack(materialize(token_pieces(docs, vocabulary_path, length, with_ids=with_ids)), length)
-    if not with_ids:
-        return packed
-
-    def rows(source: Iterable[tuple]) -> Iterator[tuple]:
-        unpack = zstandard.ZstdDecompressor()
-        for *place, ids in source:
-            yield *place, unpack_ids(ids, unpack)
-
-    places = [c for c in packed.columns if c != "packed_ids"]
-    schema = ", ".join(f"{c} {packed.schema[c].dataType.simpleString()}" for c in places)
-    return map_rows(packed, [*places, "packed_ids"], rows, f"{schema}, ids array<int>", 500)
+    return pack(materialize(token_pieces(docs, vocabulary_path, length, with_ids=with_ids)), length)
