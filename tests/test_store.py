@@ -11,9 +11,9 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tests.test_worked_day import page_rows
 from tickbars.operators.ingest import quote_outcomes
-from tickbars.operators.maintenance import append_ticks, dedup_tier, refresh_bars
+from tickbars.operators.maintenance import BAR_TIERS, append_bars, append_ticks, compact, current_bars, dedup_tier, refresh_bars
 from tickbars.sources.files import read_table
-from tickbars.sources.schemas import PAGE_SCHEMA
+from tickbars.sources.schemas import PAGE_SCHEMA, SERIES_SCHEMA
 from tickbars.sources.store import TierStore
 from tickbars.streaming.flows import file_stream, stream_ticks
 
@@ -87,7 +87,6 @@ def test_stream_ingest_counts_a_replayed_page_once(spark, workdir):
 
 
 def test_stream_of_split_ticks_with_restart_equals_one_refresh(spark, odd, workdir):
-    from tickbars.sources.schemas import SERIES_SCHEMA
     from tickbars.streaming.flows import stream_bars
 
     landed = StructType(SERIES_SCHEMA.fields + [StructField("batch", IntegerType())])
@@ -111,11 +110,26 @@ def test_stream_of_split_ticks_with_restart_equals_one_refresh(spark, odd, workd
             continue  # two files arrive while the stream is stopped
         source = file_stream(spark, landing, landed, "*.parquet", max_files_per_trigger=1).drop("batch")
         stream_bars(source, streamed, checkpoint, {"availableNow": True}).awaitTermination()
+        if n == 0:
+            files = {name: files_by_partition(streamed.path(name)) for name in BAR_TIERS}
+            assert streamed.read("arrivals").count() <= part.count()  # what is written follows the batch
+    assert files == {name: files_by_partition(streamed.path(name)) for name in BAR_TIERS}
     refresh_bars(batch, ticks)
-    for name in ("minute_bars", "five_minute_bars"):
-        got = sorted((tuple(r) for r in streamed.read(name).collect()), key=repr)
-        want = sorted((tuple(r) for r in batch.read(name).collect()), key=repr)
-        assert got == want, name
+    rows = lambda df: sorted((tuple(r) for r in df.select("id", "code", "value", "datetime", "date").collect()), key=repr)
+    want = {name: rows(batch.read(name)) for name in BAR_TIERS}
+    assert {name: rows(current_bars(streamed, name)) for name in BAR_TIERS} == want
+    append_bars(streamed, parts[0], 0)  # a micro-batch that is run again
+    assert compact(streamed) and not compact(streamed)
+    assert {name: rows(streamed.read(name)) for name in BAR_TIERS} == want
+
+
+def test_a_later_batch_wins_where_ids_are_equal(spark, workdir):
+    store = TierStore(spark, workdir)
+    at = dt.datetime(2027, 1, 5, 9, 1)
+    tick = lambda value: spark.createDataFrame([(7, "a", value, at)], "id long, code string, value double, datetime timestamp_ntz")
+    for batch, value in enumerate((1.0, None, 3.0)):
+        append_bars(store, tick(value), batch)
+        assert [r["value"] for r in current_bars(store, "five_minute_bars").collect()] == [value]
 
 
 def test_append_series_keeps_duplicates_and_existing_files(spark, small, workdir):
@@ -175,7 +189,6 @@ def test_keyed_stream_views_survive_batches_and_a_restart(spark, odd, workdir):
     # the second page batch also replays some pages of the first
     page_parts[1] = page_parts[1].unionByName(page_parts[0].where(F.col("status") != 200))
     tick_parts = [ticks.where(F.col("id") <= tick_cut), ticks.where(F.col("id") > tick_cut)]
-    from tickbars.sources.schemas import SERIES_SCHEMA
 
     page_schema = StructType(PAGE_SCHEMA.fields + [StructField("batch", IntegerType())])
     tick_schema = StructType(SERIES_SCHEMA.fields + [StructField("batch", IntegerType())])
@@ -231,8 +244,8 @@ def test_whole_flow_stream_equals_one_batch_refresh(spark, odd, workdir):
         stream_pages_to_bars(source, streamed, checkpoint, {"availableNow": True}).awaitTermination()
     refresh_bars(batch, tick_rows(quote_outcomes(archive)))
     for name in ("minute_bars", "five_minute_bars"):
-        got = sorted((tuple(r) for r in streamed.read(name).collect()), key=repr)
-        want = sorted((tuple(r) for r in batch.read(name).collect()), key=repr)
+        got = sorted((tuple(r) for r in current_bars(streamed, name).select(SERIES_SCHEMA.fieldNames()).collect()), key=repr)
+        want = sorted((tuple(r) for r in batch.read(name).select(SERIES_SCHEMA.fieldNames()).collect()), key=repr)
         assert got == want, name
     ingested = sorted(r["id"] for r in streamed.read("ticks").collect())
     assert ingested == sorted(r["id"] for r in tick_rows(quote_outcomes(archive)).collect())

@@ -3,8 +3,12 @@
 All jobs work on a :class:`~tickbars.sources.store.TierStore`.  Upserts
 replace only the date partitions they touch (dynamic partition overwrite,
 swapped in at commit, so they may read the table they rewrite).  Dedup does
-the same for all dates, and retention only empties expired partitions, so a
+the same for the dates that hold duplicates, and retention only empties expired partitions, so a
 write that fails leaves every kept row stored.
+
+A stream appends its bars (:func:`append_bars`) in place of rewriting a day
+for each micro-batch.  :func:`current_bars` reads a tier as if they were merged,
+and :func:`compact` merges them.
 """
 
 from __future__ import annotations
@@ -26,10 +30,12 @@ from tickbars.operators.rollups import (
     one_minute_bars,
 )
 from tickbars.session import materialize
-from tickbars.sources.store import TIERS, TierStore
+from tickbars.sources.store import PARTITION, TIERS, TierStore, off_dates, on_dates
 
 log = logging.getLogger(__name__)
 
+BAR_TIERS = ("minute_bars", "five_minute_bars")
+
 
 def with_date(bars: DataFrame) -> DataFrame:
     """Add the partition column: the calendar date of ``datetime``."""
@@ -89,12 +95,48 @@ def refresh_bars(store: TierStore, ticks: DataFrame, dates: Sequence | None = No
     return dates
 
 
-def refresh_minute_bars(store: TierStore, ticks: DataFrame) -> list:
-    """Upsert a batch of ticks into the one-minute tier only."""
-    ticks = ticks.select("id", "code", "value", "datetime")
-    dates = tick_dates(ticks)
+def append_bars(store: TierStore, ticks: DataFrame, batch: int) -> None:
+    """Append the one-minute bars of a batch of ticks, to be merged later.
+
+    What is written follows the batch, not the days it touches.  ``batch`` must
+    rise from call to call: where two bars carry the same id, the later batch
+    wins.  Appending a batch twice changes no result.
+    """
+    store.append("arrivals", with_date(one_minute_bars(ticks)).withColumn("batch", F.lit(batch).cast("long")))
+
+
+def merged_tiers(store: TierStore, arrivals: DataFrame, dates: Sequence) -> dict[str, DataFrame]:
+    """Both bar tiers on ``dates`` with the appended bars merged in, as :func:`refresh_bars` would store them."""
+    # One rank for id and batch; ids have at most 19 digits, and stored bars come before any batch.
+    ranked = store.read_dates("minute_bars", dates).withColumn("batch", F.lit(-1).cast("long")).unionByName(arrivals)
+    rank = F.col("id").cast("decimal(20,0)") * F.expr("1000000000000000BD") + F.col("batch")
+    minute = ranked.groupBy("code", "datetime").agg(
+        *[F.max_by(c, rank).alias(c) for c in ("id", "value", "date")]
+    ).select("id", "code", "value", "datetime", "date")
+    bucketed = with_date(minute.select("id", "code", "value", floor_time(F.col("datetime"), 5).alias("datetime")))
+    return {"minute_bars": minute, "five_minute_bars": merge_keep_latest(store.read_dates("five_minute_bars", dates), bucketed)}
+
+
+def current_bars(store: TierStore, name: str) -> DataFrame:
+    """A bar tier with all appended bars merged in; only the dates that have some are merged."""
+    arrivals = store.read("arrivals")
+    if not (dates := tick_dates(arrivals)):
+        return store.read(name)
+    return store.read(name).where(off_dates("date", dates)).unionByName(merged_tiers(store, arrivals, dates)[name])
+
+
+def compact(store: TierStore, tiers: Sequence[str] = BAR_TIERS) -> list:
+    """Merge the appended bars into the stored tiers; returns the rewritten dates.
+
+    The appended bars go only after both tiers hold them, and merging them
+    again changes nothing, so a run that fails half way is simply repeated.
+    """
+    arrivals = store.read("arrivals")
+    dates = tick_dates(arrivals)
     if dates:
-        upsert_minute_tier(store, ticks, dates)
+        for name in tiers:  # the five-minute bars are the same, whether the minute rows are merged already or not
+            store.replace_dates(name, merged_tiers(store, arrivals, dates)[name])
+        store.replace_all("arrivals", store.spark.createDataFrame([], arrivals.schema))
     return dates
 
 
@@ -121,16 +163,83 @@ def ingest(store: TierStore, pages: DataFrame, **rules) -> DataFrame:
     return outcomes
 
 
+def stale_rows(store: TierStore, name: str, fresh: DataFrame, ids: DataFrame) -> DataFrame:
+    """Stored rows with one of ``ids`` that equal no row of ``fresh``: id and partition date.
+
+    Ids rise with arrival, so the range of the ids lets Parquet statistics skip
+    the files of other pages.
+    """
+    columns = store.read(name).columns
+    lo, hi = ids.agg(F.min("id"), F.max("id")).first()
+    stored = store.read(name).where(F.col("id").between(lo, hi)).join(ids, "id", "left_semi")
+    new = fresh.select([F.col(c).alias(f"new_{c}") for c in columns])
+    same = F.col("id") == F.col("new_id")
+    for c in columns:
+        same &= F.col(c).eqNullSafe(F.col(f"new_{c}"))
+    return materialize(stored.join(new, same, "left_anti").select("id", F.col(PARTITION[name]).alias("date")))
+
+
+def replace_rows(store: TierStore, name: str, fresh: DataFrame, stale: DataFrame) -> None:
+    """Add the rows of ``fresh`` that are not stored, and take out the ``stale`` ones (id and partition date).
+
+    Rows for other dates are stored first, so that a run that fails half way
+    has lost nothing and the next one finds the stale rows again.
+    """
+    dates = [r[0] for r in stale.select("date").distinct().collect()]  # bounded by the calendar
+    part = PARTITION[name]
+    store.append_new(name, fresh.where(off_dates(part, dates)))
+    if dates:
+        kept = store.read_dates(name, dates).join(stale, "id", "left_anti")
+        added = fresh.where(on_dates(part, dates)).join(kept.select("id"), "id", "left_anti")
+        store.set_dates(name, materialize(kept.unionByName(added.select(kept.columns))), dates)
+
+
+def revise_bars(store: TierStore, ticks: DataFrame, stale: DataFrame) -> None:
+    """Upsert ``ticks`` into both bar tiers and take out the bars that came from ``stale`` ticks (id, date).
+
+    A bar carries the id of its tick.  Where one goes, the last of the other
+    stored ticks takes its place.
+    """
+    old_dates = [r[0] for r in stale.select("date").distinct().collect()]
+    others = store.read_dates("ticks", old_dates).join(stale, "id", "left_anti")
+    ticks = materialize(others.unionByName(ticks.select(others.columns)))
+    dates = list({*old_dates, *tick_dates(ticks)})
+    kept = lambda name: store.read_dates(name, dates).join(stale, "id", "left_anti").select("id", "code", "value", "datetime", "date")
+    minute = materialize(merge_keep_latest(kept("minute_bars"), ticks))
+    bucketed = with_date(minute.select("id", "code", "value", floor_time(F.col("datetime"), 5).alias("datetime")))
+    five = materialize(merge_keep_latest(kept("five_minute_bars"), bucketed))
+    store.set_dates("minute_bars", minute, dates)
+    store.set_dates("five_minute_bars", five, dates)
+
+
 def backfill(store: TierStore, pages: DataFrame, **rules) -> DataFrame:
     """Backfill ticks, rejects and both bar tiers from a page archive in one job.
 
     The outcomes are computed once (one pass over the pages) and merged into
-    what the store holds: by id for ticks and rejects, by bar for both bar
-    tiers.  So the archive may be any part of the history, and a rerun adds
-    nothing.  Returns the outcomes.
+    what the store holds, so the archive may be any part of the history.  They
+    replace what the same pages gave before: after a run with other rules,
+    such as another closing time, ticks, rejects and the bars made from those
+    ticks are as the new rules have them, on whatever date they were stored.
+    Running it again with the same rules changes nothing.  Returns the outcomes.
     """
-    outcomes = ingest(store, pages, **rules)
-    refresh_bars(store, split_rejects(outcomes)[0])
+    outcomes = materialize(quote_outcomes(pages, **rules))
+    ticks, rejects = split_rejects(outcomes)
+    if store.exists("ticks") or store.exists("rejects"):
+        compact(store)
+        ids = materialize(pages.select("id").distinct())
+        if not ids.isEmpty():
+            stale = {name: stale_rows(store, name, fresh, ids) for name, fresh in (("ticks", ticks), ("rejects", rejects))}
+            # Bars first: until their ticks are replaced, a repeated run still finds what is stale.
+            if stale["ticks"].isEmpty():
+                refresh_bars(store, ticks)
+            else:
+                revise_bars(store, ticks, stale["ticks"])
+            replace_rows(store, "ticks", ticks, stale["ticks"])
+            replace_rows(store, "rejects", rejects, stale["rejects"])
+        return outcomes
+    store.append_new("ticks", ticks)
+    store.append_new("rejects", rejects)
+    refresh_bars(store, ticks)
     return outcomes
 
 
@@ -162,6 +271,7 @@ def repair_misdated(store: TierStore, now: dt.datetime) -> None:
     misdated ones go, and storing them twice changes nothing, so a repair that
     fails half way is simply run again.  Only the dates concerned are rewritten.
     """
+    compact(store)
     limit = timestamp_literal(now)
     late = F.coalesce(F.col("datetime") > limit, F.lit(False))
     for name in TIERS:
@@ -175,22 +285,25 @@ def repair_misdated(store: TierStore, now: dt.datetime) -> None:
         else:
             stored = store.read_dates(name, tick_dates(moved))
             store.replace_dates(name, dedup_keep_latest(stored.unionByName(moved)))
-        kept = store.read_dates(name, sources).where(~late)
-        left = [r[0] for r in kept.select("date").distinct().collect()]
-        if left:
-            store.replace_dates(name, kept)
-        store.empty_dates(name, [d for d in sources if d not in left])
+        store.set_dates(name, store.read_dates(name, sources).where(~late), sources)
 
 
 def rebuild_from_ticks(store: TierStore, ticks: DataFrame) -> None:
     """Overwrite both bar tiers with fresh rollups of ``ticks``; nothing old survives."""
+    if store.exists("arrivals"):
+        store.replace_all("arrivals", store.spark.createDataFrame([], store.read("arrivals").schema))
     store.replace_all("minute_bars", with_date(one_minute_bars(ticks)))
     store.replace_all("five_minute_bars", with_date(five_minute_bars(ticks)))
 
 
 def dedup_tier(store: TierStore, name: str) -> None:
-    """Rewrite a bar tier with only its highest-id row per ``(code, datetime)``."""
-    store.replace_dates(name, dedup_keep_latest(store.read(name)))  # every date keeps a row of each bar
+    """Leave only the highest-id row per ``(code, datetime)`` in a bar tier.
+
+    Only the dates that hold duplicates are rewritten.
+    """
+    repeated = store.read(name).groupBy("date", "code", "datetime").count().where("count > 1")
+    if dates := [r[0] for r in repeated.select("date").distinct().collect()]:  # bounded by the calendar
+        store.replace_dates(name, dedup_keep_latest(store.read_dates(name, dates)))
 
 
 def replay_by_date(store: TierStore, ticks: DataFrame) -> list:
@@ -224,22 +337,20 @@ def purge(store: TierStore, as_of: dt.date | str, tiers: Sequence[str] = TIERS)
     future-dated rows and NULL times stay.  Ticks go first so that old bars
     cannot be rebuilt from old ticks afterwards.  Counts come from one pass
     over the ``datetime`` column.  Rows are laid out by the date of their time,
-    so whole partitions expire and the others are not touched.  A tier that fails is
+    so whole partitions expire, all in one job, and the others are not touched.  A tier that fails is
     reported as ``FAILED`` with NULL counts and the others are still purged.
     Purging again with the same ``as_of`` removes nothing.
     """
     status = []
     as_of = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(as_of)
-    limit = cutoff(as_of)
+    old = F.coalesce(F.col("datetime") < cutoff(as_of), F.lit(False))
     for name in tiers:
         try:
-            tier = store.read(name)
-            old = F.col("datetime") < limit
-            counts = tier.agg(
-                F.count_if(old).alias("removed"), F.count_if(~F.coalesce(old, F.lit(False))).alias("kept")
-            ).first()
-            store.empty_dates(name, [r[0] for r in tier.where(F.col("date") < F.lit(as_of)).select("date").distinct().collect()])
-            status.append((name, int(counts["removed"]), int(counts["kept"]), "OK"))
+            if name in BAR_TIERS:
+                compact(store)
+            counts = store.read(name).groupBy("date").agg(F.count_if(old), F.count_if(~old)).collect()  # a row for each date
+            store.empty_dates(name, [date for date, *_ in counts if date is not None and date < as_of])
+            status.append((name, sum(c[1] for c in counts), sum(c[2] for c in counts), "OK"))
         except Exception:  # one failing tier must not stop the others
             log.exception("retention failed for tier %s", name)
             status.append((name, None, None, "FAILED"))

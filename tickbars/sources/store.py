@@ -1,4 +1,4 @@
-"""A folder of date-partitioned Parquet tiers: ticks, bars, rejects and quarantined ticks.
+"""A folder of date-partitioned Parquet tiers: ticks, bars, bars not merged yet, rejects and quarantined ticks.
 
 Parquet tables have no row-level ``DELETE`` or ``MERGE``, so every change is a
 partition-level write:
@@ -6,7 +6,8 @@ partition-level write:
 * appends add files and never touch existing partitions;
 * upserts compute the merged rows of the touched dates and replace exactly
   those date partitions (dynamic partition overwrite, swapped in at commit);
-* retention overwrites each expired partition with an empty file.
+* retention overwrites all expired partitions in one job, each with a single
+  row that has nothing but its date, and that reads leave out.
 
 One writer per store is assumed; every change is idempotent, so a job that
 dies half way is simply run again.
@@ -19,12 +20,14 @@ from collections.abc import Iterable
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickbars.sources.schemas import REJECT_SCHEMA, SERIES_SCHEMA
 
 TIERS = ("ticks", "minute_bars", "five_minute_bars")
-SCHEMAS = {name: SERIES_SCHEMA for name in (*TIERS, "quarantine")} | {"rejects": REJECT_SCHEMA}
-PARTITION = {name: "date" for name in (*TIERS, "quarantine")} | {"rejects": "poll_date"}
+ARRIVAL_SCHEMA = StructType([StructField("batch", LongType()), *SERIES_SCHEMA.fields])
+SCHEMAS = {name: SERIES_SCHEMA for name in (*TIERS, "quarantine")} | {"arrivals": ARRIVAL_SCHEMA, "rejects": REJECT_SCHEMA}
+PARTITION = {name: "date" for name in (*TIERS, "quarantine", "arrivals")} | {"rejects": "poll_date"}
 # Largest batch (in rows) whose ids are broadcast when checking which are stored
 # already: 8-byte ids, so the broadcast stays within tens of megabytes.
 BROADCAST_IDS = 2_000_000
@@ -40,11 +43,17 @@ def on_dates(column: str, dates: Iterable) -> Column:
     return pred
 
 
+def off_dates(column: str, dates: Iterable) -> Column:
+    """Predicate selecting all other partition values, NULL included if it is not listed."""
+    return ~F.coalesce(on_dates(column, dates), F.lit(False))
+
+
 class TierStore:
     """The stored tiers of one deployment, below a root folder.
 
     ``<root>/ticks``, ``<root>/minute_bars``, ``<root>/five_minute_bars`` are
-    partitioned by ``date``, as is ``<root>/quarantine``; ``<root>/rejects`` by ``poll_date``.
+    partitioned by ``date``, as are ``<root>/quarantine`` and ``<root>/arrivals``
+    (bars that a stream has appended); ``<root>/rejects`` by ``poll_date``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -71,12 +80,24 @@ class TierStore:
 
     def read(self, name: str) -> DataFrame:
         """Read a table with its declared schema; a table never written reads as empty."""
+        rows = self._stored(name)
+        if rows is None:
+            return self.spark.createDataFrame([], SCHEMAS[name])
+        part = PARTITION[name]
+        return rows.where(F.col("id").isNotNull() | F.col("code").isNotNull() | F.col(part).isNull())
+
+    def _stored(self, name: str) -> DataFrame | None:
+        """The rows in the files of a table, the marks of emptied dates included; None if it was never written."""
         try:
             return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
         except AnalysisException as err:
             if err.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return self.spark.createDataFrame([], SCHEMAS[name])
+            return None
+
+    def exists(self, name: str) -> bool:
+        """Whether a table was ever written."""
+        return self._stored(name) is not None
 
     def read_dates(self, name: str, dates: Iterable) -> DataFrame:
         """Read only the given partitions (a partition filter, so others are not listed)."""
@@ -98,7 +119,7 @@ class TierStore:
 
     def append_new(self, name: str, rows: DataFrame) -> None:
         """Append the rows whose ``id`` is not stored yet (see :meth:`unstored`)."""
-        fresh = self.unstored(name, rows)
+        fresh = self.unstored(name, rows) if self.exists(name) else rows
         if fresh is not None:
             self.append(name, fresh)
 
@@ -156,11 +177,23 @@ class TierStore:
         )
 
     def empty_dates(self, name: str, dates: Iterable) -> None:
-        """Remove all rows of the given partitions; no other file is touched."""
+        """Remove all rows of the given partitions in one job; no other file is touched."""
         part = PARTITION[name]
-        nothing = self.spark.createDataFrame([], SCHEMAS[name]).drop(part).coalesce(1)
-        for date in dates:
-            nothing.write.mode("overwrite").parquet(f"{self.path(name)}/{part}={date}")
+        marks = [{part: date} for date in dates if date is not None]
+        if marks:
+            self.replace_dates(name, self.spark.createDataFrame(marks, SCHEMAS[name]))
+        if len(marks) < len(list(dates)):  # a row without a date can't mark its partition
+            raise ValueError("the partition of rows without a date can't be emptied")
+
+    def set_dates(self, name: str, rows: DataFrame, dates: Iterable) -> None:
+        """Make ``rows`` all that the given partitions hold, where they had other rows or none.
+
+        ``rows`` is read twice; pass a checkpointed result.
+        """
+        left = {r[0] for r in rows.select(PARTITION[name]).distinct().collect()}  # bounded by the calendar
+        if left:
+            self.replace_dates(name, rows)
+        self.empty_dates(name, [d for d in dates if d not in left])
 
     def replace_all(self, name: str, rows: DataFrame) -> None:
         """Replace the whole table with ``rows``.

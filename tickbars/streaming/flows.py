@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,16 +43,6 @@ def file_stream(
     return reader.load(folder)
 
 
-@contextmanager
-def persisted(df: DataFrame):
-    """Keep a micro-batch cached while a sink reads it more than once."""
-    df = df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def _start(
     stream: DataFrame, checkpoint: str, trigger: dict | None, name: str, sink, mode: str = "append"
 ) -> StreamingQuery:
@@ -81,38 +71,48 @@ def stream_ticks(
     return _start(pages, checkpoint, trigger, "stream_ticks", sink)
 
 
+def add_bars(store: TierStore, ticks: DataFrame, epoch: int, compact_every: int, tiers: Sequence[str] = maintenance.BAR_TIERS) -> None:
+    """Append the bars of a micro-batch; every ``compact_every``-th one also merges all appended bars into ``tiers``."""
+    maintenance.append_bars(store, ticks, epoch)
+    if epoch % compact_every == compact_every - 1:
+        maintenance.compact(store, tiers)
+
+
 def stream_bars(
-    ticks: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None
+    ticks: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None, compact_every: int = 60
 ) -> StreamingQuery:
-    """Keep both bar tiers current: every micro-batch upserts its ticks."""
+    """Keep both bar tiers current: every micro-batch appends its bars, however late their ticks are.
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        with persisted(batch.select("id", "code", "value", "datetime")) as ticks:
-            maintenance.refresh_bars(store, ticks)
+    Read them with :func:`~tickbars.operators.maintenance.current_bars`, which
+    shows open bars too.  Days are rewritten only by every
+    ``compact_every``-th micro-batch, or when the store is compacted between runs.
+    """
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        add_bars(store, batch, epoch, compact_every)
 
     return _start(ticks, checkpoint, trigger, "stream_bars", sink)
 
 
 def stream_minute_bars(
-    ticks: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None
+    ticks: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None, compact_every: int = 60
 ) -> StreamingQuery:
-    """Keep the one-minute tier current; open bars are visible after each micro-batch."""
+    """As :func:`stream_bars`, for the one-minute tier only."""
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
-        with persisted(batch.select("id", "code", "value", "datetime")) as ticks:
-            maintenance.refresh_minute_bars(store, ticks)
+    def sink(batch: DataFrame, epoch: int) -> None:
+        add_bars(store, batch, epoch, compact_every, ["minute_bars"])
 
     return _start(ticks, checkpoint, trigger, "stream_minute_bars", sink)
 
 
 def stream_pages_to_bars(
-    pages: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None, **rules
+    pages: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None, compact_every: int = 60, **rules
 ) -> StreamingQuery:
-    """The whole flow: each micro-batch ingests its pages, then upserts their ticks into both tiers."""
+    """The whole flow: each micro-batch ingests its pages, then appends the bars of their ticks as :func:`stream_bars` does."""
 
-    def sink(batch: DataFrame, _epoch: int) -> None:
+    def sink(batch: DataFrame, epoch: int) -> None:
         outcomes = maintenance.ingest(store, batch, **rules)
-        maintenance.refresh_bars(store, outcomes.where(F.col("reason").isNull()))
+        add_bars(store, outcomes.where(F.col("reason").isNull()), epoch, compact_every)
 
     return _start(pages, checkpoint, trigger, "stream_pages_to_bars", sink)
 

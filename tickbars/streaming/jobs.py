@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tickbars.operators import maintenance
 from tickbars.operators.ingest import OUTCOME_COLUMNS
 from tickbars.plans.bars import MINUTE_BARS_SQL
 from tickbars.plans.pages import INGEST_PAGES_SQL, LATEST_TOKEN_SQL, QUOTE_OUTCOMES_SQL
@@ -64,6 +65,7 @@ def stream_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticks into the stored bar tiers; returns both tiers afterwards."""
     store = fresh_store(spark, data_dir, BAR_TIERS)
     _run(flows.stream_bars, spark, table_stream(spark, data_dir, "ticks"), store)
+    maintenance.compact(store)
     return tier_rows(store, BAR_TIERS)
 
 
@@ -71,6 +73,7 @@ def stream_pages_to_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream pages to ticks and on into the stored bar tiers; returns both tiers afterwards."""
     store = fresh_store(spark, data_dir, BAR_TIERS)
     _run(flows.stream_pages_to_bars, spark, table_stream(spark, data_dir, "quote_pages"), store)
+    maintenance.compact(store)
     return tier_rows(store, BAR_TIERS)
 
 
@@ -78,7 +81,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticks into a fresh one-minute tier; returns its bars."""
     store = fresh_store(spark)
     _run(flows.stream_minute_bars, spark, table_stream(spark, data_dir, "ticks"), store)
-    return store.read("minute_bars").select("code", "datetime", "id", "value")
+    return maintenance.current_bars(store, "minute_bars").select("code", "datetime", "id", "value")
 
 
 def _read_view(spark: SparkSession, path: str, schema: str) -> DataFrame:
