@@ -13,6 +13,8 @@ whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ BOARD_END = "otherExchanges"
 PRICE_START = '"price":"'
 TIME_START = '"priceDateTime":"'
 FIELD_END = '",'
+# The layout that pages changed to: another name for the price, and fields that may end their object.
+NEW_PRICE_STARTS = (PRICE_START, '"lastPrice":"')
+NEW_FIELD_END = '"'
 # Marker of the access token embedded in a page, anywhere in the body.
 TOKEN_START = '"stocksJwtToken":"'
 TOKEN_END = '",'
@@ -95,6 +100,16 @@ def board_fields(
     }
 
 
+def first_marked(text: Column, starts: Sequence[str], end: str) -> tuple[Column, Column]:
+    """As :func:`marker_span`, with the first of several start markers that occurs at all."""
+    content, missing = marker_span(text, starts[-1], end)
+    for start in reversed(starts[:-1]):
+        occurs = F.instr(text, start) > 0
+        cut, cut_missing = marker_span(text, start, end)
+        content, missing = F.when(occurs, cut).otherwise(content), F.when(occurs, cut_missing).otherwise(missing)
+    return content, missing
+
+
 def redact_spans(text: Column, start: str = TOKEN_START, end: str = TOKEN_END) -> tuple[Column, Column]:
     """``(redacted, count)``: every text between the two markers replaced by ``REDACTED``.
 

@@ -22,21 +22,46 @@ from pyspark.sql import functions as F
 
 from tickbars.functions.times import floor_time, timestamp_literal
 from tickbars.operators.filters import cutoff
-from tickbars.operators.ingest import flag_price_outliers, quote_outcomes, split_rejects, tick_rows
+from tickbars.operators.ingest import flag_price_outliers, quote_outcomes, reject_rows, second_reading, split_rejects, tick_rows
 from tickbars.operators.rollups import (
     dedup_keep_latest,
     five_minute_bars,
     merge_keep_latest,
     one_minute_bars,
 )
-from tickbars.session import materialize
-from tickbars.sources.store import PARTITION, TIERS, TierStore, off_dates, on_dates
+from tickbars.session import fits, materialize
+from tickbars.sources.store import BROADCAST_IDS, PARTITION, TIERS, TierStore, off_dates, on_dates
 
 log = logging.getLogger(__name__)
 
 BAR_TIERS = ("minute_bars", "five_minute_bars")
 
 
+def bar_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Bars of ``after`` that ``before`` lacks (``added``) or has with another value (``revised``).
+
+    Of several rows for a symbol and time the highest id counts.  NULL equals NULL and NaN equals NaN.
+    """
+    old = dedup_keep_latest(before.select("id", "code", "value", "datetime")).select(
+        F.col("code").alias("old_code"), F.col("datetime").alias("old_datetime"), F.col("value").alias("old_value"), F.lit(True).alias("known")
+    )
+    new = dedup_keep_latest(after.select("id", "code", "value", "datetime"))
+    same_bar = F.col("code").eqNullSafe(F.col("old_code")) & F.col("datetime").eqNullSafe(F.col("old_datetime"))
+    change = F.when(F.col("known").isNull(), F.lit("added")).when(~F.col("value").eqNullSafe(F.col("old_value")), F.lit("revised"))
+    return new.join(old, same_bar, "left").select("code", "datetime", change.alias("change"), "id", "value", "old_value").where("change IS NOT NULL")
+
+
+def refresh_with_changes(store: TierStore, ticks: DataFrame) -> DataFrame:
+    """Upsert ``ticks`` as :func:`refresh_bars` does; returns the bars that are new or have another price, by tier."""
+    dates = tick_dates(ticks)
+    before = {name: materialize(store.read_dates(name, dates)) for name in BAR_TIERS}
+    refresh_bars(store, ticks, dates)
+    minute, five = (
+        bar_changes(before[name], store.read_dates(name, dates)).select(F.lit(name.removesuffix("_bars")).alias("tier"), "*") for name in BAR_TIERS
+    )
+    return minute.union(five)
+
+
 def with_date(bars: DataFrame) -> DataFrame:
     """Add the partition column: the calendar date of ``datetime``."""
     return bars.withColumn("date", F.to_date("datetime"))
@@ -256,6 +281,24 @@ def ingest_checked(store: TierStore, pages: DataFrame, factor: float = 2.0, **ru
     return flagged
 
 
+def recover_rejects(store: TierStore, pages: DataFrame, **markers) -> DataFrame:
+    """Read the rejected pages again by the markers of another layout, and store the ticks that this gives.
+
+    ``pages`` is the archive they came from.  Returns an outcome for each
+    reject, with ``first_reason``, why it was rejected.  Ticks are stored before
+    their rejects go, and a tick stored already is not added again.
+    """
+    rejects = materialize(store.read("rejects").select("id", F.col("reason").alias("first_reason"), F.col("poll_date").alias("date")))
+    ids = rejects.select("id")
+    if fits(ids, BROADCAST_IDS):  # else all pages are read again, which is still less than to shuffle their bodies
+        pages = pages.join(F.broadcast(ids), "id", "left_semi")
+    outcomes = materialize(second_reading(pages, **markers).join(rejects, "id"))
+    store.append_new("ticks", tick_rows(outcomes))
+    recovered = outcomes.where("reason IS NULL").select("id", "date")
+    replace_rows(store, "rejects", reject_rows(outcomes).limit(0), recovered)
+    return outcomes.drop("date")
+
+
 def years_back(time: Column, now: Column) -> Column:
     """``time`` less the fewest whole years that put it at or before ``now``; 29 February may become the 28th."""
     years = F.year(time) - F.year(now)

@@ -187,6 +187,21 @@ def daily_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     return candles.withColumn("previous_close", previous).withColumn("change", change)
 
 
+def session_grid(codes: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every minute of the trading sessions, both ends included, for each code (code, minute).
+
+    The calendar is of bounded size and becomes a literal.
+    """
+    spans = [
+        F.struct(timestamp_literal(s["opens"]).alias("opens"), timestamp_literal(s["closes"]).alias("closes"))
+        for s in sessions.select("opens", "closes").distinct().collect()
+    ]
+    calendar = F.array(*spans).cast("array<struct<opens:timestamp_ntz,closes:timestamp_ntz>>")
+    return codes.select("code").distinct().select("code", F.inline(calendar)).select(
+        "code", F.explode(F.expr("sequence(opens, closes, INTERVAL 1 MINUTE)")).alias("minute")
+    )
+
+
 def session_price_grid(spark: SparkSession, data_dir: str, now: str = "2027-01-06 12:00:00") -> DataFrame:
     """Each symbol's last known price at every session minute up to ``now``, without gaps.
 
@@ -195,16 +210,9 @@ def session_price_grid(spark: SparkSession, data_dir: str, now: str = "2027-01-0
     minute, so the calendar bounds what one symbol's running window reads,
     whatever its share of the rows.
     """
-    sessions = [
-        F.struct(timestamp_literal(s["opens"]).alias("opens"), timestamp_literal(s["closes"]).alias("closes"))
-        for s in read_table(spark, data_dir, "trading_sessions").select("opens", "closes").distinct().collect()
-    ]
-    calendar = F.array(*sessions).cast("array<struct<opens:timestamp_ntz,closes:timestamp_ntz>>")
     stored = read_table(spark, data_dir, "minute_bars")
-    grid = (
-        stored.select("code").distinct().select("code", F.inline(calendar))
-        .select("code", F.explode(F.expr("sequence(opens, closes, INTERVAL 1 MINUTE)")).alias("minute"))
-        .where(F.col("minute") <= timestamp_literal(dt.datetime.fromisoformat(now)))
+    grid = session_grid(stored, read_table(spark, data_dir, "trading_sessions")).where(
+        F.col("minute") <= timestamp_literal(dt.datetime.fromisoformat(now))
     )
     prices = ops.one_minute_bars(stored).where(F.col("value").isNotNull() & F.col("datetime").isNotNull())
     quotes = prices.select("code", floor_time(F.col("datetime"), 1).alias("minute"), "value", F.col("datetime").alias("quoted_at"))

@@ -298,11 +298,11 @@ QUOTE_CUT_SQL = _QUOTE_CUT_TEMPLATE.format(where="", **_MARKERS)
 # The same, for polls inside the session and at the minute edge only.
 SESSION_QUOTE_CUT_SQL = _QUOTE_CUT_TEMPLATE.format(where=_SESSION_EDGE_WHERE, **_MARKERS)
 
-_PRICE_VALUE = (
+PRICE_VALUE = (
     "CASE WHEN regexp_full_match(trim(replace(raw_price, ',', '')), '[+-]?[0-9]+([.][0-9]+)?') "
     "THEN CAST(trim(replace(raw_price, ',', '')) AS DOUBLE) END"
 )
-_QUOTE_TIME = """CASE
+QUOTE_TIME = """CASE
   WHEN regexp_full_match(raw_label, '[0-9]{1,2}/[0-9]{1,2}') THEN
     try_cast(printf('%04d-%02d-%02d 15:30:00', year(polled_at),
                     CAST(split_part(raw_label, '/', 1) AS INTEGER),
@@ -316,7 +316,7 @@ END"""
 # One outcome per distinct in-session, minute-edge page: tick or reject.
 QUOTE_OUTCOMES_SQL = f"""
 WITH q AS ({SESSION_QUOTE_CUT_SQL}),
-v AS (SELECT *, {_PRICE_VALUE} AS v_value, {_QUOTE_TIME} AS v_time FROM q),
+v AS (SELECT *, {PRICE_VALUE} AS v_value, {QUOTE_TIME} AS v_time FROM q),
 r AS (SELECT *, coalesce(cut_reason, CASE WHEN v_value IS NULL THEN 'bad_price' END,
                          CASE WHEN v_time IS NULL THEN 'bad_time' END) AS reason FROM v)
 SELECT id, code, polled_at,
@@ -344,12 +344,12 @@ FROM ({QUOTE_CUT_SQL})
 """
 
 PARSE_PRICES_SQL = f"""
-SELECT id, raw_price AS price_text, {_PRICE_VALUE} AS value
+SELECT id, raw_price AS price_text, {PRICE_VALUE} AS value
 FROM ({QUOTE_CUT_SQL}) WHERE raw_price IS NOT NULL
 """
 
 RESOLVE_QUOTE_TIMES_SQL = f"""
-SELECT id, polled_at, raw_label AS time_label, {_QUOTE_TIME} AS datetime
+SELECT id, polled_at, raw_label AS time_label, {QUOTE_TIME} AS datetime
 FROM ({QUOTE_CUT_SQL}) WHERE raw_label IS NOT NULL
 """
 

@@ -5,7 +5,7 @@ job names to them.  Jobs whose result is an estimate or a sample have no
 entry; their tests check bounds instead.
 """
 
-from tickbars.plans import bars, pages, tiers
+from tickbars.plans import bars, feeds, pages, tiers
 from tickbars.streaming import jobs as streams
 
 RESULT_SQL: dict[str, str] = {
@@ -61,6 +61,10 @@ RESULT_SQL: dict[str, str] = {
     "append_ticks": tiers.APPEND_TICKS_SQL,
     "repair_misdated_tiers": tiers.REPAIR_MISDATED_TIERS_SQL,
     "purge_tiers": tiers.PURGE_TIERS_SQL,
+    "archive_pages": feeds.ARCHIVE_PAGES_SQL,
+    "recover_rejected_pages": feeds.RECOVER_REJECTED_PAGES_SQL,
+    "bar_change_feed": feeds.BAR_CHANGE_FEED_SQL,
+    "point_in_time_prices": feeds.POINT_IN_TIME_PRICES_SQL,
     "stream_ingest": streams.STREAM_INGEST_SQL,
     "stream_bars": streams.STREAM_BARS_SQL,
     "stream_pages_to_bars": streams.STREAM_PAGES_TO_BARS_SQL,

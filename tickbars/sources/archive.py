@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StructField, StructType
 
 from tickbars.operators.filters import EDGE_SECONDS
+from tickbars.session import broadcast_if_small, materialize
 from tickbars.sources.schemas import PAGE_SCHEMA
 
 ARCHIVE_SCHEMA = StructType(
@@ -39,6 +41,26 @@ def archive_pages(pages: DataFrame, path: str, seconds: Iterable[int] = EDGE_SEC
     )
 
 
+def archive_new_pages(spark: SparkSession, pages: DataFrame, path: str) -> None:
+    """Add the pages that the archive at ``path`` lacks, each id once.
+
+    Rows of one id are copies.  Which ids repeat, or are archived already, is
+    found from the ids alone; only the bodies of repeated pages are shuffled.
+    """
+    ids = pages.select("id", F.to_date("polled_at").alias("poll_date"))
+    repeated = materialize(ids.groupBy("id").count().where("count > 1").select("id"))
+    try:
+        known = spark.read.schema(ARCHIVE_SCHEMA).parquet(path).select("id", "poll_date")
+        pages = pages.join(broadcast_if_small(materialize(ids.join(known, ["id", "poll_date"], "left_semi").select("id").distinct())), "id", "left_anti")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+    repeated = broadcast_if_small(repeated)
+    archive_pages(
+        pages.join(repeated, "id", "left_anti").unionByName(pages.join(repeated, "id", "left_semi").dropDuplicates(["id"])), path
+    )
+
+
 def read_archive(
     spark: SparkSession,
     path: str,
