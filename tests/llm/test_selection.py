@@ -75,6 +75,37 @@ def test_expat_and_x11_licenses_are_found(documents):
         assert not re.search(r"\(\?:[^()]*\b" + keyword + r"\b[^()]*\)\?", pattern) and re.search(rf"\b{keyword}\b", pattern)
 
 
+def test_versions_are_read_and_not_guessed(documents):
+    # Invented notices.
+    notices = {
+        "released under the GPL": "gpl", "GNU Affero General Public License version 1": "agpl-1.0,gpl", "PHP license version 2": "php",
+        "European Union Public Licence v 1.1": "eupl", "licensed under the terms of the LGPL": "lgpl", "the gpl of things": "",
+        "Licensed under the Apache License, Version 2.0": "apache,apache-2.0", "European Union Public Licence v 1.2": "eupl-1.2",
+    }
+    got = {r.doc_id: r for r in licenses.scan_licenses(documents(list(enumerate(notices)))).collect()}
+    assert [got[i].labels for i in range(len(notices))] == list(notices.values())
+
+
+def test_suppression_equals_brute_force(spark):
+    draw = random.Random(8)
+    rows = []
+    for size in [0, 1, 600, *(draw.randint(2, 12) for _ in range(60))]:  # lengths, sureness and places with many ties
+        spans = [(s, s + draw.randint(1, 9)) for s in (draw.randint(0, 3 * size) for _ in range(size))]
+        rows.append(([(s, -e, -draw.choice([0.6, 0.9, 1.0]), i, f"l{i}") for i, (s, e) in enumerate(spans)],))
+    table = spark.createDataFrame(rows, f"found array<{licenses.DETECTION}>")
+    for found, kept in table.select("found", licenses.without_contained(F.col("found"))).collect():
+        beaten = lambda d: any(
+            e.start <= d.start and e.less_end <= d.less_end and ((e.start, e.less_end) != (d.start, d.less_end) or e[2:] < d[2:]) for e in found
+        )
+        assert kept == sorted(d for d in found if not beaten(d))
+
+
+def test_many_notices_in_one_text(documents):
+    text = "Under the MIT license, or the Apache License 2.0. " * 10_000  # an invented file of joined sources
+    row = licenses.scan_licenses(documents([(1, text)])).first()
+    assert (row.n_base, row.first_word, row.last_word, row.labels) == (20_000, 2, 10 * 10_000 - 4, "apache,apache-2.0,mit")
+
+
 def test_main_text_of_a_page():
     # An invented page with the usual surroundings of an article.
     page = """<html><head><title>T</title><style>p{}</style></head><body><nav><ul><li><a href=x>Home</a></ul></nav>

@@ -2,14 +2,16 @@
 
 A text's words are joined by single spaces, so rules need no care for markup
 or line breaks.  Each rule is a regular expression with a keyword that must
-occur first, which spares most texts most rules.  A detection inside a longer
-one is dropped: "apache license" inside
-"apache license version 2 0" is the weaker reading.
+occur first, which spares most texts most rules.  A detection inside another
+is dropped: "apache license" inside "apache license version 2 0" is the weaker
+reading.  Where several cover the same words the surest one stays, and of
+equally sure ones the rule that is listed first.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,16 +37,20 @@ gpl-1.0: general public license version 1; gplv1
 gpl-2.0: [gnu] general public license version 2 [0]; [gnu] general public license v 2 [0]; [gnu] general public license v2 [0]; gpl v2; gpl 2 0; gplv2; gpl version 2; gnu gpl 2; gpl2
 gpl-3.0: [gnu] general public license version 3 [0]; [gnu] general public license v 3 [0]; [gnu] general public license v3 [0]; gpl v3; gpl 3 0; gplv3; gpl version 3; gnu gpl 3; gpl3
 gpl: gnu gpl; gpl license; gpl licensed
-lgpl-2.0: gnu library general public license; lgpl 2 0
+lgpl-2.0: gnu library general public license version 2 [0]; [gnu] lesser general public license [version|v] 2 [0]; lgpl 2 0
 lgpl-2.1: [gnu] lesser general public license [version|v] 2 1; [gnu] lesser general public license v2 1; lgpl v2 1; lgpl 2 1; lgplv2 1; lgpl version 2 1
 lgpl-3.0: [gnu] lesser general public license [version|v] 3 [0]; [gnu] lesser general public license v3 [0]; lgpl v3; lgpl 3 0; lgplv3; lgpl version 3
-lgpl: [gnu] lesser general public license; gnu lgpl; lgpl license
-agpl-3.0: [gnu] affero general public license [version|v] [3] [0]; [gnu] affero general public license v3 [0]; agpl v3; agpl 3 0; agplv3; gnu agpl
+lgpl: [gnu] lesser general public license; gnu library general public license; gnu lgpl; lgpl license
+agpl-3.0: [gnu] affero general public license [version|v] 3 [0]; [gnu] affero general public license v3 [0]; agpl v3; agpl 3 0; agplv3
+agpl-2.0: [gnu] affero general public license [version|v] 2 [0]
+agpl-1.0: [gnu] affero general public license [version|v] 1 [0]
+agpl: [gnu] affero general public license; gnu agpl; agpl license
 mpl-2.0: mozilla public license [version|v] 2 [0]; mozilla public license v2 [0]; mpl 2 0; mpl v2; mplv2
 mpl-1.1: mozilla public license [version|v] 1 1; mpl 1 1
 epl-2.0: eclipse public license [version|v] 2 [0]; epl 2 0; epl v2
 epl-1.0: eclipse public license [version|v] 1 [0]; epl 1 0; epl v1
-cddl-1.0: common development and distribution license; cddl 1 0; cddl license
+cddl-1.0: common development and distribution license [version|v] 1 0; cddl 1 0
+cddl: common development and distribution license; cddl license
 cc0-1.0: cc0 [1] [0] [universal]; creative commons zero
 cc-by-nc-nd: creative commons attribution noncommercial noderivatives; creative commons attribution noncommercial noderivs
 unlicense: [the] unlicense
@@ -55,30 +61,37 @@ artistic-2.0: artistic license 2 [0]; artistic license version 2 0
 artistic-1.0: artistic license 1 0
 python-2.0: python software foundation license [version] [2]; psf license; psfl
 postgresql: postgresql license
-ofl-1.1: sil open font license [version|v] [1] [1]; ofl 1 1
-eupl-1.2: european union public license [version|v] [1] [2]; european union public licence [version|v] [1] [2]; eupl 1 2; eupl v1 2
+ofl-1.1: sil open font license [version|v] 1 1; ofl 1 1
+ofl: sil open font license
+eupl-1.2: european union public license [version|v] 1 2; european union public licence [version|v] 1 2; eupl 1 2; eupl v1 2
+eupl: european union public license; european union public licence
 odbl-1.0: open database license [v|version] [1] [0]; open data commons open database license; odbl
 odc-by-1.0: open data commons attribution license
 pddl-1.0: public domain dedication and license; pddl
 ms-pl: microsoft public license
 ms-rl: microsoft reciprocal license
 gfdl: gnu free documentation license; gfdl
-ecl-2.0: educational community license
+ecl-2.0: educational community license [version|v] 2 0
+ecl: educational community license
 upl-1.0: universal permissive license
-afl-3.0: academic free license
+afl-3.0: academic free license [version|v] 3 0
+afl: academic free license
 osl-3.0: open software license [version|v] 3 [0]
 cpl-1.0: common public license
 ncsa: university of illinois ncsa open source license
 openssl: openssl license
-php-3.01: php license
+php-3.01: php license [version|v] 3 01
+php: php license
 ruby: ruby license
 vim: vim license
 w3c: w3c software notice and license
-busl-1.1: business source license
+busl-1.1: business source license [version|v] 1 1
+busl: business source license
 sspl-1.0: server side public license
 elastic-2.0: elastic license 2 0
-cecill-2.1: cecill free software license agreement
-mulan-2.0: mulan permissive software license
+cecill: cecill free software license agreement
+mulan-2.0: mulan permissive software license [version|v] 2; mulan permissive software license v2
+mulan: mulan permissive software license
 blueoak-1.0.0: blue oak model license
 openrail: openrail license; responsible ai license
 """
@@ -110,6 +123,8 @@ LGPL-2.1-only LGPL-2.1-or-later LGPL-3.0 LGPL-3.0-only LGPL-3.0-or-later Libpng
 MPL-2.0 MS-PL MS-RL MulanPSL-2.0 NCSA ODbL-1.0 ODC-By-1.0 OFL-1.1 OpenSSL OSL-3.0 PDDL-1.0 PHP-3.01 PostgreSQL
 PSF-2.0 Python-2.0 QPL-1.0 Ruby SSPL-1.0 Unicode-DFS-2016 Unlicense UPL-1.0 Vim W3C WTFPL X11 Zlib ZPL-2.1
 """
+# Names so short that they only count where a license is granted, as in "released under the GPL".
+SHORT = "agpl apache bsd cddl epl gfdl gpl isc lgpl mit mpl wtfpl zlib"
 CREATIVE = {
     "by": "attribution", "by-sa": "attribution sharealike", "by-nc": "attribution noncommercial", "by-nd": "attribution noderivatives",
     "by-nc-sa": "attribution noncommercial sharealike", "by-nc-nd": "attribution noncommercial noderivatives",
@@ -136,6 +151,8 @@ def signatures() -> list[tuple[str, str, str, float]]:
         words = re.sub("[^a-z0-9]+", " ", name.lower())
         label = {"x11": "mit", "bsl-1.0": "boost-1.0", "psf-2.0": "python-2.0"}.get(name.lower(), re.sub("-(only|or-later)$", "", name.lower()))
         wordings += [(label, f"spdx license identifier {words}", GRANTS[0][0], 1.0), (label, f"licensed under {words}", GRANTS[1][0], 0.95)]
+    for name in SHORT.split():
+        wordings.append((name, f"licensed under {name}", f"(?:{'|'.join(g for g, _ in GRANTS[1:4])})(?:gnu )?", 0.9))
     for short, full in CREATIVE.items():
         for version in ("1.0", "2.0", "2.5", "3.0", "4.0"):
             number = version.replace(".", " ")
@@ -159,21 +176,61 @@ def wordings_of(table: str) -> list[tuple[str, str]]:
     return [(label, text.strip()) for label, texts in (line.split(": ") for line in table.strip().splitlines()) for text in texts.split(";")]
 
 
+def fold(items: Column, start: Column, step: Callable[[Column, Column], Column]) -> Column:
+    """``aggregate`` for states that grow with the items.
+
+    Spark copies the state at each step.  So ``step`` gets a state that holds the
+    last result only, and its results are added to all earlier ones in blocks.
+    ``start`` and the states are structs of ``at`` and an array, ``found``.
+    """
+    block = 256
+
+    def add(state: Column, part: Column) -> Column:
+        results = F.aggregate(part, F.struct(state["at"].alias("at"), F.slice(state["found"], -1, 1).alias("found")), step)
+        earlier = F.slice(state["found"], F.lit(1), F.greatest(F.size(state["found"]) - 1, F.lit(0)))
+        joined = lambda new: F.struct(new["at"].alias("at"), F.concat(earlier, new["found"]).alias("found"))
+        return F.transform(F.array(results), joined)[0]  # names the results, which are computed once
+
+    cut = lambda all_items: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_items) / block).cast("int")), lambda i: F.slice(all_items, i * block + 1, F.lit(block))
+    )
+    return F.aggregate(F.transform(F.array(items), cut)[0], start, add, lambda state: state["found"])
+
+
 def spans(text: Column, pattern: Column) -> Column:
-    """Start and end of every match, from the lengths of the matches and of what lies between."""
+    """Start, end and text of every match, in one pass over the matches and what lies between them."""
     matches, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
-    total = lambda parts: F.aggregate(parts, F.lit(0), lambda n, part: n + F.length(part))
-    return F.transform(matches, lambda match, i: F.struct(
-        (total(F.slice(gaps, F.lit(1), i + 1)) + total(F.slice(matches, F.lit(1), i))).alias("start"),
-        (total(F.slice(gaps, F.lit(1), i + 1)) + total(F.slice(matches, F.lit(1), i + 1))).alias("end"),
-    ))
+    pairs = F.zip_with(matches, gaps, lambda match, gap: F.struct(match.alias("text"), F.length(gap).alias("gap")))
+
+    def step(state: Column, pair: Column) -> Column:
+        begin = state["at"] + pair["gap"]
+        span = F.struct(begin.alias("start"), (begin + F.length(pair["text"])).alias("end"), pair["text"].alias("text"))
+        return F.struct(span["end"].alias("at"), F.concat(state["found"], F.array(span)).alias("found"))
+
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,text:string>>").alias("found"))
+    return fold(F.filter(pairs, lambda pair: pair["text"].isNotNull()), start, step)  # no match comes after the last gap
+
+
+DETECTION = "struct<start:int,less_end:int,unsure:double,rule:int,label:string>"
+
+
+def without_contained(found: Column) -> Column:
+    """Detections that lie in no other one; of those that cover the same words, the surest, then the first rule's.
+
+    Sorted by start, then length, sureness and rule, each only has to end after the last one kept (``at``).
+    """
+    step = lambda state, d: F.when(-d["less_end"] <= state["at"], state).otherwise(
+        F.struct((-d["less_end"]).alias("at"), F.concat(state["found"], F.array(d)).alias("found"))
+    )
+    start = F.struct(F.lit(-1).alias("at"), F.array().cast(f"array<{DETECTION}>").alias("found"))
+    return fold(F.array_sort(found), start, step)
 
 
 def rules() -> Column:
     """All rules as an array."""
     return F.array(*[
-        F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure"))
-        for label, keyword, pattern, sure in signatures()
+        F.struct(F.lit(label).alias("label"), F.lit(keyword).alias("keyword"), F.lit(pattern).alias("pattern"), F.lit(sure).alias("sure"), F.lit(i).alias("rule"))
+        for i, (label, keyword, pattern, sure) in enumerate(signatures())
     ])
 
 
@@ -201,20 +258,17 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     before = lambda end: F.length(F.regexp_replace(F.substring("words", F.lit(1), end), "[^ ]", "")).cast("long") - 1
     possible = F.filter(rules(), lambda r: F.array_contains("present", r["keyword"]))
     granted = lambda r, s: F.coalesce(*[
-        F.when(F.substring(F.col("words"), s["start"] + 1, s["end"] - s["start"]).rlike(f"^{grant}"), F.greatest(r["sure"], F.lit(sure)))
+        F.when(s["text"].rlike(f"^{grant}"), F.greatest(r["sure"], F.lit(sure)))
         for grant, sure in GRANTS[:-1]
     ], r["sure"])
     found = F.when(F.col("words").isNotNull(), F.flatten(F.transform(possible, lambda r: F.transform(spans(F.col("words"), r["pattern"]), lambda s: F.struct(
-        r["label"].alias("label"), granted(r, s).alias("sure"), s["start"].alias("start"), s["end"].alias("end")
+        s["start"].alias("start"), (-s["end"]).alias("less_end"), (-granted(r, s)).alias("unsure"), r["rule"].alias("rule"), r["label"].alias("label")
     )))))
     placed = joined.withColumn("base", spans(F.col("words"), F.lit(phrases))).withColumn("found", found)
-    contained = lambda d: F.exists("found", lambda e: (
-        (e["start"] <= d["start"]) & (e["end"] >= d["end"]) & (e["end"] - e["start"] > d["end"] - d["start"])
-    ))
-    kept = placed.withColumn("found", F.filter("found", lambda d: ~contained(d)))
-    phrase_at = lambda s: F.substring(F.col("words"), s["start"] + 1, s["end"] - s["start"])
+    named = lambda d: F.struct(d["label"].alias("label"), d["start"].alias("start"), (-d["less_end"]).alias("end"), (-d["unsure"]).alias("sure"))
+    kept = placed.withColumn("found", F.transform(without_contained(F.col("found")), named))
     label_of = F.create_map(*[F.lit(x) for pair in BASE.items() for x in pair])
-    labelled = kept.withColumn("base_labels", F.array_distinct(F.transform("base", lambda s: label_of[phrase_at(s)])))
+    labelled = kept.withColumn("base_labels", F.array_distinct(F.transform("base", lambda s: label_of[s["text"]])))
     nothing = F.array().cast("array<string>")
     joined_labels = lambda labels: F.array_join(F.array_sort(F.array_distinct(F.coalesce(labels, nothing))), ",")
     return labelled.select(
