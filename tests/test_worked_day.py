@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tickbars.operators import five_minute_bars, one_minute_bars, quote_outcomes
 from tickbars.operators.extract import extract_token
-from tickbars.operators.maintenance import backfill, purge, refresh_bars
+from tickbars.operators.maintenance import backfill, current_bars, purge, refresh_bars
 from tickbars.sources.schemas import PAGE_SCHEMA, SERIES_SCHEMA
 from tickbars.sources.store import TierStore
 from tickbars.streaming.flows import file_stream, stream_bars
@@ -178,7 +178,7 @@ def test_stream_with_restarts(spark, workdir):
         source = file_stream(spark, landing, LANDED, "*.parquet")
         query = stream_bars(source.drop("batch"), store, checkpoint, {"availableNow": True})
         query.awaitTermination()
-        bar = store.read("five_minute_bars").where((F.col("code") == "AAA") & (F.col("datetime") == at("09:00")))
+        bar = current_bars(store, "five_minute_bars").where((F.col("code") == "AAA") & (F.col("datetime") == at("09:00")))
         seen.append(bar.first()["value"])
     assert seen == [1012.0, 1020.0, 1018.0]
     batch = TierStore(spark, os.path.join(workdir, "batch")).create()
