@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tickbars.operators import five_minute_bars, one_minute_bars, quote_outcomes
 from tickbars.operators.extract import extract_token
-from tickbars.operators.maintenance import backfill, current_bars, purge, refresh_bars
+from tickbars.operators.maintenance import backfill, compact, current_bars, purge, refresh_bars
 from tickbars.sources.schemas import PAGE_SCHEMA, SERIES_SCHEMA
 from tickbars.sources.store import TierStore
 from tickbars.streaming.flows import file_stream, stream_bars
@@ -183,5 +183,6 @@ def test_stream_with_restarts(spark, workdir):
     assert seen == [1012.0, 1020.0, 1018.0]
     batch = TierStore(spark, os.path.join(workdir, "batch")).create()
     refresh_bars(batch, ticks_of(spark, EXPECTED_TICKS))
+    compact(store)
     for name in ("minute_bars", "five_minute_bars"):
         assert tier(store, name) == tier(batch, name)
