@@ -44,6 +44,21 @@ def test_toxicity_on_held_out_documents(spark, data_root):
     assert hits / rows["predicted"].sum() > 0.9 and hits / rows["toxic"].sum() > 0.85
 
 
+def test_risk_of_unlabelled_texts():
+    # Of four unlabelled texts one is a hidden positive; confirmed ones have its loss.
+    loss, positive = np.array([2.0, 2.0, 2.0, 0.1, 0.2, 0.3]), np.array([True, True, False, False, False, False])
+    assert toxicity.negative_risk(loss, positive, 0.25) == pytest.approx((0.1 + 0.2 + 0.3) / 4)
+    assert toxicity.negative_risk(loss, positive, 0.5) < 0  # a prior too high takes away more than there is
+
+
+def test_toxicity_of_odd_rows(documents, odd_rows, spark):
+    docs = documents(odd_rows)
+    none = toxicity.train_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
+    rows = toxicity.score_toxicity(docs, none).collect()
+    assert len(rows) == len(odd_rows) and all(r.score < 0.01 and r.predicted == 0 for r in rows)
+    assert toxicity.score_toxicity(docs.limit(0), none).count() == 0
+
+
 def test_license_phrases_equal_brute_force(documents, odd_rows):
     rows = [(10, "MIT License mit-license, Apache\nLicense, Version 2.0"), (11, "smit license"), (12, "The GNU General  Public LICENSE v3"), *odd_rows]
     got = {r.doc_id: r for r in licenses.scan_licenses(documents(rows)).collect()}
@@ -135,6 +150,28 @@ def test_wrappers_do_not_hide_an_article():
     assert page_text.main_text("<article><p>A.</p></article><div id=comments><article><p>Not this.</p></article></div>") == "A."
 
 
+def test_names_and_headers_inside_an_article_cost_no_text():
+    # Invented pages: names that only contain words such as "notice", an article's own header, teasers beside the text.
+    page = """<body><header><p>Site, name.</p></header>{}</body>"""
+    parts = ["<header><h1>Title</h1></header>", "<h2 id='social-media'>Social media</h2>", "<section id='related-work'><p>Earlier work, in short.</p></section>",
+             "<div class='notice-board-history'>Boards, in time.</div>", "<div class='cookie-notice'>We use cookies.</div>"]
+    want = "Title\nSocial media\nEarlier work, in short.\nBoards, in time."
+    teaser = "<section class='more-stories'><article><p>Another story, told elsewhere.</p></article></section>"
+    for tag in ("article", "main"):
+        assert page_text.main_text(page.format(f"<{tag}>{''.join(parts)}</{tag}>{teaser}")) == want
+    prose = "A long text, with many words; and signs. " * 20
+    plain = f"<div class=story><h1>Title</h1><p>{prose}</p><p>{prose}</p></div><div><article>Teaser</article></div>"
+    assert page_text.main_text(page.format(plain)) == "\n".join(["Title", prose.strip(), prose.strip()])
+
+
+def test_pages_with_odd_rows(spark):
+    rows = [(1, "u", None), (2, None, ""), (3, "u", "<article>A &amp; B</article>"), (3, "u", "<article>A &amp; B</article>"), (None, "u", "<p>One, two.")]
+    table = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("text", F.lit("x")).withColumn("n_chars", F.lit(7))
+    got = sorted((tuple(r) for r in page_text.extract_pages(table).collect()), key=str)
+    assert got == sorted([(1, "u", "", 0), (2, None, "", 0), (3, "u", "A & B", 5), (3, "u", "A & B", 5), (None, "u", "One, two.", 9)], key=str)
+    assert page_text.extract_pages(table.limit(0)).count() == 0
+
+
 def test_top_k_equals_brute_force(spark):
     draw = np.random.default_rng(1)
     rows = [(i, draw.normal(size=7).round(1).tolist()) for i in range(200)]
@@ -149,6 +186,23 @@ def test_top_k_equals_brute_force(spark):
     assert got == want
 
 
+def test_top_k_over_many_blocks_and_dimensions(spark, monkeypatch):
+    monkeypatch.setattr(topk, "BLOCK_VALUES", 600)
+    monkeypatch.setattr(topk, "QUERY_VALUES", 40)
+    draw = np.random.default_rng(2)
+    rows = [(i, draw.integers(-9, 9, size=30 if i % 3 else 4).astype(float).tolist()) for i in range(150)]
+    rows += [rows[10], (None, rows[1][1]), (151, [1e12] * 4)]  # a repeated row, one without an id, one with large components
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").withColumn("score", F.lit(1)).withColumn("size", F.lit(1))
+    got = sorted(tuple(r) for r in topk.top_k(table, F.col("vec_id") % 10 == 0, scale=1).collect())
+    want = []
+    for query in range(0, 150, 10):
+        own = next(v for i, v in rows if i == query)
+        scores = sorted((-int(np.dot(own, v)), i) for i, v in rows if i not in (None, query) and len(v) == len(own))[:5]
+        want += [(query, rank, i, -s) for rank, (s, i) in enumerate(scores, 1)]
+    assert got == want
+    assert topk.top_k(table.limit(0), F.col("vec_id") % 10 == 0).count() == 0
+
+
 def test_pipeline_stages_return_documents(spark, data_root):
     folder = f"{data_root}/sf0.001"
     docs = jobs.read(spark, folder, "documents")

@@ -3,10 +3,12 @@
 Text blocks that share a path of tags from the root play the same part in a
 page.  Per path, the length of text outside links and the punctuation are
 added up and divided by the number of blocks: paragraphs score high, menus and
-labels low.  The ratios are smoothed along the page and both are fused.  They
-only choose the element that holds the content, where no article or main
-element does; all its blocks are kept, however short.  Elements that never
-hold an article, by tag or by the words in their class, are left out first.
+labels low.  The ratios are smoothed along the page and both are fused.  The paths
+that reach a share of the best score hold prose, and the element around them
+is the content: the article or main elements that prose lies in, else the
+smallest plain element that holds all of it.  All blocks of the content are
+kept, however short.  Elements that never hold an article, by tag or by a name
+that says so, are left out first.
 """
 
 from __future__ import annotations
@@ -24,12 +26,16 @@ from tickbars.llm.common import map_rows
 INLINE = set("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br img".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 APART = set("aside button dialog fieldset footer head header iframe menu nav noscript object script select style svg template textarea".split())
-APART_NAMES = re.compile(
-    r"(^|[-_ ])(ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disclaimer|footer|form|header|menu|"
-    r"modal|nav|navbar|newsletter|notice|notices|pagination|popup|promo|related|replies|share|sidebar|social|sponsored|subscribe|toolbar|widget)([-_ ]|$)"
+# A name (class, id or role) tells what an element is if all its words are listed here: "cookie-notice", not "notice-board-history".
+APART_WORDS = set(
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies disclaimer footer "
+    "form header menu modal nav navbar navigation newsletter notice notices pagination popup promo related replies share sharing sidebar signup social "
+    "sponsored subscribe toolbar widget widgets".split()
 )
-# Elements whose articles are not the page's own.
-OTHERS = re.compile(r"(^| )(comments?|replies|related|comment-(body|list)|comments-(area|list)|related-(articles|posts))( |$)")
+OTHER_TEXTS = set("comment comments related replies".split())  # whose articles are not the page's own
+PLAIN_WORDS = set("area articles bar block body bottom box buttons container inner left links list main page posts right section site stories top wrapper".split())
+TEASERS = re.compile(r"(latest|more|other|popular|recent|recommended|top|trending)[-_](articles|news|posts|reads|stories)")
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that can hold a whole text; smaller ones are parts of it.
 HOLDERS = {"html", "body", "div", "section", "td", "center"}
 PUNCTUATION = re.compile(r"[.,;:!?。、！？،]")
@@ -37,16 +43,23 @@ PROSE_SHARE = 0.05
 LONGEST, MOST_MARKS = 500, 5  # of a block that count, so that a very long one does not hide the others
 
 
-@dataclass
+def named(names: str, words: set[str]) -> bool:
+    """Whether one of the space-separated ``names`` consists of ``words`` and plain words, or announces other articles."""
+    parts = [(name, set(re.split(r"[-_\d]+", name)) - {""}) for name in names.split()]
+    return any(p & words and p <= words | PLAIN_WORDS or TEASERS.fullmatch(name) for name, p in parts)
+
+
+@dataclass(eq=False)
 class Element:
     tag: str
     name: str  # the tag with its classes
     apart: bool  # by a tag
     named_apart: bool  # by a class; an article or main element below is not
     others: bool  # within comments or related articles
+    content: Element | None = None  # the outermost article or main element around it, or itself
 
 
-@dataclass
+@dataclass(eq=False)
 class Block:
     path: tuple[str, ...]
     text: str
@@ -88,11 +101,16 @@ class BlockReader(HTMLParser):
             return
         names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role")).lower()
         above = self.open[-1] if self.open else Element("", "", False, False, False)
-        named = tag == "form" or above.named_apart or bool(APART_NAMES.search(names)) and tag not in ("html", "body")
-        self.open.append(Element(
-            tag, f"{tag}.{names}", above.apart or tag in APART, named and tag not in ("main", "article"),
-            above.others or bool(OTHERS.search(names)) and tag not in ("html", "body", "main"),
-        ))
+        nameless = tag in HEADINGS or tag in ("html", "body", "main", "article")
+        own_header = {"header"} if above.content else set()  # an article's header holds its title
+        element = Element(
+            tag, f"{tag}.{names}", above.apart or tag in APART - own_header,
+            tag not in ("main", "article") and (tag == "form" or above.named_apart or not nameless and named(names, APART_WORDS - own_header)),
+            above.others or tag not in HEADINGS | {"html", "body", "main"} and named(names, OTHER_TEXTS), above.content,
+        )
+        if tag in ("main", "article") and not element.content:
+            element.content = element
+        self.open.append(element)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -126,11 +144,18 @@ def path_scores(blocks: list[Block]) -> np.ndarray:
 
 
 def content_blocks(blocks: list[Block]) -> list[Block]:
-    """All blocks in the smallest element that holds every path of prose."""
+    """All blocks of the article or main elements that hold prose, else of the smallest element that holds all prose."""
     scores = path_scores(blocks)
-    prose = [b.elements for b, score in zip(blocks, scores) if score >= PROSE_SHARE * scores.max() and score > 0]
-    if not prose:
+    found = [b for b, score in zip(blocks, scores) if score >= PROSE_SHARE * scores.max() and score > 0]
+    if not found:
         return []
+    inside = [b for b in found if b.elements and b.elements[-1].content]
+    length = lambda some: sum(len(b.text) - b.link_length for b in some)
+    if inside and length(inside) >= PROSE_SHARE * length(found):  # else the page's articles are mere teasers
+        marked = [b.elements[-1].content for b in inside]
+        chosen = [e for e in marked if e.tag == "main"] or marked
+        return [b for b in blocks if b.elements and b.elements[-1].content in chosen]
+    prose = [b.elements for b in found if b not in inside]
     shared = [level[0] for level in zip(*prose) if all(e is level[0] for e in level)]
     while shared and shared[-1].tag not in HOLDERS:
         shared.pop()
@@ -151,8 +176,7 @@ def main_text(html: str | None) -> str:
     if not reader.blocks:
         return ""
     blocks = [b for b in reader.blocks if not b.elements or not b.elements[-1].others] or reader.blocks
-    inside = [b for b in blocks if any(e.tag in ("article", "main") for e in b.elements)]
-    return "\n".join(b.text for b in inside or content_blocks(blocks))
+    return "\n".join(b.text for b in content_blocks(blocks))
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:

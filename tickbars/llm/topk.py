@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.common import ship_package
 
-BLOCK_ROWS = 1 << 16
-QUERY_ROWS = 32
+BLOCK_VALUES = 1 << 22  # components in a block of the index, 32 MB
+QUERY_VALUES = 1 << 12  # and in a block of queries
+BLOCK_COLUMNS = ("size", "width", "ids", "components")
+SPREAD = 16  # tasks that share the queries of one index block
 
 
 def slices_of(values: np.ndarray) -> np.ndarray:
@@ -80,8 +82,8 @@ def best_rows(scores: list[np.ndarray], allowed: np.ndarray, k: int) -> np.ndarr
     return np.concatenate([rows[0], rows[1][: max(k - len(rows[0]), 0)]])
 
 
-def integer_blocks(vectors: DataFrame, rows: int, prefix: str, scale: int) -> DataFrame:
-    """Vectors in blocks of at most ``rows`` of one dimension: ids and floor(scale * x), as binary columns."""
+def integer_blocks(vectors: DataFrame, most: int, scale: int) -> DataFrame:
+    """Vectors of one dimension in blocks of about ``most`` components: ids and floor(scale * x), as binary columns."""
     ship_package(vectors.sparkSession.sparkContext)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,20 +93,37 @@ def integer_blocks(vectors: DataFrame, rows: int, prefix: str, scale: int) -> Da
             found = sorted(held.pop(size), key=lambda r: r[0])
             values = np.floor(scale * np.stack([v for _, v in found])).astype("<i8")
             ids = np.array([i for i, _ in found], "<i8")
-            return pa.RecordBatch.from_pydict(
-                {f"{prefix}_size": pa.array([size], pa.int32()), f"{prefix}_ids": [ids.tobytes()], f"{prefix}_values": [values.tobytes()]}
-            )
+            width = next(w for w in ("<i2", "<i4", "<i8") if w == "<i8" or np.abs(values).max() <= np.iinfo(w).max)
+            return pa.RecordBatch.from_pydict({
+                "size": pa.array([size], pa.int32()), "width": [width], "ids": [ids.tobytes()], "components": [values.astype(width).tobytes()]
+            })
 
         for batch in batches:
             for key, vector in zip(batch.column(0).to_pylist(), batch.column(1)):
                 value = np.array(vector.values.to_numpy(zero_copy_only=False), float)
                 held.setdefault(len(value), []).append((key, value))
-                if len(held[len(value)]) >= rows:
+                if len(held[len(value)]) * len(value) >= most:
                     yield block(len(value))
         for size in list(held):
             yield block(size)
 
-    return vectors.mapInArrow(run, f"{prefix}_size int, {prefix}_ids binary, {prefix}_values binary")
+    return vectors.mapInArrow(run, "size int, width string, ids binary, components binary")
+
+
+class IndexBlock:
+    """The bit slices of one block of vectors."""
+
+    def __init__(self, ids: np.ndarray, values: np.ndarray):
+        self.ids, self.values, self.low = ids, values, values.min(axis=0)
+        self.slices = [slices_of(column) for column in (values - self.low).T]
+        self.real = slices_of(np.ones(len(ids), np.int64))[0]
+
+    def best(self, query_id: int, query: np.ndarray, k: int) -> list[tuple[int, int, int]]:
+        """The k best rows other than the query itself: query_id, vec_id, score."""
+        scores, _ = sliced_scores(self.slices, query, self.low)
+        allowed = self.real & ~slices_of((self.ids == query_id).astype(np.int64))[0]
+        rows = best_rows(scores, allowed, k)
+        return list(zip([query_id] * len(rows), self.ids[rows].tolist(), (self.values[rows] @ query).tolist()))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) -> DataFrame:
@@ -122,35 +141,34 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5, scale: int = 256) ->
         F.col("vec_id").isNotNull() & (F.size("embedding") > 0) & finite
     )
     queries = usable.where(is_query).dropDuplicates(["vec_id"])
-    n_rows, n_queries = (max(1, -(-df.count() // size)) for df, size in ((usable, BLOCK_ROWS), (queries, QUERY_ROWS)))
-    index = integer_blocks(usable.repartition(n_rows), BLOCK_ROWS, "row", scale)
-    queries = integer_blocks(queries.repartition(n_queries), QUERY_ROWS, "query", scale)
-    # Blocks of the query set against blocks of the index: few, large rows.
-    pairs = queries.crossJoin(index).where("query_size = row_size")
-    pairs = pairs.repartition(min(10_000, n_rows * n_queries))
+    n_blocks = -(-(usable.agg(F.sum(F.size("embedding"))).first()[0] or 0) // BLOCK_VALUES) or 1
+    index = integer_blocks(usable.repartition(n_blocks), 2 * BLOCK_VALUES, scale).withColumn("place", F.spark_partition_id())
+    # Each part of the index goes to SPREAD tasks, and every query block to one of them.  So the
+    # index is moved SPREAD times whatever the number of queries, and no task gets all pairs.
+    copies = index.select(F.lit(False).alias("asks"), "place", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"), *BLOCK_COLUMNS)
+    asked = integer_blocks(queries, QUERY_VALUES, scale).select(
+        F.lit(True).alias("asks"), F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1))).alias("place"),
+        F.pmod(F.xxhash64("ids"), F.lit(SPREAD)).cast("int").alias("part"), *BLOCK_COLUMNS,
+    )
+    meeting = copies.union(asked).repartition(min(n_blocks * SPREAD, 10_000), "place", "part").sortWithinPartitions("place", "part", "asks")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        at, blocks = None, {}  # by dimension; a place's index blocks come before its queries
         for batch in batches:
-            for pair in batch.to_pylist():
-                size = pair["row_size"]
-                ids = np.frombuffer(pair["row_ids"], "<i8")
-                values = np.frombuffer(pair["row_values"], "<i8").reshape(-1, size)
-                low = values.min(axis=0)
-                slices = [slices_of(column) for column in (values - low).T]
-                real = slices_of(np.ones(len(ids), np.int64))[0]
-                found: list[tuple[int, int, int]] = []
-                for query_id, query in zip(
-                    np.frombuffer(pair["query_ids"], "<i8").tolist(), np.frombuffer(pair["query_values"], "<i8").reshape(-1, size)
-                ):
-                    scores, _ = sliced_scores(slices, query, low)
-                    allowed = real & ~slices_of((ids == query_id).astype(np.int64))[0]
-                    rows = best_rows(scores, allowed, k)
-                    found += zip([query_id] * len(rows), ids[rows].tolist(), (values[rows] @ query).tolist())
+            for i in range(batch.num_rows):
+                asks, place, part, size, width, ids, components = (column[i].as_py() for column in batch.columns)
+                if (place, part) != at:
+                    at, blocks = (place, part), {}
+                ids, values = np.frombuffer(ids, "<i8"), np.frombuffer(components, width).reshape(-1, size).astype("<i8")
+                if not asks:
+                    blocks.setdefault(size, []).append(IndexBlock(ids, values))
+                    continue
+                found = [row for block in blocks.get(size, []) for query_id, query in zip(ids.tolist(), values) for row in block.best(query_id, query, k)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in (zip(*found) if found else ([], [], []))], ["query_id", "vec_id", "score"])
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (
-        pairs.mapInArrow(search, "query_id long, vec_id long, score long")
+        meeting.mapInArrow(search, "query_id long, vec_id long, score long")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
         .select("query_id", "rank", "vec_id", "score")

@@ -80,6 +80,11 @@ def sigmoid(z: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
+def negative_risk(loss: np.ndarray, positive: np.ndarray, prior: float) -> float:
+    """Mean ``loss`` as negatives of the negatives among unlabelled texts, times their share: all unlabelled less the hidden positives."""
+    return loss[~positive].mean() - prior * loss[positive].mean()
+
+
 def fit_non_negative(values: np.ndarray, positive: np.ndarray, prior: float, steps: int = 400, decay: float = 1e-4) -> np.ndarray:
     """Weights (the bias last) that minimise the non-negative risk, with logistic loss and Adam steps.
 
@@ -92,9 +97,8 @@ def fit_non_negative(values: np.ndarray, positive: np.ndarray, prior: float, ste
     for step in range(1, steps + 1):
         z = rows @ weights
         p, loss = sigmoid(z), np.logaddexp(0, z)
-        negative_risk = loss[~positive].mean() - prior * loss[positive].mean()
         slope = np.where(positive, -prior * p / n_known, p / n_rest)
-        if negative_risk >= 0:
+        if negative_risk(loss, positive, prior) >= 0:
             slope = slope + np.where(positive, prior * (p - 1) / n_known, 0)
         else:
             slope = -slope
@@ -124,40 +128,42 @@ def calibrate(z: np.ndarray, toxic: np.ndarray, prior: float) -> tuple[float, fl
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, max_positive: int = 2000, max_unlabelled: int = 6000, features: int = 1000
 ) -> ToxicityModel:
-    """Learn from at most ``max_positive`` confirmed and ``max_unlabelled`` other texts.
+    """Learn from at most ``max_positive`` confirmed and ``max_unlabelled`` unlabelled texts.
 
     ``labels`` has doc_id and toxic (1 or 0) and may cover any part of
-    ``docs``.  Its share of toxic rows is the class prior; its other rows only
-    serve to calibrate the scores.  Texts are picked by a hash of their ids,
-    and the bounds keep the driver's memory fixed.  Without a confirmed text,
-    or without any other, the model has no features and scores all texts 0.
+    ``docs``.  Its share of toxic rows is the class prior.  The unlabelled
+    texts are a sample of all of ``docs``, whatever their label, so that the
+    prior fits them; a confirmed text may be in both samples.  Known labels of
+    the sample only serve to calibrate the scores.  Texts are picked by a hash
+    of their ids, and the bounds keep the driver's memory fixed.  Without a
+    confirmed text, or where all texts are confirmed, the model has no
+    features and scores all texts 0.
     """
     marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
     known = docs.select("doc_id").distinct().join(marked, "doc_id", "left")
     share = known.agg(F.avg("toxic")).first()[0]
     by_hash = [F.xxhash64("doc_id"), F.col("doc_id")]
-    picked = known.where("toxic = 1").orderBy(*by_hash).limit(max_positive).union(
-        known.where("toxic is null or toxic = 0").orderBy(*by_hash).limit(max_unlabelled)
-    )
+    confirmed = known.where("toxic = 1").orderBy(*by_hash).limit(max_positive).withColumn("sample", F.lit(True))
+    picked = confirmed.union(known.orderBy(*by_hash).limit(max_unlabelled).withColumn("sample", F.lit(False)))
     slots = Memo(word_slots)
 
     def rows(source: Iterable[tuple]) -> Iterator[tuple]:
-        for toxic, text in source:
+        for toxic, sample, text in source:
             words = distinct_words(text)
-            yield toxic, len(words), [s for word in words for s in slots[word]]
+            yield toxic, sample, len(words), [s for word in words for s in slots[word]]
 
     texts = map_rows(
-        docs.join(F.broadcast(picked), "doc_id").select("toxic", "text"), ["toxic", "text"], rows,
-        "toxic int, words long, slots array<int>", 100,
+        docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"), ["toxic", "sample", "text"], rows,
+        "toxic int, confirmed boolean, words long, slots array<int>", 100,
     ).toArrow()
     first = {}  # texts that are copies count once
     for i, found in enumerate(texts["slots"]):
         slots_of = np.unique(np.asarray(found.values, np.int32))
-        first.setdefault((texts["toxic"][i].as_py() == 1, zlib.crc32(slots_of.tobytes()), len(slots_of)), i)
+        first.setdefault((texts["confirmed"][i].as_py(), zlib.crc32(slots_of.tobytes()), len(slots_of)), i)
     texts = texts.take(pa.array(sorted(first.values()), pa.int64())) if first else texts
     toxic = np.array([-1 if t is None else t for t in texts["toxic"].to_pylist()], int)
-    positive = toxic == 1
-    if not positive.any() or positive.all():
+    positive = np.array(texts["confirmed"].to_pylist(), bool)
+    if not positive.any() or (toxic == 1).all():
         return ToxicityModel(np.array([], int), np.array([]), -30.0)
     held = [np.zeros(SLOTS, np.int32), np.zeros(SLOTS, np.int32)]
     for found, confirmed in zip(texts["slots"], positive):
@@ -175,7 +181,7 @@ def train_toxicity(
     del texts, held
     weights = fit_non_negative(values, positive, share)
     z = values @ weights[:-1] + weights[-1]
-    slope, shift = calibrate(z[toxic >= 0], positive[toxic >= 0], share)
+    slope, shift = calibrate(z[toxic >= 0], toxic[toxic >= 0] == 1, share)
     return ToxicityModel(chosen, slope * weights[:-1], float(slope * weights[-1] + shift))
 
 
