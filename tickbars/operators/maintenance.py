@@ -29,7 +29,7 @@ from tickbars.operators.rollups import (
     merge_keep_latest,
     one_minute_bars,
 )
-from tickbars.session import fits, materialize
+from tickbars.session import broadcast_if_small, fits, materialize
 from tickbars.sources.store import BROADCAST_IDS, PARTITION, TIERS, TierStore, off_dates, on_dates
 
 log = logging.getLogger(__name__)
@@ -188,6 +188,28 @@ def ingest(store: TierStore, pages: DataFrame, **rules) -> DataFrame:
     return outcomes
 
 
+def fill_gaps(store: TierStore, pages: DataFrame, sessions: DataFrame, **rules) -> DataFrame:
+    """Append a tick for each session minute that the stored ticks lack; returns the added ticks.
+
+    Pages polled at any second serve, not only those at the minute edge.  Of
+    several for a code and minute the highest id counts.  Stored ticks stay as
+    they are, and filling again adds nothing.
+    """
+    minute = floor_time(F.col("datetime"), 1)
+    read = tick_rows(quote_outcomes(pages, seconds=range(60), **rules)).withColumn("minute", minute)
+    inside = (F.to_date("minute") == F.to_date("opens")) & F.col("minute").between(F.col("opens"), F.col("closes"))
+    stored = store.read("ticks")
+    lacking = (
+        read.join(broadcast_if_small(sessions.select("opens", "closes").distinct()), inside, "left_semi")
+        .join(stored.select("code", minute.alias("minute")).distinct(), ["code", "minute"], "left_anti")
+        .join(stored.select("id"), "id", "left_anti")
+    )
+    newest = lacking.groupBy("code", "minute").agg(*[F.max_by(c, "id").alias(c) for c in ("id", "value", "datetime", "date")])
+    added = materialize(newest.select("id", "code", "value", "datetime", "date"))
+    store.append("ticks", added)
+    return added
+
+
 def stale_rows(store: TierStore, name: str, fresh: DataFrame, ids: DataFrame) -> DataFrame:
     """Stored rows with one of ``ids`` that equal no row of ``fresh``: id and partition date.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,11 @@ from tickbars.functions.markers import BOARD_END, BOARD_START, NEW_FIELD_END, NE
 from tickbars.functions.times import floor_time, wall_clock
 from tickbars.operators import maintenance
 from tickbars.operators.ingest import quote_outcomes
+from tickbars.operators.returns import correlations, session_returns
 from tickbars.operators.rollups import last_by_time
 from tickbars.plans.bars import session_grid
 from tickbars.plans.common import distinct_pages, fresh_store
-from tickbars.plans.pages import PRICE_VALUE, QUOTE_OUTCOMES_SQL, QUOTE_TIME
+from tickbars.plans.pages import PRICE_VALUE, QUOTE_OUTCOMES_SQL, QUOTE_TIME, SESSION_OUTCOMES_SQL
 from tickbars.plans.tiers import REFRESH_BARS_SQL
 from tickbars.session import new_folder
 from tickbars.sources.archive import ARCHIVE_SCHEMA, archive_new_pages
@@ -62,6 +65,18 @@ def point_in_time_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return newest.where("listed AND price IS NOT NULL").select("code", "minute", "price.id", "price.value", "price.quoted_at", "price.arrived_at")
 
 
+def fill_tick_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the session minutes that the stored ticks lack from pages that the normal ingest skips; returns the added ticks."""
+    store = fresh_store(spark, data_dir, ["ticks"])
+    return maintenance.fill_gaps(store, read_table(spark, data_dir, "quote_pages"), read_table(spark, data_dir, "trading_sessions"))
+
+
+def return_correlations(spark: SparkSession, data_dir: str, now: str = "2027-01-06 12:00:00") -> DataFrame:
+    """Which symbols move together: the correlation of five-minute returns for every pair of symbols."""
+    ticks, sessions = read_table(spark, data_dir, "ticks"), read_table(spark, data_dir, "trading_sessions")
+    return correlations(session_returns(ticks, sessions, dt.datetime.fromisoformat(now)))
+
+
 # ---------------------------------------------------------------------------
 # Result SQL (DuckDB, tables registered as views under their names).
 
@@ -115,3 +130,25 @@ SELECT code, minute, id, value, quoted_at, arrived_at
 FROM m JOIN p ON greatest(quoted_at, arrived_at) < minute + INTERVAL 1 MINUTE
 QUALIFY row_number() OVER (PARTITION BY code, minute ORDER BY quoted_at DESC, id DESC) = 1
 """
+
+FILL_TICK_GAPS_SQL = f"""
+WITH c AS (SELECT id, code, value, datetime, date_trunc('minute', datetime) AS minute FROM ({SESSION_OUTCOMES_SQL}) WHERE reason IS NULL)
+SELECT id, code, value, datetime, CAST(datetime AS DATE) AS date FROM c
+WHERE id NOT IN (SELECT id FROM ticks WHERE id IS NOT NULL)
+  AND EXISTS (SELECT 1 FROM trading_sessions WHERE minute BETWEEN opens AND closes)
+  AND NOT EXISTS (SELECT 1 FROM ticks t WHERE t.code = c.code AND date_trunc('minute', t.datetime) = c.minute)
+QUALIFY row_number() OVER (PARTITION BY code, minute ORDER BY id DESC) = 1
+"""
+
+RETURN_CORRELATIONS_SQL = """
+WITH p AS (SELECT * FROM (SELECT code, datetime, value FROM ticks QUALIFY row_number() OVER (PARTITION BY code, datetime ORDER BY id DESC) = 1)
+           WHERE value > 0 AND isfinite(value)),
+m AS (SELECT DISTINCT opens, unnest(generate_series(opens, closes, INTERVAL 5 MINUTE)) AS mark FROM trading_sessions),
+g AS (SELECT code, opens, mark FROM (SELECT DISTINCT code FROM p), m WHERE mark <= TIMESTAMP '2027-01-06 12:00:00'),
+k AS (SELECT g.*, p.value FROM g ASOF LEFT JOIN p ON g.code = p.code AND g.mark >= p.datetime),
+r AS (SELECT code, opens, mark, value / lag(value) OVER (PARTITION BY code, opens ORDER BY mark) - 1 AS change FROM k)
+SELECT a.code AS code_a, b.code AS code_b, count(*) AS marks,
+  CASE WHEN min(a.change) < max(a.change) AND min(b.change) < max(b.change) THEN corr(a.change, b.change) END AS correlation
+FROM r a JOIN r b ON a.opens = b.opens AND a.mark = b.mark AND a.code < b.code
+WHERE a.change IS NOT NULL AND b.change IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
+"""

@@ -257,10 +257,8 @@ __all__ = [
 # constant states what the job of the same name returns, written with
 # position arithmetic and QUALIFY rather than the Spark formulation.
 
-_SESSION_EDGE_WHERE = (
-    "WHERE hour(polled_at) * 60 + minute(polled_at) BETWEEN 540 AND 1020 "
-    "AND second(polled_at) IN (59, 0, 1, 2)"
-)
+_SESSION_WHERE = "WHERE hour(polled_at) * 60 + minute(polled_at) BETWEEN 540 AND 1020"
+_SESSION_EDGE_WHERE = _SESSION_WHERE + " AND second(polled_at) IN (59, 0, 1, 2)"
 
 _QUOTE_CUT_TEMPLATE = """
 WITH p AS (SELECT DISTINCT id, code, polled_at, body FROM quote_pages {where}),
@@ -313,9 +311,8 @@ QUOTE_TIME = """CASE
                                         CAST(coalesce(nullif(split_part(raw_label, ':', 3), ''), '0') AS DOUBLE))
 END"""
 
-# One outcome per distinct in-session, minute-edge page: tick or reject.
-QUOTE_OUTCOMES_SQL = f"""
-WITH q AS ({SESSION_QUOTE_CUT_SQL}),
+_OUTCOMES_TEMPLATE = f"""
+WITH q AS ({{cut}}),
 v AS (SELECT *, {PRICE_VALUE} AS v_value, {QUOTE_TIME} AS v_time FROM q),
 r AS (SELECT *, coalesce(cut_reason, CASE WHEN v_value IS NULL THEN 'bad_price' END,
                          CASE WHEN v_time IS NULL THEN 'bad_time' END) AS reason FROM v)
@@ -325,6 +322,10 @@ SELECT id, code, polled_at,
   reason
 FROM r
 """
+# One outcome per distinct in-session, minute-edge page: tick or reject.
+QUOTE_OUTCOMES_SQL = _OUTCOMES_TEMPLATE.replace("{cut}", SESSION_QUOTE_CUT_SQL)
+# The same for in-session pages polled at any second.
+SESSION_OUTCOMES_SQL = _OUTCOMES_TEMPLATE.replace("{cut}", _QUOTE_CUT_TEMPLATE.format(where=_SESSION_WHERE, **_MARKERS))
 
 EXTRACT_BETWEEN_SQL = """
 WITH t AS (SELECT page_id, html, instr(html, '<title>') AS s FROM pages),

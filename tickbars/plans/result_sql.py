@@ -65,6 +65,9 @@ RESULT_SQL: dict[str, str] = {
     "recover_rejected_pages": feeds.RECOVER_REJECTED_PAGES_SQL,
     "bar_change_feed": feeds.BAR_CHANGE_FEED_SQL,
     "point_in_time_prices": feeds.POINT_IN_TIME_PRICES_SQL,
+    "fill_tick_gaps": feeds.FILL_TICK_GAPS_SQL,
+    "return_correlations": feeds.RETURN_CORRELATIONS_SQL,
+    "stream_price_alerts": streams.PRICE_ALERTS_SQL,
     "stream_ingest": streams.STREAM_INGEST_SQL,
     "stream_bars": streams.STREAM_BARS_SQL,
     "stream_pages_to_bars": streams.STREAM_PAGES_TO_BARS_SQL,

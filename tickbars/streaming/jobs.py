@@ -21,7 +21,7 @@ from tickbars.plans.common import distinct_pages, fresh_store, tier_rows
 from tickbars.session import new_folder
 from tickbars.sources.files import read_table
 from tickbars.sources.schemas import PAGE_SCHEMA, SERIES_SCHEMA
-from tickbars.streaming import flows
+from tickbars.streaming import alerts, flows
 
 RUN_TO_END = {"availableNow": True}
 BYTES_PER_BATCH = 2_000_000_000
@@ -115,6 +115,14 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_view(spark, out, "code string, reason string, pages long")
 
 
+def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the ticks into alerts on every move of three percent since a symbol's last alert."""
+    out = new_folder(spark, "price-alerts")
+    sessions = read_table(spark, data_dir, "trading_sessions")
+    _run(lambda stream, *rest: alerts.stream_price_alerts(stream, sessions, *rest), spark, table_stream(spark, data_dir, "ticks"), out)
+    return _read_view(spark, f"{out}/alerts", alerts.ALERT_SCHEMA).select("id", "code", "datetime", "value", "reference", "change")
+
+
 __all__ = [
     "stream_bars",
     "stream_ingest",
@@ -122,6 +130,7 @@ __all__ = [
     "stream_latest_token",
     "stream_minute_bars",
     "stream_pages_to_bars",
+    "stream_price_alerts",
     "stream_reject_counts",
 ]
 
@@ -145,3 +154,16 @@ REJECT_COUNTS_SQL = f"""
 SELECT code, reason, count(*) AS pages FROM ({QUOTE_OUTCOMES_SQL})
 WHERE reason IS NOT NULL GROUP BY code, reason
 """
+
+PRICE_ALERTS_SQL = """
+WITH RECURSIVE t AS (
+  SELECT id, code, datetime, value, max(datetime) OVER (PARTITION BY code ORDER BY id) AS newest FROM ticks
+  WHERE value > 0 AND isfinite(value) AND CAST(datetime AS DATE) IN (SELECT date FROM trading_sessions)),
+c AS (SELECT id, code, datetime, value FROM t WHERE datetime = newest),
+a AS (
+  SELECT min(id) AS id, code, arg_min(value, id) AS value, NULL::DOUBLE AS reference FROM c GROUP BY code
+  UNION ALL
+  SELECT min(c.id), c.code, arg_min(c.value, c.id), any_value(a.value) FROM a JOIN c ON c.code = a.code AND c.id > a.id
+  WHERE c.value / a.value - 1 >= 0.03 OR c.value / a.value - 1 <= -0.03 GROUP BY c.code)
+SELECT id, a.code, c.datetime, a.value, reference, a.value / reference - 1 AS change FROM a JOIN c USING (id) WHERE reference IS NOT NULL
+"""
