@@ -14,7 +14,7 @@ from tickbars.operators.ingest import quote_outcomes
 from tickbars.operators.maintenance import BAR_TIERS, append_bars, append_ticks, compact, current_bars, dedup_tier, refresh_bars
 from tickbars.sources.files import read_table
 from tickbars.sources.schemas import PAGE_SCHEMA, SERIES_SCHEMA
-from tickbars.sources.store import TierStore
+from tickbars.sources.store import TierStore, stragglers
 from tickbars.streaming.flows import file_stream, stream_ticks
 
 LANDED_PAGES = StructType(PAGE_SCHEMA.fields + [StructField("batch", IntegerType())])
@@ -57,6 +57,32 @@ def test_append_of_a_batch_too_large_to_broadcast_skips_stored_ids(spark, small,
     test_append_skips_stored_ids(spark, small, workdir)
 
 
+def test_old_ids_are_told_from_the_rest_of_a_batch():
+    assert stragglers([3, 5, 1000, 1001, 1002], 1100) == [3, 5]
+    assert stragglers([3, 500, 1000], 2000) == []  # most of the range remains
+    assert stragglers([7, 7], 7) == stragglers([7], 7) == stragglers([], None) == []
+
+
+def test_one_old_replay_skips_the_row_groups_that_lack_it(spark, workdir):
+    store = TierStore(spark, os.path.join(workdir, "store"))
+    at = dt.datetime(2027, 1, 5, 9, 1)
+    columns = ["code", "value", "datetime", "date"]
+    ticks = lambda ids: ids.select("id", F.lit("a"), F.lit(1.0), F.lit(at), F.lit(at.date())).toDF("id", *columns)
+    store.append("ticks", ticks(spark.range(0, 1_000_000, 2)))  # too many ids for a Parquet dictionary
+    store.append("ticks", ticks(spark.range(2_000_000, 2_000_100)))
+
+    def rows_read(old: int) -> int:
+        found = store.ids_like("ticks", [at.date()], [old, 2_000_050, 2_000_051], 2_000_060)
+        found.collect()
+        leaves = found._jdf.queryExecution().executedPlan().collectLeaves()
+        return sum(leaves.apply(i).metrics().apply("numOutputRows").value() for i in range(leaves.size()))
+
+    assert rows_read(500_001) == 100  # not stored, though within the range of the first file
+    assert rows_read(500_000) > 100
+    batch = ticks(spark.createDataFrame([(i,) for i in (500_000, 500_001, 2_000_099, 2_000_100)], "id long"))
+    assert sorted(r["id"] for r in store.unstored("ticks", batch).collect()) == [500_001, 2_000_100]
+
+
 def test_dedup_tier_is_idempotent(spark, odd, workdir):
     store = TierStore(spark, os.path.join(workdir, "store")).create()
     store.load("minute_bars", read_table(spark, odd, "minute_bars"))
@@ -206,6 +232,9 @@ def test_keyed_stream_views_survive_batches_and_a_restart(spark, odd, workdir):
             query = flow(source, outs[key], os.path.join(workdir, f"checkpoint-{key}"), {"availableNow": True})
             query.awaitTermination()
 
+    state = os.path.join(workdir, "checkpoint-rejects", "state", "**")
+    assert glob.glob(f"{state}/*.zip", recursive=True) and not glob.glob(f"{state}/*.delta", recursive=True)  # kept on disk
+
     def table(path, cols):
         return sorted((tuple(r) for r in spark.read.parquet(path).select(*cols).collect()), key=repr)
 

@@ -16,9 +16,11 @@ dies half way is simply run again.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -31,6 +33,9 @@ PARTITION = {name: "date" for name in (*TIERS, "quarantine", "arrivals")} | {"re
 # Largest batch (in rows) whose ids are broadcast when checking which are stored
 # already: 8-byte ids, so the broadcast stays within tens of megabytes.
 BROADCAST_IDS = 2_000_000
+# Tables whose ids are looked up by every append, and how many ids of a batch are looked up one by one.
+BY_ID = ("ticks", "quarantine", "rejects")
+STRAGGLERS = 100
 
 
 def on_dates(column: str, dates: Iterable) -> Column:
@@ -43,6 +48,13 @@ def on_dates(column: str, dates: Iterable) -> Column:
     return pred
 
 
+def stragglers(lowest: list[int], highest: int) -> list[int]:
+    """The ids of a batch before the widest gap among its ``lowest`` ones, if the range of its ids is less than half without them."""
+    gaps = [b - a for a, b in zip(lowest, lowest[1:])]
+    at = max(range(len(gaps)), key=gaps.__getitem__, default=0)
+    return lowest[: at + 1] if gaps and gaps[at] > highest - lowest[at + 1] else []
+
+
 def off_dates(column: str, dates: Iterable) -> Column:
     """Predicate selecting all other partition values, NULL included if it is not listed."""
     return ~F.coalesce(on_dates(column, dates), F.lit(False))
@@ -106,16 +118,17 @@ class TierStore:
     def _rows(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.select(*SCHEMAS[name].fieldNames())
 
+    def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
+        """A writer of rows laid out as the table is, with Bloom filters on ids that appends look up."""
+        part = PARTITION[name]
+        writer = self._rows(name, rows).hint("rebalance", part).write.partitionBy(part)
+        if name in BY_ID:  # adaptive: as large as the ids of a row group need
+            writer = writer.option("parquet.bloom.filter.enabled#id", True).option("parquet.bloom.filter.adaptive.enabled", True)
+        return writer
+
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows; existing partitions are never rewritten."""
-        part = PARTITION[name]
-        (
-            self._rows(name, rows)
-            .hint("rebalance", part)
-            .write.mode("append")
-            .partitionBy(part)
-            .parquet(self.path(name))
-        )
+        self._writer(name, rows).mode("append").parquet(self.path(name))
 
     def append_new(self, name: str, rows: DataFrame) -> None:
         """Append the rows whose ``id`` is not stored yet (see :meth:`unstored`)."""
@@ -129,7 +142,10 @@ class TierStore:
         Rows keep their partition when a page is replayed, so only the touched
         partitions are compared, and only stored ids within the batch's id
         range: ids rise with arrival and every append writes files of a narrow
-        id range, so Parquet statistics skip the rest.  When the batch has at
+        id range, so Parquet statistics skip the rest.  A few old pages replayed
+        among new ones would widen that range to most of a day; they are looked
+        up by id instead, where Bloom filters skip what does not hold them (see
+        :meth:`ids_like`).  When the batch has at
         most :data:`BROADCAST_IDS` rows (counted in the same summary job), its
         ids are broadcast to filter the stored ids map-side, so the stored
         side is scanned but never shuffled; only the few ids already stored
@@ -144,21 +160,29 @@ class TierStore:
             F.count("*").alias("n"),
             F.collect_set(part).alias("parts"),
             F.count_if(F.col(part).isNull()).alias("nulls"),
-            F.min("id").alias("lo"),
             F.max("id").alias("hi"),
         ).first()
         if summary is None or summary["n"] == 0:
             return None
         dates = list(summary["parts"]) + ([None] if summary["nulls"] else [])
-        stored = (
-            self.read_dates(name, dates)
-            .where(F.col("id").between(summary["lo"], summary["hi"]))
-            .select("id")
-        )
+        lowest = [r[0] for r in rows.select("id").where("id IS NOT NULL").orderBy("id").limit(STRAGGLERS + 1).collect()]
+        stored = self.ids_like(name, dates, lowest, summary["hi"])
         if summary["n"] <= BROADCAST_IDS:
             stored = stored.join(F.broadcast(rows.select("id")), "id", "left_semi")
         return self._rows(name, rows).join(stored, "id", "left_anti")
 
+    def ids_like(self, name: str, dates: Iterable, lowest: list[int], highest: int | None) -> DataFrame:
+        """Stored ids of ``dates`` that a batch may hold, given its ``lowest`` ids in order and its highest.
+
+        Ids far below the rest are looked up one by one, the others by their range.
+        """
+        ids = self.read_dates(name, dates).select("id")
+        old = stragglers(lowest, highest)
+        found = ids.where(F.col("id").between(lowest[len(old)] if lowest else None, highest))
+        # At most ten to a scan filter: Spark passes longer lists on as a range, for which no Bloom filter helps.
+        some = [F.col("id").isin(old[i : i + 10]) for i in range(0, len(old), 10)]
+        return found.union(ids.where(reduce(or_, some))) if some else found
+
     def replace_dates(self, name: str, rows: DataFrame) -> None:
         """Replace exactly the partitions present in ``rows``; others stay as they are.
 
@@ -166,15 +190,7 @@ class TierStore:
         overwrite the new files are staged and swapped in only when the job
         commits, after every task - retries included - has finished reading.
         """
-        part = PARTITION[name]
-        (
-            self._rows(name, rows)
-            .hint("rebalance", part)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(part)
-            .parquet(self.path(name))
-        )
+        self._writer(name, rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path(name))
 
     def empty_dates(self, name: str, dates: Iterable) -> None:
         """Remove all rows of the given partitions in one job; no other file is touched."""
@@ -201,12 +217,4 @@ class TierStore:
         A full overwrite deletes the table before its tasks run, so ``rows``
         must not be a lazy read of this table: pass a checkpointed result.
         """
-        part = PARTITION[name]
-        (
-            self._rows(name, rows)
-            .hint("rebalance", part)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(part)
-            .parquet(self.path(name))
-        )
+        self._writer(name, rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path(name))

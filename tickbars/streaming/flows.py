@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from tickbars.operators.rollups import last_by_time
 from tickbars.sources.store import TierStore
 
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def file_stream(
@@ -56,6 +59,20 @@ def _start(
     )
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams first started inside keep their state on the executors' disks (RocksDB), not in their memory.
+
+    A stream that is restarted stays with the kind of store it began with.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, DISK_STATE_STORE)
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, before)
+
+
 def stream_ticks(
     pages: DataFrame, store: TierStore, checkpoint: str, trigger: dict | None = None, **rules
 ) -> StreamingQuery:
@@ -165,11 +182,14 @@ def stream_reject_counts(
 
     Rejects are deduplicated on id in the state store, so a page replayed in
     a later micro-batch is counted once and the state holds only rejected ids.
+    A page may be replayed at any time, so ids are never dropped; the state
+    grows with them and is kept on disk.
     """
     counts = rejects_only(quote_outcomes(pages, dedup=False, **rules)).dropDuplicates(["id"]).groupBy("code", "reason").agg(
         F.count("*").alias("pages")
     )
-    return _start(counts, checkpoint, trigger, "stream_reject_counts", _overwrite(path), "complete")
+    with state_on_disk(pages.sparkSession):
+        return _start(counts, checkpoint, trigger, "stream_reject_counts", _overwrite(path), "complete")
 
 
 def rejects_only(outcomes: DataFrame) -> DataFrame:
