@@ -11,7 +11,7 @@ from contextlib import redirect_stdout
 from pyspark.sql import functions as F
 
 from tickbars.operators import five_minute_bars, one_minute_bars, quote_outcomes
-from tickbars.plans import bars, pages
+from tickbars.plans import bars, feeds, pages
 from tickbars.sources.files import read_table, scan_tier
 from tickbars.sources.store import TierStore
 
@@ -72,6 +72,18 @@ def test_page_bodies_never_cross_a_shuffle(spark, small):
     assert "SortAggregate" not in text
 
 
+def test_known_prices_are_reduced_in_one_scan_of_the_pages(spark, small, monkeypatch):
+    # Neither a join nor an aggregate may hold every page id: memory would grow with the pages.
+    stored = []
+    monkeypatch.setattr(feeds, "materialize", lambda df: stored.append(plan(df)) or df.localCheckpoint(), raising=False)
+    rest = plan(feeds.point_in_time_prices(spark, small))
+    text = "".join(stored)
+    assert "Join" not in text + rest and "quote_pages" not in rest
+    assert len(re.findall(r"^\(\d+\) Scan parquet", text, re.M)) == len(re.findall(r"^\(\d+\) Exchange", text, re.M)) == 1
+    keys = re.findall(r"^Keys \[\d+\]: (.*)$", text, re.M)
+    assert keys and not any(re.search(r"\bid#", k) for k in keys)
+
+
 def test_retention_filter_reaches_the_scan(spark, small):
     text = plan(bars.expire_ticks(spark, small))
     assert "PushedFilters: [Or(GreaterThanOrEqual(datetime" in text

@@ -14,10 +14,10 @@ from tickbars.operators.ingest import quote_outcomes
 from tickbars.operators.returns import correlations, session_returns
 from tickbars.operators.rollups import last_by_time
 from tickbars.plans.bars import session_grid
-from tickbars.plans.common import distinct_pages, fresh_store
+from tickbars.plans.common import fresh_store
 from tickbars.plans.pages import PRICE_VALUE, QUOTE_OUTCOMES_SQL, QUOTE_TIME, SESSION_OUTCOMES_SQL
 from tickbars.plans.tiers import REFRESH_BARS_SQL
-from tickbars.session import new_folder
+from tickbars.session import materialize, new_folder
 from tickbars.sources.archive import ARCHIVE_SCHEMA, archive_new_pages
 from tickbars.sources.files import read_table
 
@@ -48,21 +48,28 @@ def bar_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def point_in_time_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol and session minute, the newest price whose page had arrived before the minute ended.
 
-    Prices are first reduced to one per symbol and minute in which they become
-    known, so the calendar bounds what one symbol's running window reads.
+    The pages are read once and reduced in the scan to one price per symbol
+    and minute in which it becomes known.  Copies of a page are equal, so the
+    reduction needs no page ids, and its memory and what one symbol's running
+    window reads follow the minutes, not the pages.
     """
-    pages = read_table(spark, data_dir, "quote_pages")
-    arrivals = distinct_pages(pages.withColumn("arrived_at", wall_clock(F.col("captured_at"), 9)), "id", "arrived_at")
-    ticks = quote_outcomes(pages).where("reason IS NULL").join(arrivals, "id")
+    pages = read_table(spark, data_dir, "quote_pages").withColumn("arrived_at", wall_clock(F.col("captured_at"), 9))
+    outcomes = quote_outcomes(pages, dedup=False, carry=["arrived_at"])
     known_from = floor_time(F.greatest("datetime", "arrived_at"), 1)
-    prices = last_by_time(
-        ticks.withColumn("minute", known_from), ["code", "minute"], "datetime", ("id", "value", "datetime", "arrived_at")
-    ).select("code", "minute", F.struct(F.col("datetime").alias("quoted_at"), "id", "value", "arrived_at").alias("price"))
-    grid = session_grid(prices, read_table(spark, data_dir, "trading_sessions")).distinct()
-    so_far = Window.partitionBy("code").orderBy("minute").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    newest = last_by_time(
+        outcomes.withColumn("minute", known_from), ["code", "minute"], "datetime", ("id", "value", "datetime", "arrived_at"),
+        only=F.col("reason").isNull(),
+    ).where("id IS NOT NULL")
+    prices = materialize(newest.select("code", "minute", F.struct(F.col("datetime").alias("quoted_at"), "id", "value", "arrived_at").alias("price")))
+    grid = session_grid(prices, read_table(spark, data_dir, "trading_sessions"))
     marked = prices.withColumn("listed", F.lit(False)).unionByName(grid.withColumn("listed", F.lit(True)), allowMissingColumns=True)
-    newest = marked.withColumn("price", F.max("price").over(so_far))
-    return newest.where("listed AND price IS NOT NULL").select("code", "minute", "price.id", "price.value", "price.quoted_at", "price.arrived_at")
+    # A minute's price comes before its row of the grid; where sessions overlap, the last such row stands for the minute.
+    in_order = Window.partitionBy("code").orderBy("minute", "listed")
+    known = marked.select(
+        "code", "minute", "listed", F.max("price").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("price"),
+        F.lead("minute").over(in_order).alias("next"),
+    ).where("listed AND price IS NOT NULL AND NOT (minute <=> next)")
+    return known.select("code", "minute", "price.id", "price.value", "price.quoted_at", "price.arrived_at")
 
 
 def fill_tick_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
