@@ -41,6 +41,13 @@ def test_odd_documents_are_grouped(documents, odd_rows):
     assert simhash.near_duplicates(documents([])).count() == 0
 
 
+def test_groups_are_stored_and_not_found_again_by_each_use(documents):
+    texts = [" ".join(f"w{i // 2}x{j}" for j in range(80)) + " end" * (i % 2) for i in range(12)]
+    groups = simhash.near_duplicates(documents(list(enumerate(texts))))
+    plan = groups._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
+
+
 def cut_by_hand(rows, length):
     seen, results = set(), {}
     for doc, text in sorted(set(rows), key=lambda r: (r[0] is None, r[0])):

@@ -15,9 +15,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     lets every node join the neighbour of lowest rank, under ranks drawn anew
     for each pass, and merges the nodes that joined the same one.  So long
     chains shrink by a constant factor a pass, as large groups do.  A node's
-    neighbours are only ever aggregated, never gathered.
+    neighbours are only ever aggregated, never gathered.  The result is stored,
+    so that no later use repeats the joins of all passes.
     """
-    links = materialize(edges.select("a", "b").union(edges.select("b", "a")).where("a != b").distinct())
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    links = materialize(edges.where("a != b").select(F.inline(both)).distinct())
     passes: list[DataFrame] = []
     while not links.isEmpty():
         rank = lambda c, k=len(passes): F.struct(F.xxhash64(F.col(c), F.lit(k)), F.col(c).alias("node"))
@@ -30,8 +32,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
     if not passes:
         return links.select(F.col("a").alias("node"), F.col("b").alias("root"))
-    roots = passes[0].select(F.col("a").alias("node"), F.col("to").alias("root"))
-    for joins in passes[1:]:
-        step = joins.withColumnRenamed("a", "root")
-        roots = roots.join(step, "root", "left").select("node", F.coalesce("to", "root").alias("root"))
-    return roots
+    roots = passes[-1].select(F.col("a").alias("node"), F.col("to").alias("root"))
+    for joins in reversed(passes[:-1]):  # from the fewest nodes to all
+        later = roots.withColumnRenamed("node", "to")
+        roots = joins.join(later, "to", "left").select(F.col("a").alias("node"), F.coalesce("root", "to").alias("root"))
+    return materialize(roots)

@@ -106,7 +106,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 2, ca
     roots = connected_components(near_links(distinct, radius)).withColumnRenamed("node", "fingerprint")
     rooted = distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     firsts = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    groups = rooted.join(firsts, "root").select("fingerprint", "component_id", "root")
+    groups = materialize(rooted.join(firsts, "root").select("fingerprint", "component_id", "root"))
     return prints.join(groups, "fingerprint").select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id", "root", *carry
     )

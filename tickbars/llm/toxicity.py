@@ -90,7 +90,7 @@ def fit_non_negative(values: np.ndarray, positive: np.ndarray, prior: float, ste
 
     ``positive`` marks the confirmed texts' rows; all others count as unlabelled.
     """
-    rows = np.c_[values, np.ones(len(values), np.float32)].astype(np.float32)
+    rows = np.c_[values, np.ones(len(values), np.float32)].astype(np.float32, copy=False)
     weights = np.zeros(rows.shape[1], np.float32)
     first, second = np.zeros_like(weights), np.zeros_like(weights)
     n_known, n_rest = positive.sum(), (~positive).sum()
